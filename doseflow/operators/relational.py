@@ -105,3 +105,15 @@ def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
                        F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("repeated")))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast-hint ``df`` only after checking it holds at most ``max_rows`` rows.
+
+    Meant for dimension tables (areas, residents).  The check reads at most
+    ``max_rows + 1`` rows; a larger input is returned unhinted, so the join
+    falls back to a shuffle join (which AQE may still convert at runtime).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
