@@ -286,3 +286,10 @@ SELECT f.target_day, f.age_band, f.area, f.forecast,
        CAST(abs(f.forecast - coalesce(a.actual, 0)) AS BIGINT) AS abs_error
 FROM f LEFT JOIN a ON a.admin_day = f.target_day AND a.age_band = f.age_band AND a.area = f.area
 """
+
+EXPORT_KEY_COLLISIONS_SQL = """
+WITH rep AS (""" + TOP_AREA_FORECASTS_REPORT_SQL + """)
+SELECT date_label || ' ' || area AS short_key, count(*) AS rows,
+       list(age_band ORDER BY age_band) AS age_bands
+FROM rep GROUP BY 1 HAVING count(*) >= 2
+"""
