@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doseflow.functions.render import long_text
+from doseflow.functions.render import long_text, render_members, shortest_double
 from doseflow.operators.keyed import (keyed_cells, number_rows, row_view, upsert_cells,
                                       write_conflicts)
+from doseflow.plans.clusters import ALGORITHMS, coverage_clusters
+from doseflow.plans.coverage import area_coverage
 from doseflow.plans.forecasts import (TOP_AREA_FORECASTS_REPORT_SQL, top_area_forecasts,
                                       top_area_forecasts_report)
 from doseflow.plans.monthly import (MONTHLY_SITE_AVERAGE_REPORT_SQL, monthly_site_average,
@@ -24,6 +26,7 @@ from doseflow.sinks import keyed, snapshots
 from doseflow.sources.tables import CELL_WRITES, Tables
 
 FAMILY = "Administrations"
+CLUSTER_FAMILY = "Clusters"
 UPSERTED_SCHEMA = T.StructType([CELL_WRITES[c] for c in
                                 ["table_name", "row_key", "family", "qualifier", "value",
                                  "write_id", "written_at"]])
@@ -56,6 +59,34 @@ def replace_and_scan(spark: SparkSession, root: str,
     return out
 
 
+def cluster_cells(assignments: DataFrame) -> DataFrame:
+    """'Clusters', 'Evaluation' and 'Processing Time' cells per (k, cluster), keyed 'k cluster'."""
+    per_cluster = (assignments.groupBy("k", "cluster")
+                   .agg(F.sort_array(F.collect_list(F.struct("coverage", "area"))).alias("_m"),
+                        F.first("silhouette").alias("silhouette"),
+                        F.first("fit_ms").alias("fit_ms"))
+                   .withColumn("members", F.transform(
+                       "_m", lambda m: F.struct(m["area"].alias("area"),
+                                                m["coverage"].alias("coverage")))))
+    return keyed_cells(per_cluster, ["k", "cluster"], CLUSTER_FAMILY, {
+        "Clusters": render_members("members"),
+        "Evaluation": shortest_double("silhouette"),
+        "Processing Time": F.format_string("%.1f ms", F.col("fit_ms").cast("double")),
+    })
+
+
+def scan_by_column(spark: SparkSession, root: str,
+                   columns: dict[str, list[tuple[str, str]]]) -> DataFrame:
+    """Scan each (family, qualifier) column of each table back, in row-key order per column."""
+    scans = [keyed.scan_table(spark, root, table, family, qualifier)
+             .select(F.lit(table).alias("table_name"), "row_key", "family", "qualifier", "value")
+             for table, cols in columns.items() for family, qualifier in cols]
+    out = scans[0]
+    for s in scans[1:]:
+        out = out.unionByName(s)
+    return out
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -84,6 +115,33 @@ def run_keyed_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def run_publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four result sets to keyed tables (replacing old ones), scan them by column.
+
+    Tables: the monthly site average, the top-five forecasts, and one table per
+    clustering algorithm keyed by 'k cluster'.
+    """
+    t = Tables(spark, data_dir)
+    coverage = area_coverage(t.daily_totals, t.residents)
+    tables = {
+        "monthly_site_average": ([FAMILY], keyed_cells_monthly(_monthly_report(t))),
+        "top_area_forecasts": ([FAMILY], keyed_cells_forecasts(_forecast_report(t))),
+    }
+    for algorithm in ALGORITHMS:
+        sweep = coverage_clusters(coverage, algorithm).checkpoint()
+        tables[f"coverage_clusters_{algorithm}"] = ([CLUSTER_FAMILY], cluster_cells(sweep))
+    root = job_dir(spark, "keyed")
+    for name, (families, cells) in tables.items():
+        keyed.replace_table(spark, root, name, families, cells)
+    columns = {
+        "monthly_site_average": [(FAMILY, "AVG Vaccinations")],
+        "top_area_forecasts": [(FAMILY, "Age"), (FAMILY, "#Vaccinations")],
+        **{f"coverage_clusters_{a}": [(CLUSTER_FAMILY, "Clusters"), (CLUSTER_FAMILY, "Evaluation"),
+                                      (CLUSTER_FAMILY, "Processing Time")] for a in ALGORITHMS},
+    }
+    return scan_by_column(spark, root, columns)
+
+
 def run_keyed_upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the write log into the stored cells as a new version; return that version."""
     store = job_dir(spark, "tables", "keyed_cells")

@@ -8,6 +8,7 @@ schema is how later jobs consume a stored result without recomputing it.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -62,3 +63,8 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType, sep: str =
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text part files as one ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def render_lines(df: DataFrame, cols: list[str], sep: str = ",") -> DataFrame:
+    """One text line per row: the columns as text joined by ``sep``, without quoting."""
+    return df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("value"))
