@@ -23,7 +23,7 @@ from doseflow.operators.clustering import (bisecting_labels, kmeans_labels, lloy
                                            with_silhouette)
 from doseflow.plans.activity import row_doses
 from doseflow.plans.coverage import area_coverage
-from doseflow.session import job_dir
+from doseflow.session import dataset_dir
 from doseflow.sinks.text import write_report, write_result_lines
 from doseflow.sources.tables import Tables
 
@@ -180,26 +180,27 @@ def _coverage(t: Tables) -> DataFrame:
     return area_coverage(t.daily_totals, t.residents)
 
 
-def _store_sweep(spark: SparkSession, name: str, sweep: DataFrame, algorithm: str) -> None:
+def _store_sweep(spark: SparkSession, data_dir: str, name: str, sweep: DataFrame,
+                 algorithm: str) -> None:
     report = cluster_report(sweep.withColumn("algorithm", F.lit(algorithm)))
-    write_result_lines(report_lines(report), job_dir(spark, "results", name))
+    write_result_lines(report_lines(report), dataset_dir(spark, data_dir, "results", name))
     write_report(report.withColumn("_o", F.col("k")).withColumn(
         "_fit", F.format_string("%.1f ms", F.col("fit_ms").cast("double"))),
-        job_dir(spark, "reports", name), "_o", ["k", "clusters", "silhouette", "_fit"],
+        dataset_dir(spark, data_dir, "reports", name), "_o", ["k", "clusters", "silhouette", "_fit"],
         REPORT_HEADERS)
 
 
 def run_coverage_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-Means sweep; writes one report row per k (result folder and ';' report)."""
     sweep = coverage_clusters(_coverage(Tables(spark, data_dir)), "kmeans").checkpoint()
-    _store_sweep(spark, "coverage_clusters_kmeans", sweep, "kmeans")
+    _store_sweep(spark, data_dir, "coverage_clusters_kmeans", sweep, "kmeans")
     return sweep.orderBy("k", "area")
 
 
 def run_coverage_clusters_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bisecting K-Means sweep; writes one report row per k as headerless part files."""
     sweep = coverage_clusters(_coverage(Tables(spark, data_dir)), "bisecting_kmeans").checkpoint()
-    _store_sweep(spark, "coverage_clusters_bisecting", sweep, "bisecting_kmeans")
+    _store_sweep(spark, data_dir, "coverage_clusters_bisecting", sweep, "bisecting_kmeans")
     return sweep.orderBy("k", "area")
 
 

@@ -21,7 +21,7 @@ from doseflow.plans.forecasts import (TOP_AREA_FORECASTS_REPORT_SQL, top_area_fo
                                       top_area_forecasts_report)
 from doseflow.plans.monthly import (MONTHLY_SITE_AVERAGE_REPORT_SQL, monthly_site_average,
                                     monthly_site_average_report)
-from doseflow.session import job_dir
+from doseflow.session import dataset_dir
 from doseflow.sinks import keyed, snapshots
 from doseflow.sources.tables import CELL_WRITES, Tables
 
@@ -109,7 +109,7 @@ def run_keyed_cells_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_keyed_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the two deterministic keyed tables and return the scan of both."""
     t = Tables(spark, data_dir)
-    return replace_and_scan(spark, job_dir(spark, "keyed"), {
+    return replace_and_scan(spark, dataset_dir(spark, data_dir, "keyed"), {
         "monthly_site_average": ([FAMILY], keyed_cells_monthly(_monthly_report(t))),
         "top_area_forecasts": ([FAMILY], keyed_cells_forecasts(_forecast_report(t))),
     })
@@ -130,7 +130,7 @@ def run_publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
     for algorithm in ALGORITHMS:
         sweep = coverage_clusters(coverage, algorithm).checkpoint()
         tables[f"coverage_clusters_{algorithm}"] = ([CLUSTER_FAMILY], cluster_cells(sweep))
-    root = job_dir(spark, "keyed")
+    root = dataset_dir(spark, data_dir, "keyed")
     for name, (families, cells) in tables.items():
         keyed.replace_table(spark, root, name, families, cells)
     columns = {
@@ -144,7 +144,7 @@ def run_publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_keyed_upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the write log into the stored cells as a new version; return that version."""
-    store = job_dir(spark, "tables", "keyed_cells")
+    store = dataset_dir(spark, data_dir, "tables", "keyed_cells")
     current = snapshots.read_latest(spark, store, UPSERTED_SCHEMA)
     snapshots.write_next(upsert_cells(current, Tables(spark, data_dir).cell_writes), store)
     return snapshots.read_latest(spark, store, UPSERTED_SCHEMA)

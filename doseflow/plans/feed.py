@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doseflow.session import job_dir
+from doseflow.session import dataset_dir
 from doseflow.sinks import snapshots
 from doseflow.sources.feed import (accepted_rows, classify_lines, drop_header_rows,
                                    project_positions, rejected_lines, strict_iso_date)
@@ -88,10 +88,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed table and the quarantine (both replaced on rerun); return the typed rows."""
     classified = classify_lines(_lines(spark, data_dir))
-    typed = job_dir(spark, "tables", "daily_feed")
+    typed = dataset_dir(spark, data_dir, "tables", "daily_feed")
     snapshots.replace_table(accepted_rows(classified), typed)
     snapshots.replace_table(rejected_lines(classified),
-                            job_dir(spark, "tables", "daily_feed_quarantine"))
+                            dataset_dir(spark, data_dir, "tables", "daily_feed_quarantine"))
     return spark.read.schema(ACCEPTED_SCHEMA).parquet(typed)
 
 

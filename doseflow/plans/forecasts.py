@@ -17,7 +17,7 @@ from doseflow.functions.calendar import italian_day_label, month_start, next_mon
 from doseflow.operators.relational import (filter_date_range, number_bounded_rows,
                                            top_n_per_group)
 from doseflow.operators.trend import forecast_next_month, linear_trend
-from doseflow.session import job_dir
+from doseflow.session import dataset_dir
 from doseflow.sinks.text import read_result_dir, write_report, write_result_csv
 from doseflow.sources.tables import Tables
 
@@ -142,11 +142,11 @@ def _write_forecast_report(report: DataFrame, path: str) -> None:
 def run_top_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the top-five forecasts (headerless CSV) and their report; return the stored rows."""
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "results", "top_area_forecasts")
+    out = dataset_dir(spark, data_dir, "results", "top_area_forecasts")
     write_result_csv(top_area_forecasts(t.administrations), out)
     stored = read_result_dir(spark, out, RESULT_SCHEMA)
     _write_forecast_report(top_area_forecasts_report(stored),
-                           job_dir(spark, "reports", "top_area_forecasts"))
+                           dataset_dir(spark, data_dir, "reports", "top_area_forecasts"))
     return stored.orderBy("target_day", "age_band", "rank")
 
 
@@ -160,7 +160,7 @@ def run_top_area_forecasts_report(spark: SparkSession, data_dir: str) -> DataFra
     """Write the ';' forecast report and return its numbered rows."""
     t = Tables(spark, data_dir)
     report = top_area_forecasts_report(top_area_forecasts(t.administrations)).cache()
-    _write_forecast_report(report, job_dir(spark, "reports", "top_area_forecasts"))
+    _write_forecast_report(report, dataset_dir(spark, data_dir, "reports", "top_area_forecasts"))
     return report.orderBy("line_no")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doseflow.functions.calendar import DAY_MICROS, month_start
-from doseflow.session import job_dir
+from doseflow.session import dataset_dir
 from doseflow.sources import fs
 from doseflow.sources.tables import ADMINISTRATIONS, Tables
 
@@ -91,7 +91,7 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
 
 def run_load_administrations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the month-partitioned table up to date and return it."""
-    target = job_dir(spark, "tables", "administrations_by_month")
+    target = dataset_dir(spark, data_dir, "tables", "administrations_by_month")
     load_incremental(Tables(spark, data_dir).administrations, target)
     return read_target(spark, target)
 

@@ -18,7 +18,7 @@ from doseflow.functions.calendar import (days_in_month, italian_month_name, mont
 from doseflow.functions.numeric import truncating_div
 from doseflow.operators.relational import (count_by_key, filter_date_range,
                                            join_unit_counts, number_bounded_rows)
-from doseflow.session import job_dir
+from doseflow.session import dataset_dir
 from doseflow.sinks.text import read_result_dir, write_report, write_result_csv
 from doseflow.sources.tables import Tables
 
@@ -122,11 +122,11 @@ def run_monthly_site_average(spark: SparkSession, data_dir: str) -> DataFrame:
     derived from the stored rows, so nothing is computed twice.
     """
     t = Tables(spark, data_dir)
-    out = job_dir(spark, "results", "monthly_site_average")
+    out = dataset_dir(spark, data_dir, "results", "monthly_site_average")
     write_result_csv(monthly_site_average(t.sites, t.daily_totals), out)
     stored = read_result_dir(spark, out, RESULT_SCHEMA)
     _write_monthly_report(monthly_site_average_report(stored),
-                          job_dir(spark, "reports", "monthly_site_average"))
+                          dataset_dir(spark, data_dir, "reports", "monthly_site_average"))
     return stored.orderBy("month", "area", "area_code")
 
 
@@ -134,7 +134,7 @@ def run_monthly_site_average_report(spark: SparkSession, data_dir: str) -> DataF
     """Write the ';' report of the monthly site average and return its numbered rows."""
     t = Tables(spark, data_dir)
     report = monthly_site_average_report(monthly_site_average(t.sites, t.daily_totals)).cache()
-    _write_monthly_report(report, job_dir(spark, "reports", "monthly_site_average"))
+    _write_monthly_report(report, dataset_dir(spark, data_dir, "reports", "monthly_site_average"))
     return report.orderBy("line_no")
 
 

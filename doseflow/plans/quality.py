@@ -19,7 +19,7 @@ from doseflow.functions.numeric import null_as_zero_sum
 from doseflow.operators.relational import (bounded_broadcast, duplicate_summary,
                                            filter_date_range, latest_per_key)
 from doseflow.plans.activity import row_doses
-from doseflow.session import job_dir
+from doseflow.session import dataset_dir
 from doseflow.sinks import snapshots
 from doseflow.sources.tables import ADMINISTRATIONS, DAILY_TOTALS, Tables
 
@@ -197,7 +197,7 @@ def run_duplicate_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dedupe_administrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct detail rows as a table and return it as stored."""
-    out = job_dir(spark, "tables", "administrations_distinct")
+    out = dataset_dir(spark, data_dir, "tables", "administrations_distinct")
     snapshots.replace_table(dedupe_administrations(Tables(spark, data_dir).administrations), out)
     return spark.read.schema(ADMINISTRATIONS).parquet(out)
 
@@ -207,7 +207,7 @@ def run_validate_administrations(spark: SparkSession, data_dir: str) -> DataFram
     t = Tables(spark, data_dir)
     snapshots.replace_table(
         quarantined_administrations(t.administrations, t.sites, t.areas),
-        job_dir(spark, "tables", "administrations_quarantine"))
+        dataset_dir(spark, data_dir, "tables", "administrations_quarantine"))
     return validate_administrations(t.administrations, t.sites, t.areas)
 
 
@@ -232,7 +232,7 @@ def run_area_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_latest_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the office reports into the keyed table and return its new version."""
-    table = job_dir(spark, "tables", "latest_daily_reports")
+    table = dataset_dir(spark, data_dir, "tables", "latest_daily_reports")
     current = snapshots.read_latest(spark, table, LATEST_REPORTS_SCHEMA)
     merged = merge_latest_reports(current, Tables(spark, data_dir).daily_totals)
     snapshots.write_next(merged, table)

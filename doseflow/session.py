@@ -86,3 +86,21 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder no earlier run has used (for one-off outputs and stream state)."""
     return job_dir(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def dataset_tag(data_dir: str) -> str:
+    """A folder-name-safe tag of an input folder (its name plus a short hash of the path)."""
+    import hashlib
+    import re
+    clean = data_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "data"
+    return f"{name}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:8]}"
+
+
+def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The home of a job's stored state for one input folder.
+
+    Stateful outputs (merged tables, incremental loads, keyed tables) of
+    different inputs must never mix, so they live under the input's tag.
+    """
+    return job_dir(spark, dataset_tag(data_dir), *parts)
