@@ -2,7 +2,7 @@
 
 Jobs that write results, keyed tables, checkpoints or streaming state need a
 folder every executor can reach.  On a cluster that folder is the one named by
-``spark.checkpoint.dir`` (or ``doseflow.work.dir``); the session's value is
+``spark.checkpoint.dir`` (or ``spark.doseflow.workDir``); the session's value is
 always preferred.  Only a local-mode session without either setting gets a
 fresh private folder, which keeps tests and laptop runs self-contained.
 """
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "doseflow.work.dir"
+WORK_DIR_CONF = "spark.doseflow.workDir"
 
 
 def build_session(app_name: str = "doseflow", master: str | None = None,
@@ -62,7 +62,7 @@ def work_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     else:
         raise RuntimeError(
-            "No shared working folder: set spark.checkpoint.dir (or doseflow.work.dir) "
+            "No shared working folder: set spark.checkpoint.dir (or spark.doseflow.workDir) "
             "to a folder on the cluster file system")
     spark.conf.set(WORK_DIR_CONF, root)
     return root

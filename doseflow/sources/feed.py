@@ -3,8 +3,8 @@
 Every decision is made from a line's own text, so the same functions serve the
 batch ingest and the streaming ingest, and the outcome never depends on the
 order in which lines arrive or how they are cut into batches.  All of it is
-built-in Spark expressions (regular expressions, ``split``, ``try_cast``),
-so it runs inside whole-stage code generation.
+built-in Spark expressions (regular expressions, ``split``, ``try_cast``, no
+lambdas), so it runs inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -32,12 +32,26 @@ def strip_bom_and_cr(line: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(_c(line), "^\ufeff", ""), "\r$", "")
 
 
-def split_quoted(text: Column | str) -> Column:
-    """Drop one trailing comma, split on commas outside quotes, unquote the fields."""
+def _has_quote(text: Column) -> Column:
+    return F.instr(text, '"') > 0
+
+
+def split_fields(text: Column | str) -> Column:
+    """Drop one trailing comma and split on commas outside double quotes.
+
+    Lines without a quote take Java's single-character split; only lines
+    that contain a quote pay for the quote-aware pattern.  Fields keep their
+    quotes here; :func:`unquote` removes them.
+    """
     body = F.regexp_replace(_c(text), ",$", "")
-    parts = F.split(body, _UNQUOTED_COMMA, -1)
-    return F.transform(parts, lambda p: F.regexp_replace(
-        F.regexp_replace(p, '^"(.*)"$', "$1"), '""', '"'))
+    return F.when(_has_quote(body), F.split(body, _UNQUOTED_COMMA, -1)) \
+        .otherwise(F.split(body, ",", -1))
+
+
+def unquote(field: Column) -> Column:
+    """Remove surrounding double quotes and undouble inner ones."""
+    return F.when(_has_quote(field), F.regexp_replace(
+        F.regexp_replace(field, '^"(.*)"$', "$1"), '""', '"')).otherwise(field)
 
 
 def strict_long(text: Column | str) -> Column:
@@ -52,24 +66,32 @@ def strict_iso_date(text: Column | str) -> Column:
     return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def computed_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    A later filter on these columns would normally be pushed below the
+    projection and re-evaluate their expressions once per reference; a
+    one-element ``inline`` generator is a boundary filters cannot cross.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (blank / header / data), parsed fields and ``reason`` (null = accepted).
 
     Input columns: source_file, line_no, line.
     """
-    stripped = strip_bom_and_cr("line")
-    kind = (F.when(stripped == "", "blank")
-            .when(stripped == FEED_HEADER, "header")
-            .otherwise("data"))
-    df = lines.withColumn("kind", kind).withColumn(
-        "_f", F.when(F.col("kind") == "data", split_quoted(stripped)))
-    field = {name: F.try_element_at("_f", F.lit(i + 1)) for i, name in enumerate(FIELD_NAMES)}
-    df = df.withColumn("_n", F.size("_f"))
-    df = df.withColumn("report_day", strict_iso_date(field["report_day"]))
-    for name in NUMERIC_FIELDS:
-        df = df.withColumn(name, strict_long(field[name]))
-    df = (df.withColumn("area_code", field["area_code"])
-            .withColumn("area_name", field["area_name"]))
+    split = computed_once(lines, {"_t": strip_bom_and_cr("line")})
+    split = computed_once(split, {
+        "kind": F.when(F.col("_t") == "", "blank").when(F.col("_t") == FEED_HEADER, "header")
+        .otherwise("data"),
+        "_f": F.when((F.col("_t") != "") & (F.col("_t") != FEED_HEADER), split_fields("_t"))})
+    field = {name: unquote(F.try_element_at("_f", F.lit(i + 1)))
+             for i, name in enumerate(FIELD_NAMES)}
+    typed = {"_n": F.size("_f"), "report_day": strict_iso_date(field["report_day"]),
+             **{name: strict_long(field[name]) for name in NUMERIC_FIELDS},
+             "area_code": field["area_code"], "area_name": field["area_name"]}
+    df = computed_once(split, typed)
     numbers_ok = F.lit(True)
     for name in NUMERIC_FIELDS:
         numbers_ok = numbers_ok & F.col(name).isNotNull()
@@ -81,7 +103,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("report_day").isNull(), "bad_date")
               .when(~numbers_ok, "bad_number")
               .when(~consistent, "inconsistent_total"))
-    return df.withColumn("reason", reason).drop("_f", "_n")
+    return computed_once(df, {"reason": reason}).drop("_t", "_f", "_n")
 
 
 ACCEPTED_COLUMNS = ["source_file", "line_no", "report_day", "area_code", "total", "male", "female",

@@ -13,7 +13,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from doseflow.session import WORK_DIR_CONF, build_session  # noqa: E402
+from doseflow.session import WORK_DIR_CONF, build_session
+
 
 
 def data_root() -> str:
