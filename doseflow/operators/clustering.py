@@ -35,16 +35,25 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = FEATURES) -
 
 
 def prepare_points(df: DataFrame, id_col: str, feature_cols: Sequence[str],
-                   partitions: int = 8) -> DataFrame:
+                   points_per_partition: int = 50_000) -> DataFrame:
     """Feature table hash-partitioned on the id and sorted, then cached.
 
     A fixed layout makes seeded fits repeatable; caching serves the many
-    passes of iterative fits from memory (spilling to disk if needed).
+    passes of iterative fits from memory (spilling to disk if needed).  The
+    partition count follows the number of points (at least
+    ``points_per_partition`` each, at most the cluster's parallelism), so a
+    small table is not spread over idle tasks and a large one uses them all.
     """
-    pts = (df.select(id_col, *feature_cols)
-           .where(reduce_and([F.col(c).isNotNull() for c in feature_cols]))
-           .repartition(partitions, id_col).sortWithinPartitions(id_col))
-    return assemble_features(pts, feature_cols).persist()
+    base = (df.select(id_col, *feature_cols)
+            .where(reduce_and([F.col(c).isNotNull() for c in feature_cols])).persist())
+    n = base.count()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(parallelism, -(-n // points_per_partition)))
+    pts = assemble_features(base.repartition(partitions, id_col).sortWithinPartitions(id_col),
+                            feature_cols).persist()
+    pts.count()
+    base.unpersist()
+    return pts
 
 
 def reduce_and(conds: list[Column]) -> Column:
@@ -115,7 +124,7 @@ def lloyd_fixed_point(labelled: DataFrame, id_col: str, feature_cols: Sequence[s
     ensure_checkpoint_dir(labelled.sparkSession)
     want = min(k, labelled.select(*feature_cols).distinct().count())
     current = labelled.select(id_col, *feature_cols,
-                              F.col(label).cast("int").alias(label)).checkpoint()
+                              F.col(label).cast("int").alias(label)).persist()
     for round_no in range(1, max_rounds + 1):
         means = _means(current, feature_cols, label)
         if len(means) < want:

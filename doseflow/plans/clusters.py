@@ -55,7 +55,7 @@ def cluster_sweep(points_df: DataFrame, id_col: str, feature_cols: list[str], al
             labels = labels.select(id_col, *feature_cols, "cluster")
         else:
             raise ValueError(f"unknown algorithm {algorithm}")
-        labels = renumber_by_means(labels, feature_cols, order_cols or feature_cols).checkpoint()
+        labels = renumber_by_means(labels, feature_cols, order_cols or feature_cols).persist()
         score = silhouette_score(labels, feature_cols)
         results.append(labels.select(
             F.lit(k).cast("int").alias("k"), id_col, *feature_cols,

@@ -23,7 +23,7 @@ from doseflow.session import dataset_dir
 from doseflow.sources import fs
 from doseflow.sources.tables import ADMINISTRATIONS, Tables
 
-BATCH_DAYS = 7
+BATCH_DAYS = 14
 TARGET_SCHEMA = T.StructType(ADMINISTRATIONS.fields + [
     T.StructField("admin_month", T.DateType()), T.StructField("load_batch", T.StringType())])
 
