@@ -186,7 +186,8 @@ def _store_sweep(spark: SparkSession, data_dir: str, name: str, sweep: DataFrame
     write_result_lines(report_lines(report), dataset_dir(spark, data_dir, "results", name))
     write_report(report.withColumn("_o", F.col("k")).withColumn(
         "_fit", F.format_string("%.1f ms", F.col("fit_ms").cast("double"))),
-        dataset_dir(spark, data_dir, "reports", name), "_o", ["k", "clusters", "silhouette", "_fit"],
+        dataset_dir(spark, data_dir, "reports", name), "_o",
+        ["k", "clusters", "silhouette", "_fit"],
         REPORT_HEADERS)
 
 

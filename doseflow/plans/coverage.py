@@ -31,7 +31,10 @@ def area_forecast_at_date(daily: DataFrame, start: str = WINDOW_START, end: str
 
 def area_coverage(daily: DataFrame, residents: DataFrame, start: str = WINDOW_START,
                   end: str = WINDOW_END, target: str = TARGET_DAY) -> DataFrame:
-    """(area, total, forecast, population, coverage) with coverage a ratio, null if population is 0."""
+    """(area, total, forecast, population, coverage).
+
+    coverage is a plain ratio (not a percentage, not capped), null when the population is 0.
+    """
     fitted = area_forecast_at_date(daily, start, end, target)
     people = residents.select(F.col("area_name").alias("area"), "population")
     joined = fitted.join(people, "area", "inner")

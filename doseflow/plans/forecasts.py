@@ -205,11 +205,15 @@ WITH d AS (
   SELECT admin_day, age_band, area_name AS area, sum(female_doses) AS y
   FROM administrations
   WHERE female_doses IS NOT NULL AND admin_day BETWEEN DATE '2021-02-01' AND DATE '2021-05-31'
-  GROUP BY 1, 2, 3)
-SELECT CAST(date_trunc('month', admin_day) AS DATE) AS month, age_band, area, count(*) AS n,
-       CASE WHEN count(*) >= 2 THEN regr_slope(y::DOUBLE, (admin_day - CAST(date_trunc('month', admin_day) + INTERVAL 1 MONTH AS DATE))::DOUBLE) END AS slope,
-       CASE WHEN count(*) >= 2 THEN regr_intercept(y::DOUBLE, (admin_day - CAST(date_trunc('month', admin_day) + INTERVAL 1 MONTH AS DATE))::DOUBLE) END AS intercept
-FROM d GROUP BY 1, 2, 3
+  GROUP BY 1, 2, 3),
+p AS (
+  SELECT *, CAST(date_trunc('month', admin_day) AS DATE) AS month,
+         (admin_day - CAST(date_trunc('month', admin_day) + INTERVAL 1 MONTH AS DATE))::DOUBLE AS x
+  FROM d)
+SELECT month, age_band, area, count(*) AS n,
+       CASE WHEN count(*) >= 2 THEN regr_slope(y::DOUBLE, x) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(y::DOUBLE, x) END AS intercept
+FROM p GROUP BY 1, 2, 3
 """
 
 _NEXT_MONTH_FORECASTS_CTE = """

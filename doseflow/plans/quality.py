@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doseflow.functions.calendar import DAY_MICROS
-from doseflow.functions.numeric import null_as_zero_sum
 from doseflow.operators.relational import (bounded_broadcast, duplicate_summary,
                                            filter_date_range, latest_per_key)
 from doseflow.plans.activity import row_doses

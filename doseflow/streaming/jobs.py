@@ -132,7 +132,8 @@ def read_daily_area_doses_watermarked(spark: SparkSession, out: str, late_out: s
 # ------------------------------------------------------------------ hourly load volume
 
 HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
     T.StructField("rows", T.LongType()), T.StructField("doses", T.LongType()),
     T.StructField("areas", T.LongType())])
 

@@ -92,7 +92,8 @@ def test_fewer_than_five_areas_is_not_an_error(spark):
 
 
 def test_projected_coverage_and_name_mismatch(spark):
-    daily = daily_df(spark, [(D(2021, 5, 30), "AA", 10, "Alpha"), (D(2021, 5, 31), "AA", 20, "Alpha"),
+    daily = daily_df(spark, [(D(2021, 5, 30), "AA", 10, "Alpha"),
+                             (D(2021, 5, 31), "AA", 20, "Alpha"),
                              (D(2021, 5, 31), "BB", 40, "Beta"),
                              (D(2021, 5, 31), "CC", 70, "Gamma / Gammé")])
     residents = spark.createDataFrame([("Alpha", 100, 2020), ("Beta", 80, 2020),

@@ -120,7 +120,8 @@ def test_keyed_table_replace_forgets_old_cells(spark):
                                 "row_key string, family string, qualifier string, value string")
     keyed.replace_table(spark, root, "t", ["F"], old)
     keyed.replace_table(spark, root, "t", ["F"], new)
-    assert [tuple(r) for r in keyed.scan_table(spark, root, "t").collect()] == [("k3", "F", "q", "3")]
+    scanned = [tuple(r) for r in keyed.scan_table(spark, root, "t").collect()]
+    assert scanned == [("k3", "F", "q", "3")]
     keyed.drop_table(spark, root, "t")
     assert not keyed.table_exists(spark, root, "t")
     assert keyed.scan_table(spark, root, "t").count() == 0
