@@ -129,6 +129,27 @@ def month_labels_it(admin: DataFrame) -> DataFrame:
                          italian_day_label("month").alias("day_label"))
 
 
+KINDS = ["first_doses", "second_doses", "prior_infection", "booster_doses"]
+
+
+def area_dose_kind_mix(admin: DataFrame) -> DataFrame:
+    """(month, area_code, first, second, prior_infection, booster, total, *_share).
+
+    Doses per kind (nulls as 0, repeats and corrections as given) and each
+    kind's share of the four-kind total of that month and area (null when the
+    total is 0).
+    """
+    sums = (admin.withColumn("month", month_start("admin_day"))
+            .groupBy("month", "area_code")
+            .agg(*[F.sum(F.coalesce(F.col(k), F.lit(0))).alias(k) for k in KINDS]))
+    total = sum((F.col(k) for k in KINDS), F.lit(0))
+    out = sums.withColumn("total", total)
+    for k in KINDS:
+        out = out.withColumn(f"{k}_share",
+                             safe_ratio(F.col(k), F.when(F.col("total") != 0, F.col("total"))))
+    return out
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -172,6 +193,10 @@ def run_month_labels_it(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_labels_it(_admin(spark, data_dir))
 
 
+def run_area_dose_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return area_dose_kind_mix(_admin(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables
 # as views under their names); tests compare the jobs above with them.
@@ -262,3 +287,19 @@ SELECT month, label AS month_label, '1 ' || label AS day_label FROM (
   LATERAL (SELECT ['Gennaio','Febbraio','Marzo','Aprile','Maggio','Giugno','Luglio','Agosto',
                    'Settembre','Ottobre','Novembre','Dicembre'][month(m.month)] AS label)
 """
+
+AREA_DOSE_KIND_MIX_SQL = """
+WITH g AS (
+  SELECT CAST(date_trunc('month', admin_day) AS DATE) AS month, area_code,
+         CAST(sum(coalesce(first_doses, 0)) AS BIGINT) AS first_doses,
+         CAST(sum(coalesce(second_doses, 0)) AS BIGINT) AS second_doses,
+         CAST(sum(coalesce(prior_infection, 0)) AS BIGINT) AS prior_infection,
+         CAST(sum(coalesce(booster_doses, 0)) AS BIGINT) AS booster_doses
+  FROM administrations GROUP BY 1, 2),
+t AS (SELECT *, first_doses + second_doses + prior_infection + booster_doses AS total FROM g)
+SELECT *, CASE WHEN total = 0 THEN NULL ELSE first_doses / total END AS first_doses_share,
+       CASE WHEN total = 0 THEN NULL ELSE second_doses / total END AS second_doses_share,
+       CASE WHEN total = 0 THEN NULL ELSE prior_infection / total END AS prior_infection_share,
+       CASE WHEN total = 0 THEN NULL ELSE booster_doses / total END AS booster_doses_share
+FROM t
+"""

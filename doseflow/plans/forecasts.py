@@ -131,6 +131,14 @@ def export_key_collisions(report: DataFrame) -> DataFrame:
             .where(F.col("rows") >= 2))
 
 
+def forecast_error_by_band(admin: DataFrame, start: str = WINDOW_START,
+                           end: str = WINDOW_END) -> DataFrame:
+    """(target_day, age_band, groups, mean_abs_error, mean_error) of the back-tested forecasts."""
+    return (forecast_backtest(admin, start, end).groupBy("target_day", "age_band")
+            .agg(F.count(F.lit(1)).alias("groups"), F.avg("abs_error").alias("mean_abs_error"),
+                 F.avg("error").alias("mean_error")))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -189,6 +197,10 @@ def run_export_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_key_collisions(top_area_forecasts_report(top))
 
 
+def run_forecast_error_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_error_by_band(Tables(spark, data_dir).administrations)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables
 # as views under their names); tests compare the jobs above with them.
@@ -297,3 +309,10 @@ SELECT date_label || ' ' || area AS short_key, count(*) AS rows,
        list(age_band ORDER BY age_band) AS age_bands
 FROM rep GROUP BY 1 HAVING count(*) >= 2
 """
+
+FORECAST_ERROR_BY_BAND_SQL = """
+WITH b AS (""" + FORECAST_BACKTEST_SQL + """)
+SELECT target_day, age_band, count(*) AS groups, avg(abs_error) AS mean_abs_error,
+       avg(error) AS mean_error
+FROM b GROUP BY 1, 2
+"""

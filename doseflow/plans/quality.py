@@ -186,6 +186,23 @@ def detail_vs_daily_reconciliation(admin: DataFrame, daily: DataFrame) -> DataFr
         F.coalesce("in_reports", F.lit(False)).alias("in_reports"))
 
 
+def office_reporting_lag(daily: DataFrame) -> DataFrame:
+    """(office_id, month, reports, avg_lag_days, max_lag_days, late_reports) per office and month.
+
+    The lag of a submission is the whole days from its report_day (midnight
+    UTC) to received_at; a submission is late from two days on.  Every
+    submission counts, resubmissions and repeats included.
+    """
+    lag = F.floor((F.unix_micros("received_at")
+                   - F.unix_date("report_day").cast("long") * DAY_MICROS) / F.lit(DAY_MICROS))
+    return (daily.withColumn("lag", lag.cast("long"))
+            .withColumn("month", F.trunc("report_day", "month"))
+            .groupBy("office_id", "month")
+            .agg(F.count(F.lit(1)).alias("reports"), F.avg("lag").alias("avg_lag_days"),
+                 F.max("lag").alias("max_lag_days"),
+                 F.count(F.when(F.col("lag") >= 2, True)).alias("late_reports")))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -243,6 +260,10 @@ def run_detail_vs_daily_reconciliation(spark: SparkSession, data_dir: str) -> Da
     return detail_vs_daily_reconciliation(t.administrations, t.daily_totals)
 
 
+def run_office_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return office_reporting_lag(Tables(spark, data_dir).daily_totals)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables
 # as views under their names); tests compare the jobs above with them.
@@ -358,3 +379,14 @@ SELECT coalesce(det.day, rep.day) AS day, coalesce(det.area_code, rep.area_code)
        det.day IS NOT NULL AS in_detail, rep.day IS NOT NULL AS in_reports
 FROM det FULL OUTER JOIN rep ON det.day = rep.day AND det.area_code = rep.area_code
 """
+
+OFFICE_REPORTING_LAG_SQL = """
+WITH l AS (
+  SELECT office_id, CAST(date_trunc('month', report_day) AS DATE) AS month,
+         CAST(floor((epoch_us(received_at) - (report_day - DATE '1970-01-01') * 86400000000)
+                    / 86400000000) AS BIGINT) AS lag
+  FROM daily_totals)
+SELECT office_id, month, count(*) AS reports, avg(lag) AS avg_lag_days, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag >= 2) AS late_reports
+FROM l GROUP BY 1, 2
+"""

@@ -67,6 +67,9 @@ CASES = [
     (export.run_cell_write_conflicts, export.CELL_WRITE_CONFLICTS_SQL),
     (incremental.run_load_administrations_incremental,
      incremental.LOAD_ADMINISTRATIONS_INCREMENTAL_SQL),
+    (activity.run_area_dose_kind_mix, activity.AREA_DOSE_KIND_MIX_SQL),
+    (quality.run_office_reporting_lag, quality.OFFICE_REPORTING_LAG_SQL),
+    (forecasts.run_forecast_error_by_band, forecasts.FORECAST_ERROR_BY_BAND_SQL),
 ]
 
 
