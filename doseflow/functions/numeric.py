@@ -63,3 +63,10 @@ def truncating_div(num: str, den: str) -> Column:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double; null when den is 0 or null."""
     return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))
+
+
+def truncate_to_long(col: Column | str) -> Column:
+    """A double truncated toward zero as a 64-bit integer; NaN, infinities and null give 0."""
+    c = _c(col).cast("double")
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return F.when(c.isNotNull() & finite, c.cast("long")).otherwise(F.lit(0).cast("long"))

@@ -96,7 +96,8 @@ def _close_days(grace_days: int):
 
 def start_daily_area_doses_watermarked(source: DataFrame, out: str, late_out: str,
                                        checkpoint: str, grace_days: int = GRACE_DAYS,
-                                       trigger: dict | None = None
+                                       trigger: dict | None = None,
+                                       load_disorder: str = "0 seconds"
                                        ) -> tuple[StreamingQuery, StreamingQuery]:
     """Emit each (day, area) once, after ``grace_days`` past the day; divert later rows.
 
@@ -104,12 +105,14 @@ def start_daily_area_doses_watermarked(source: DataFrame, out: str, late_out: st
     ``grace_days + 1`` days.  Counted rows are summed in per-key state that
     times out when the load-time watermark passes that instant; the row is
     then emitted once, in append mode.  Later rows go to the side table.
+    ``load_disorder`` is how far behind the newest load time a row may still
+    arrive (the watermark delay); days close that much later.
     """
     keyed = F.col("admin_day").isNotNull()
     late = (source.where(keyed & ~_on_time(grace_days))
             .select(*ADMINISTRATIONS.fieldNames()))
     late_q = _start(late, "append", checkpoint + "/late", trigger, path=late_out)
-    counted = (row_doses(source).withWatermark("loaded_at", "0 seconds")
+    counted = (row_doses(source).withWatermark("loaded_at", load_disorder)
                .where(F.when(F.col("loaded_at").isNotNull(), keyed & _on_time(grace_days)))
                .select("admin_day", "area_code", "doses", "loaded_at"))
     closed = counted.groupBy("admin_day", "area_code").applyInPandasWithState(

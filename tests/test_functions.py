@@ -60,3 +60,32 @@ def test_shortest_double_round_trips(spark):
     assert got[2] == "0.5" and got[-1] is None
     for v, s in zip(values[:-1], got[:-1]):
         assert float(s) == v and len(s.replace("-", "")) <= len(repr(v)) + 4
+
+
+def test_truncate_to_long(spark):
+    from doseflow.functions.numeric import truncate_to_long
+    vals = [2.9, -2.9, float("nan"), float("inf"), None, 0.0]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    assert [r.t for r in df.select(truncate_to_long("v").alias("t")).collect()] == \
+        [2, -2, 0, 0, 0, 0]
+
+
+def test_scan_csv_is_quote_aware_and_strict(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as T
+
+    from doseflow.sources.delimited import scan_csv
+    schema = T.StructType([T.StructField("day", T.DateType()),
+                           T.StructField("code", T.StringType()),
+                           T.StructField("total", T.LongType()),
+                           T.StructField("note", T.StringType())])
+    good = tmp_path / "good.csv"
+    # Invented rows: a quoted comma and an empty note.
+    good.write_text('day,code,total,note\n2021-01-01,AA,100,"a,b"\n2021-01-02,BB,5,\n',
+                    encoding="utf-8")
+    rows = scan_csv(spark, str(good), schema).collect()
+    assert [(r.code, r.total, r.note) for r in rows] == [("AA", 100, "a,b"), ("BB", 5, None)]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("day,code,total,note\n2021-01-01,AA,lots,x\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        scan_csv(spark, str(bad), schema).collect()
