@@ -6,7 +6,7 @@
   nearest cluster mean, recompute means) until no label changes, so the
   result is a true K-Means fixed point whatever MLlib's tolerance stopped at,
   and it re-seeds empty clusters so ``min(k, distinct points)`` stay filled.
-* :func:`silhouette` computes the squared-Euclidean silhouette from per-cluster
+* :func:`silhouette_score` computes the squared-Euclidean silhouette from per-cluster
   sums (n, Σv, Σ|v|²): a point's summed squared distance to a cluster is
   ``n·|v|² − 2·v·Σv + Σ|v|²``, so no pairs of points are ever formed.
 
