@@ -150,6 +150,43 @@ def area_dose_kind_mix(admin: DataFrame) -> DataFrame:
     return out
 
 
+def site_activity_streaks(admin: DataFrame) -> DataFrame:
+    """(site_id, streak_start, streak_end, days, doses, gap_before): runs of consecutive active days.
+
+    A site is active on a day with at least one detail row.  Consecutive
+    active days form a streak (gaps and islands: day number minus the day's
+    rank within the site is constant along a streak).  gap_before is the
+    number of inactive days since the previous streak, null for the first.
+    The window runs over distinct (site, day) pairs, so its groups are bounded
+    by the calendar, not by the number of rows.
+    """
+    days = row_doses(admin).groupBy("site_id", "admin_day").agg(F.sum("doses").alias("doses"))
+    order = Window.partitionBy("site_id").orderBy("admin_day")
+    islands = days.withColumn(
+        "_island", F.unix_date("admin_day") - F.row_number().over(order))
+    streaks = (islands.groupBy("site_id", "_island")
+               .agg(F.min("admin_day").alias("streak_start"), F.max("admin_day").alias("streak_end"),
+                    F.count(F.lit(1)).alias("days"), F.sum("doses").alias("doses")))
+    previous_end = F.lag("streak_end").over(Window.partitionBy("site_id").orderBy("streak_start"))
+    return streaks.select("site_id", "streak_start", "streak_end", "days", "doses",
+                          (F.datediff("streak_start", previous_end) - 1).alias("gap_before"))
+
+
+def dose_kind_mismatches(admin: DataFrame) -> DataFrame:
+    """(month, area_code, rows, mismatched, mismatch_share): rows whose four dose kinds
+    do not add up to the doses by sex (all six counts present), per month and area."""
+    kinds = F.col("first_doses") + F.col("second_doses") + F.col("prior_infection") \
+        + F.col("booster_doses")
+    known = F.col("male_doses").isNotNull() & F.col("female_doses").isNotNull()
+    for k in KINDS:
+        known = known & F.col(k).isNotNull()
+    off = known & (kinds != F.col("male_doses") + F.col("female_doses"))
+    agg = (admin.withColumn("month", month_start("admin_day"))
+           .groupBy("month", "area_code")
+           .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(off, True)).alias("mismatched")))
+    return agg.withColumn("mismatch_share", safe_ratio("mismatched", "rows"))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -197,6 +234,14 @@ def run_area_dose_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_dose_kind_mix(_admin(spark, data_dir))
 
 
+def run_site_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_activity_streaks(_admin(spark, data_dir))
+
+
+def run_dose_kind_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dose_kind_mismatches(_admin(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables
 # as views under their names); tests compare the jobs above with them.
@@ -303,3 +348,30 @@ SELECT *, CASE WHEN total = 0 THEN NULL ELSE first_doses / total END AS first_do
        CASE WHEN total = 0 THEN NULL ELSE booster_doses / total END AS booster_doses_share
 FROM t
 """
+
+SITE_ACTIVITY_STREAKS_SQL = """
+WITH d AS (
+  SELECT site_id, admin_day, sum(coalesce(male_doses, 0) + coalesce(female_doses, 0)) AS doses
+  FROM administrations GROUP BY 1, 2),
+i AS (
+  SELECT *, (admin_day - DATE '1970-01-01')
+            - row_number() OVER (PARTITION BY site_id ORDER BY admin_day) AS island
+  FROM d),
+s AS (
+  SELECT site_id, min(admin_day) AS streak_start, max(admin_day) AS streak_end,
+         count(*) AS days, CAST(sum(doses) AS BIGINT) AS doses
+  FROM i GROUP BY site_id, island)
+SELECT site_id, streak_start, streak_end, days, doses,
+       CAST(streak_start - lag(streak_end) OVER (PARTITION BY site_id ORDER BY streak_start) - 1
+            AS INTEGER) AS gap_before
+FROM s
+"""
+
+DOSE_KIND_MISMATCHES_SQL = """
+SELECT CAST(date_trunc('month', admin_day) AS DATE) AS month, area_code, count(*) AS rows,
+       count(*) FILTER (WHERE first_doses + second_doses + prior_infection + booster_doses
+                              <> male_doses + female_doses) AS mismatched,
+       (count(*) FILTER (WHERE first_doses + second_doses + prior_infection + booster_doses
+                               <> male_doses + female_doses))::DOUBLE / count(*) AS mismatch_share
+FROM administrations GROUP BY 1, 2
+"""

@@ -70,6 +70,8 @@ CASES = [
     (activity.run_area_dose_kind_mix, activity.AREA_DOSE_KIND_MIX_SQL),
     (quality.run_office_reporting_lag, quality.OFFICE_REPORTING_LAG_SQL),
     (forecasts.run_forecast_error_by_band, forecasts.FORECAST_ERROR_BY_BAND_SQL),
+    (activity.run_site_activity_streaks, activity.SITE_ACTIVITY_STREAKS_SQL),
+    (activity.run_dose_kind_mismatches, activity.DOSE_KIND_MISMATCHES_SQL),
 ]
 
 
