@@ -125,3 +125,36 @@ def test_keyed_table_replace_forgets_old_cells(spark):
     keyed.drop_table(spark, root, "t")
     assert not keyed.table_exists(spark, root, "t")
     assert keyed.scan_table(spark, root, "t").count() == 0
+
+
+def test_compacted_log_reads_the_same(spark):
+    from doseflow.streaming.sinks import compact_keyed
+    base = tempfile.mkdtemp(prefix="compact-test-")
+    t = dt.datetime(2021, 6, 1, tzinfo=UTC)
+    keys = ["table_name", "row_key", "family", "qualifier"]
+    order = ["written_at", "write_id"]
+    write = keyed_log_writer(base, keys, order)
+    batches = [[(i, "t", f"r{i % 4}", "f", "q", f"v{i}", t + dt.timedelta(minutes=(i * 7) % 5))
+                for i in range(b * 10, b * 10 + 10)] for b in range(4)]
+
+    def current():
+        cells = read_keyed(spark, base, UPSERTED_SCHEMA, keys, order)
+        return sorted(tuple(r) for r in cells.collect())
+
+    def append(b):
+        rows = spark.createDataFrame(batches[b], CELL_WRITES)
+        write(rows.select(*UPSERTED_SCHEMA.fieldNames()), b)
+
+    for b in range(2):
+        append(b)
+    before = current()
+    assert compact_keyed(spark, base, UPSERTED_SCHEMA, keys, order) == 1
+    assert current() == before
+    for b in range(2, 4):
+        append(b)
+    after = current()
+    compact_keyed(spark, base, UPSERTED_SCHEMA, keys, order)
+    assert current() == after
+    everything = upsert_cells(spark.createDataFrame([], UPSERTED_SCHEMA),
+                              spark.createDataFrame([r for bt in batches for r in bt], CELL_WRITES))
+    assert after == sorted(tuple(r) for r in everything.collect())
