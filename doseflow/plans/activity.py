@@ -187,6 +187,32 @@ def dose_kind_mismatches(admin: DataFrame) -> DataFrame:
     return agg.withColumn("mismatch_share", safe_ratio("mismatched", "rows"))
 
 
+def supplier_area_shift(admin: DataFrame) -> DataFrame:
+    """(area_code, month, leader, leader_doses, previous_leader): months where the leading
+    supplier of an area changed from the month before.
+
+    The leader of a month is the supplier with the most doses (the four kinds,
+    nulls as 0); ties go to the supplier name first in code-point order.  The
+    previous leader is that of the calendar month before; months right after a
+    month without rows are not compared.
+    """
+    doses = null_as_zero_sum(*KINDS)
+    per_supplier = (admin.withColumn("month", month_start("admin_day"))
+                    .groupBy("area_code", "month", "supplier").agg(F.sum(doses).alias("doses")))
+    # The smallest (-doses, name) is the supplier with the most doses, then the first name.
+    leaders = per_supplier.groupBy("area_code", "month").agg(
+        F.min_by(F.struct("supplier", "doses"),
+                 F.struct((-F.col("doses")).alias("d"), F.col("supplier").alias("s")))
+        .alias("_l"))
+    leaders = leaders.select("area_code", "month", F.col("_l.supplier").alias("leader"),
+                             F.col("_l.doses").alias("leader_doses"))
+    previous = leaders.select("area_code", F.add_months("month", 1).alias("month"),
+                              F.col("leader").alias("previous_leader"))
+    return (leaders.join(previous, ["area_code", "month"], "inner")
+            .where(F.col("leader") != F.col("previous_leader"))
+            .select("area_code", "month", "leader", "leader_doses", "previous_leader"))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -242,6 +268,10 @@ def run_dose_kind_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return dose_kind_mismatches(_admin(spark, data_dir))
 
 
+def run_supplier_area_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supplier_area_shift(_admin(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables
 # as views under their names); tests compare the jobs above with them.
@@ -375,3 +405,19 @@ SELECT CAST(date_trunc('month', admin_day) AS DATE) AS month, area_code, count(*
                                <> male_doses + female_doses))::DOUBLE / count(*) AS mismatch_share
 FROM administrations GROUP BY 1, 2
 """
+
+SUPPLIER_AREA_SHIFT_SQL = """
+WITH g AS (
+  SELECT area_code, CAST(date_trunc('month', admin_day) AS DATE) AS month, supplier,
+         CAST(sum(coalesce(first_doses, 0) + coalesce(second_doses, 0)
+                  + coalesce(prior_infection, 0) + coalesce(booster_doses, 0)) AS BIGINT) AS doses
+  FROM administrations GROUP BY 1, 2, 3),
+l AS (
+  SELECT area_code, month, supplier AS leader, doses AS leader_doses FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_code, month
+                                 ORDER BY doses DESC, supplier) AS r FROM g) WHERE r = 1)
+SELECT a.area_code, a.month, a.leader, a.leader_doses, p.leader AS previous_leader
+FROM l a JOIN l p
+  ON p.area_code = a.area_code AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = a.month
+WHERE a.leader <> p.leader
+"""
