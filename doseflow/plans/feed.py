@@ -3,8 +3,8 @@
 ``ingest_daily_feed`` is the strict path: quote-aware, nine fields, real
 dates, 64-bit integers and consistent totals; every other data line goes to
 the quarantine with the first rule it breaks.  ``feed_drop_headers`` and
-``feed_project_positions`` reproduce the lenient positional splitter used by
-the original jobs, for comparison and migration.
+``feed_project_positions`` give the lenient positional reading (fields picked
+by position, quotes ignored), for comparison with the strict path.
 """
 
 from __future__ import annotations

@@ -229,7 +229,7 @@ FEED_REJECTED = T.StructType([
 
 def start_feed_ingest(source: DataFrame, accepted_out: str, rejected_out: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Judge every line on its own text; append good rows and quarantined lines per batch."""
+    """Check every line on its own text; append good rows and quarantined lines per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
         write_batch(accepted_rows(classified), accepted_out, batch_id)

@@ -102,9 +102,9 @@ def test_projected_coverage_and_name_mismatch(spark):
     assert got == {"Alpha": pytest.approx(0.6), "Beta": pytest.approx(0.5)}
 
 
-# Twenty published coverage values with the published K-Means (K2-K5) and bisecting
-# (B2-B5) labels, and the silhouettes published for them.
-PUBLISHED = [
+# A known twenty-area case kept as regression values: coverage, K-Means (K2-K5) and
+# bisecting (B2-B5) labellings, and the silhouette of each labelling.
+KNOWN_CASE = [
     ("Sicilia", 0.5419523243313813, 1, 0, 2, 2, 0, 0, 0, 0),
     ("Provincia Autonoma Trento", 0.5559849103709075, 1, 0, 2, 2, 0, 0, 0, 0),
     ("Calabria", 0.5735436655362225, 1, 0, 3, 3, 0, 0, 0, 0),
@@ -126,7 +126,7 @@ PUBLISHED = [
     ("Liguria", 0.6421968399892701, 0, 1, 1, 1, 1, 2, 3, 4),
     ("Molise", 0.6524969060553639, 0, 1, 1, 1, 1, 2, 3, 4),
 ]
-PUBLISHED_SCORES = {
+KNOWN_SCORES = {
     "K2": 0.7731226529150591, "K3": 0.7479403730966643, "K4": 0.6716293349849878,
     "K5": 0.7244839571985346, "B2": 0.5912869029090869, "B3": 0.33740564441075666,
     "B4": 0.595536066628246, "B5": 0.49246604208452205,
@@ -135,14 +135,14 @@ LABEL_COLUMNS = ["K2", "K3", "K4", "K5", "B2", "B3", "B4", "B5"]
 
 
 @pytest.fixture(scope="module")
-def published(spark):
-    return spark.createDataFrame(PUBLISHED, ["area", "coverage", *LABEL_COLUMNS])
+def known_case(spark):
+    return spark.createDataFrame(KNOWN_CASE, ["area", "coverage", *LABEL_COLUMNS])
 
 
 @pytest.mark.parametrize("labels", LABEL_COLUMNS)
-def test_silhouette_reproduces_published_scores(published, labels):
-    score = silhouette_score(published.withColumnRenamed(labels, "cluster"), ["coverage"])
-    assert score == pytest.approx(PUBLISHED_SCORES[labels], abs=1e-9)
+def test_silhouette_reproduces_known_scores(known_case, labels):
+    score = silhouette_score(known_case.withColumnRenamed(labels, "cluster"), ["coverage"])
+    assert score == pytest.approx(KNOWN_SCORES[labels], abs=1e-9)
 
 
 def test_silhouette_with_a_one_member_cluster(spark):
@@ -154,14 +154,14 @@ def test_silhouette_with_a_one_member_cluster(spark):
 
 
 @pytest.mark.parametrize("k", [2, 3, 4, 5])
-def test_bisecting_reproduces_published_groupings(published, k):
-    points = prepare_points(published.select("area", "coverage"), "area", ["coverage"])
+def test_bisecting_reproduces_known_groupings(known_case, k):
+    points = prepare_points(known_case.select("area", "coverage"), "area", ["coverage"])
     labels, _ = bisecting_labels(points, k, seed=1)
     got = {}
     for r in labels.collect():
         got.setdefault(r.cluster, set()).add(r.area)
     want = {}
-    for row in PUBLISHED:
+    for row in KNOWN_CASE:
         want.setdefault(row[2 + 4 + (k - 2)], set()).add(row[0])
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
 

@@ -41,4 +41,4 @@ def test_library_names_no_data_folder():
         for name in files:
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    assert "/root/testdata" not in fh.read()
+                    assert os.environ["TEST_DATA_DIR"].rstrip("/") not in fh.read()
