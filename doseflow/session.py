@@ -9,6 +9,8 @@ fresh private folder, which keeps tests and laptop runs self-contained.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -90,8 +92,6 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 
 def dataset_tag(data_dir: str) -> str:
     """A folder-name-safe tag of an input folder (its name plus a short hash of the path)."""
-    import hashlib
-    import re
     clean = data_dir.rstrip("/")
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "data"
     return f"{name}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:8]}"

@@ -158,3 +158,20 @@ def test_compacted_log_reads_the_same(spark):
     everything = upsert_cells(spark.createDataFrame([], UPSERTED_SCHEMA),
                               spark.createDataFrame([r for bt in batches for r in bt], CELL_WRITES))
     assert after == sorted(tuple(r) for r in everything.collect())
+
+
+def test_keyed_scans_and_family_checks(spark):
+    import pytest
+    root = tempfile.mkdtemp(prefix="keyed-test-")
+    cells = spark.createDataFrame(
+        [("k1", "A", "q1", "1"), ("k1", "B", "q2", "2"), ("k2", "A", "q2", "3")],
+        "row_key string, family string, qualifier string, value string")
+    keyed.replace_table(spark, root, "t", ["A", "B"], cells)
+    whole = keyed.scan_table(spark, root, "t", qualifier="q2")
+    assert whole.count() == 3  # a qualifier without a family is ignored
+    column = keyed.scan_table(spark, root, "t", family="A", qualifier="q2").collect()
+    assert [(r.row_key, r.value) for r in column] == [("k2", "3")]
+    stray = spark.createDataFrame([("k9", "C", "q", "9")],
+                                  "row_key string, family string, qualifier string, value string")
+    with pytest.raises(ValueError):
+        keyed.load_cells(spark, root, "t", stray)
