@@ -97,6 +97,24 @@ def cluster_report(assignments: DataFrame) -> DataFrame:
                     "silhouette", "fit_ms"))
 
 
+def cluster_members(assignments: DataFrame) -> DataFrame:
+    """(k, cluster, n_members, members, silhouette, fit_ms): the long form, one row per cluster.
+
+    Members are (area, coverage) structs ordered by coverage, then area.
+    """
+    per_cluster = (assignments.groupBy("k", "cluster")
+                   .agg(F.sort_array(F.collect_list(F.struct("coverage", "area"))).alias("_m"),
+                        F.first("silhouette").alias("silhouette"),
+                        F.first("fit_ms").alias("fit_ms")))
+    members = F.transform("_m", lambda m: F.struct(m["area"].alias("area"),
+                                                   m["coverage"].alias("coverage")))
+    return per_cluster.select("k", "cluster", F.size("_m").cast("int").alias("n_members"),
+                              members.alias("members"), "silhouette", "fit_ms")
+
+
+LONG_REPORT_HEADERS = ["K", "Cluster", "Members", "Evaluation", "Processing Time"]
+
+
 def report_lines(report: DataFrame) -> DataFrame:
     """Headerless ';' lines ``k; clusters;silhouette;fit ms`` of one algorithm's report."""
     return report.select(F.concat_ws(
@@ -189,6 +207,12 @@ def _store_sweep(spark: SparkSession, data_dir: str, name: str, sweep: DataFrame
         dataset_dir(spark, data_dir, "reports", name), "_o",
         ["k", "clusters", "silhouette", "_fit"],
         REPORT_HEADERS)
+    long = (cluster_members(sweep)
+            .withColumn("_o", F.col("k") * 1000 + F.col("cluster"))
+            .withColumn("_text", render_group("cluster", "members"))
+            .withColumn("_fit", F.format_string("%.1f ms", F.col("fit_ms").cast("double"))))
+    write_report(long, dataset_dir(spark, data_dir, "reports", name + "_by_cluster"), "_o",
+                 ["k", "cluster", "_text", "silhouette", "_fit"], LONG_REPORT_HEADERS)
 
 
 def run_coverage_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,19 +24,42 @@ from doseflow.sources import fs
 from doseflow.sources.tables import ADMINISTRATIONS, Tables
 
 BATCH_DAYS = 14
+LAYOUT = "_layout"
 TARGET_SCHEMA = T.StructType(ADMINISTRATIONS.fields + [
     T.StructField("admin_month", T.DateType()), T.StructField("load_batch", T.StringType())])
 
 
-def batch_starts(source: DataFrame, batch_days: int) -> list[date]:
-    """First load day of every non-empty batch, ascending (bounded by the calendar)."""
-    utc_day = F.date_from_unix_date(
+def _utc_day() -> Column:
+    return F.date_from_unix_date(
         F.floor(F.unix_micros("loaded_at") / F.lit(DAY_MICROS)).cast("int"))
-    days = source.select(utc_day.alias("d")).distinct().orderBy("d").collect()
+
+
+def batch_layout(source: DataFrame, target: str, batch_days: int) -> tuple[date, int]:
+    """(origin day, days per batch) of the target; recorded on the first load and kept.
+
+    Batch boundaries must never move once a target holds data, or a resumed
+    load could skip or repeat rows; so a target keeps the layout it was
+    created with, whatever ``batch_days`` later runs pass.
+    """
+    spark = source.sparkSession
+    text = fs.read_text_file(spark, f"{target}/{LAYOUT}")
+    if text:
+        origin, days = text.split()
+        return date.fromisoformat(origin), int(days)
+    first = source.select(F.min(_utc_day())).first()[0]
+    if first is None:
+        return date(1970, 1, 1), batch_days
+    fs.write_text_file(spark, f"{target}/{LAYOUT}", f"{first.isoformat()} {batch_days}\n")
+    return first, batch_days
+
+
+def batch_starts(source: DataFrame, origin: date, batch_days: int) -> list[date]:
+    """First day of every non-empty batch on the grid origin + i * batch_days, ascending.
+
+    Only the distinct load days reach the driver (bounded by the calendar).
+    """
+    days = source.select(_utc_day().alias("d")).distinct().orderBy("d").collect()
     starts: list[date] = []
-    if not days:
-        return starts
-    origin = days[0]["d"]
     for row in days:
         start = origin + timedelta(days=((row["d"] - origin).days // batch_days) * batch_days)
         if not starts or starts[-1] != start:
@@ -68,11 +91,13 @@ def load_incremental(source: DataFrame, target: str, batch_days: int = BATCH_DAY
     """Load the batches not yet committed, in load order; return how many were loaded.
 
     ``max_batches`` bounds one run (the next run resumes where it stopped).
+    The batch grid comes from :func:`batch_layout`.
     """
     spark = source.sparkSession
+    origin, batch_days = batch_layout(source, target, batch_days)
     done = committed_batches(spark, target)
     loaded = 0
-    for start in batch_starts(source, batch_days):
+    for start in batch_starts(source, origin, batch_days):
         if _batch_id(start) in done:
             continue
         if max_batches is not None and loaded >= max_batches:

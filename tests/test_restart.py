@@ -175,3 +175,14 @@ def test_keyed_scans_and_family_checks(spark):
                                   "row_key string, family string, qualifier string, value string")
     with pytest.raises(ValueError):
         keyed.load_cells(spark, root, "t", stray)
+
+
+def test_incremental_target_keeps_its_batch_layout(spark):
+    target = tempfile.mkdtemp(prefix="incr-test-") + "/table"
+    rows = admin_rows()
+    source = spark.createDataFrame(rows, ADMINISTRATIONS)
+    load_incremental(source, target, batch_days=3, max_batches=3)
+    # A later run asking for another batch size still uses the recorded grid.
+    load_incremental(source, target, batch_days=7)
+    got = Counter(tuple(r)[:-1] for r in read_target(spark, target).collect())
+    assert got == Counter(tuple(r) for r in source.collect())
