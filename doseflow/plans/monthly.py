@@ -43,10 +43,21 @@ def daily_with_site_counts(daily: DataFrame, sites: DataFrame) -> DataFrame:
         "report_day", "area_code", "total", "office_id", "received_at", "area_name", "sites")
 
 
-def _window_facts(sites: DataFrame, daily: DataFrame, start: str, end: str) -> DataFrame:
+def _window_sums(sites: DataFrame, daily: DataFrame, start: str, end: str,
+                 bucket: str, bucket_col) -> DataFrame:
+    """(bucket, area_code, area, s, sites) for reports in the window with a site count.
+
+    The reports are summed per (bucket, code) before the join, so the join
+    meets one row per group instead of every report, whatever strategy it
+    takes; codes without sites then drop out of the inner join.
+    """
     facts = filter_date_range(daily.select("report_day", "area_code", "area_name", "total"),
                               "report_day", start, end)
-    return join_unit_counts(facts, sites_per_area(sites), "area_code")
+    sums = (facts.withColumn(bucket, bucket_col)
+            .groupBy(bucket, "area_code")
+            .agg(F.min("area_name").alias("area"),
+                 F.coalesce(F.sum("total"), F.lit(0)).alias("s")))
+    return join_unit_counts(sums, sites_per_area(sites), "area_code")
 
 
 def monthly_site_average(sites: DataFrame, daily: DataFrame, start: str = WINDOW_START,
@@ -56,11 +67,7 @@ def monthly_site_average(sites: DataFrame, daily: DataFrame, start: str = WINDOW
     S sums the non-null totals of the month (0 if all are null); repeated
     rows and negative totals count as given.
     """
-    facts = _window_facts(sites, daily, start, end).withColumn("month", month_start("report_day"))
-    agg = facts.groupBy("month", "area_code").agg(
-        F.min("area_name").alias("area"),
-        F.coalesce(F.sum("total"), F.lit(0)).alias("s"),
-        F.max("sites").alias("sites"))
+    agg = _window_sums(sites, daily, start, end, "month", month_start("report_day"))
     return (agg.withColumn("units", F.col("sites") * days_in_month("month"))
                .select("month", "area_code", "area",
                        truncating_div("s", "units").alias("avg_per_site")))
@@ -73,11 +80,7 @@ def weekly_site_average(sites: DataFrame, daily: DataFrame, start: str = WINDOW_
     days counts the week's days inside the window, so the first and last
     weeks are partial.
     """
-    facts = _window_facts(sites, daily, start, end).withColumn("week", week_start("report_day"))
-    agg = facts.groupBy("week", "area_code").agg(
-        F.min("area_name").alias("area"),
-        F.coalesce(F.sum("total"), F.lit(0)).alias("s"),
-        F.max("sites").alias("sites"))
+    agg = _window_sums(sites, daily, start, end, "week", week_start("report_day"))
     first = F.greatest(F.col("week"), F.lit(start).cast("date"))
     last = F.least(F.date_add(F.col("week"), 6), F.lit(end).cast("date"))
     return (agg.withColumn("days", (F.datediff(last, first) + 1).cast("int"))

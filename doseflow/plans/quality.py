@@ -25,6 +25,9 @@ from doseflow.sources.tables import ADMINISTRATIONS, DAILY_TOTALS, Tables
 COVERAGE_START, COVERAGE_END = "2020-12-27", "2021-05-31"
 DOSE_COLUMNS = ["male_doses", "female_doses", "first_doses", "second_doses", "prior_infection",
                 "booster_doses"]
+# The site register (one row per site) is broadcast to the detail rows up to this size;
+# beyond it the joins shuffle, and AQE splits partitions of very busy sites.
+REGISTER_BROADCAST_ROWS = 2_000_000
 # Rule names of the detail-row checks, in reporting order.
 RULES = ["female_null", "second_null", "negative_count", "kinds_mismatch", "unknown_site",
          "unknown_area", "name_mismatch", "late_load"]
@@ -44,7 +47,9 @@ def dedupe_administrations(admin: DataFrame) -> DataFrame:
 
 def rule_flags(admin: DataFrame, sites: DataFrame, areas: DataFrame) -> DataFrame:
     """The detail rows with one boolean column per rule (never null)."""
-    site_ids = sites.select("site_id").distinct().withColumn("_known_site", F.lit(True))
+    site_ids = bounded_broadcast(
+        sites.select("site_id").distinct().withColumn("_known_site", F.lit(True)),
+        REGISTER_BROADCAST_ROWS)
     area_names = bounded_broadcast(areas.select(
         "area_code", F.col("area_name").alias("_ref_name")))
     joined = (admin.join(site_ids, "site_id", "left")
@@ -100,8 +105,10 @@ def activity_outside_site_dates(admin: DataFrame, sites: DataFrame) -> DataFrame
     join only moves one record per site and day.
     """
     per_day = admin.groupBy("site_id", "admin_day").agg(F.count(F.lit(1)).alias("n"))
-    register = sites.groupBy("site_id").agg(F.min("opened_on").alias("opened_on"),
-                                            F.max("closed_on").alias("closed_on"))
+    register = bounded_broadcast(
+        sites.groupBy("site_id").agg(F.min("opened_on").alias("opened_on"),
+                                     F.max("closed_on").alias("closed_on")),
+        REGISTER_BROADCAST_ROWS)
     joined = per_day.join(register, "site_id", "inner")
     outside = (F.col("admin_day") < F.col("opened_on")) | (
         F.col("closed_on").isNotNull() & (F.col("admin_day") > F.col("closed_on")))
