@@ -21,6 +21,7 @@ from doseflow.functions.render import render_group, shortest_double
 from doseflow.operators.clustering import (bisecting_labels, kmeans_labels, lloyd_fixed_point,
                                            prepare_points, renumber_by_means, silhouette_score,
                                            with_silhouette)
+from doseflow.operators.relational import bounded_broadcast
 from doseflow.plans.activity import row_doses
 from doseflow.plans.coverage import area_coverage
 from doseflow.session import dataset_dir
@@ -171,7 +172,8 @@ def labelled_silhouette(points: DataFrame, feature_cols: list[str], label: str)
 
 def coverage_by_macro_area(coverage: DataFrame, areas: DataFrame) -> DataFrame:
     """Coverage rows joined to their macro area on the exact area name."""
-    return coverage.join(areas.select(F.col("area_name").alias("area"), "macro_area"), "area")
+    names = bounded_broadcast(areas.select(F.col("area_name").alias("area"), "macro_area"))
+    return coverage.join(names, "area")
 
 
 def coverage_silhouette_by_macro_area(coverage: DataFrame, areas: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseflow.functions.numeric import safe_ratio
-from doseflow.operators.relational import filter_date_range
+from doseflow.operators.relational import bounded_broadcast, filter_date_range
 from doseflow.operators.trend import forecast_at_date
 from doseflow.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def area_coverage(daily: DataFrame, residents: DataFrame, start: str = WINDOW_ST
     coverage is a plain ratio (not a percentage, not capped), null when the population is 0.
     """
     fitted = area_forecast_at_date(daily, start, end, target)
-    people = residents.select(F.col("area_name").alias("area"), "population")
+    people = bounded_broadcast(residents.select(F.col("area_name").alias("area"), "population"))
     joined = fitted.join(people, "area", "inner")
     return joined.select("area", "total", "forecast", "population",
                          safe_ratio(F.col("total") + F.col("forecast"),
