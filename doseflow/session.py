@@ -26,7 +26,10 @@ def build_session(app_name: str = "doseflow", master: str | None = None,
 
     AQE stays on so shuffle partitions coalesce at runtime, skewed join
     partitions split, and sort-merge joins turn into broadcast joins only when
-    the measured side is small.  Timestamps are handled in UTC.
+    the measured side is small.  Scan splits and post-shuffle partitions aim at
+    about 256 MB, which keeps tasks few but spill-free on large inputs; a set
+    ``shuffle_partitions`` is the upper bound AQE coalesces from.  Timestamps
+    are handled in UTC.  ``extra`` overrides any of these.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +40,9 @@ def build_session(app_name: str = "doseflow", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions is not None:
