@@ -14,7 +14,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from doseflow.functions.calendar import month_start
 from doseflow.functions.render import render_group, shortest_double
@@ -256,8 +255,6 @@ def run_areas_by_macro_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas_by_macro_area(_coverage(t), t.areas)
 
 
-REPORT_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-
 
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables

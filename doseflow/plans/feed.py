@@ -26,9 +26,6 @@ ACCEPTED_SCHEMA = T.StructType([
     T.StructField("female", T.LongType()), T.StructField("first_doses", T.LongType()),
     T.StructField("second_doses", T.LongType()), T.StructField("office_id", T.LongType()),
     T.StructField("area_name", T.StringType())])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
 
 
 def ingest_daily_feed(lines: DataFrame) -> DataFrame:

@@ -171,6 +171,10 @@ def test_keyed_scans_and_family_checks(spark):
     assert whole.count() == 3  # a qualifier without a family is ignored
     column = keyed.scan_table(spark, root, "t", family="A", qualifier="q2").collect()
     assert [(r.row_key, r.value) for r in column] == [("k2", "3")]
+    from doseflow.operators.keyed import scan_cells
+    in_memory = cells.withColumn("table_name", F.lit("t"))
+    assert scan_cells(in_memory, "t", qualifier="q2").count() == 3
+    assert [r.value for r in scan_cells(in_memory, "t", "B", "q2").collect()] == ["2"]
     stray = spark.createDataFrame([("k9", "C", "q", "9")],
                                   "row_key string, family string, qualifier string, value string")
     with pytest.raises(ValueError):

@@ -9,8 +9,8 @@ import tempfile
 from pyspark.sql import types as T
 
 from doseflow.sinks import snapshots
-from doseflow.sinks.text import (read_result_dir, read_text_lines, render_lines, write_report,
-                                 write_result_csv, write_result_lines)
+from doseflow.sinks.text import (read_report, read_result_dir, read_text_lines, render_lines,
+                                 write_report, write_result_csv, write_result_lines)
 from doseflow.sources import fs
 
 SCHEMA = T.StructType([T.StructField("label", T.StringType()),
@@ -42,6 +42,8 @@ def test_report_is_one_ordered_file_with_header(spark):
     assert lines[0] == "Date;Area;N"
     assert lines[1:] == ["1 Marzo;Val d'Ombra;5", "1 Marzo;Alto Serro / Hochserr, sede;-2",
                          "1 Aprile;Isola Brìa;0"]
+    back = read_report(spark, folder, SCHEMA).collect()
+    assert [tuple(r) for r in back] == ROWS
 
 
 def test_text_result_is_replaced_not_appended(spark):
