@@ -8,6 +8,7 @@ delivery is noticed at the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -20,3 +21,22 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
             .option("dateFormat", date_format)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def scan_csv_dropping_headers(spark: SparkSession, path: str, schema: T.StructType,
+                              sep: str = ",", date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Read delimited files whose header line may recur anywhere, dropping every copy.
+
+    The header is the first line of the input (files of one delivery share it);
+    every line equal to it is removed, then the rest is parsed strictly with the
+    declared schema.  Only that one line is read on the driver.
+    """
+    lines = spark.read.text(path)
+    first = lines.first()
+    if first is None:
+        return spark.createDataFrame([], schema)
+    body = lines.where(F.col("value") != F.lit(first["value"]))
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "FAILFAST",
+               "dateFormat": date_format}
+    parsed = body.select(F.from_csv("value", schema.simpleString(), options).alias("_r"))
+    return parsed.select("_r.*")

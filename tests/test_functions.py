@@ -89,3 +89,21 @@ def test_scan_csv_is_quote_aware_and_strict(spark, tmp_path):
     bad.write_text("day,code,total,note\n2021-01-01,AA,lots,x\n", encoding="utf-8")
     with pytest.raises(Exception):
         scan_csv(spark, str(bad), schema).collect()
+
+
+def test_repeated_headers_are_dropped(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from doseflow.plans.monthly import sites_per_area
+    from doseflow.sources.delimited import scan_csv_dropping_headers
+    schema = T.StructType([T.StructField("area_code", T.StringType()),
+                           T.StructField("site_name", T.StringType())])
+    path = tmp_path / "sites.csv"
+    # Invented register: a duplicate row, a header repeated mid-file, a quoted comma.
+    path.write_text("area_code,site_name\nAA,North Hall\nAA,North Hall\narea_code,site_name\n"
+                    'BB,"East, Clinic"\nDD,Unused Site\n', encoding="utf-8")
+    sites = scan_csv_dropping_headers(spark, str(path), schema)
+    assert sorted(tuple(r) for r in sites.collect()) == [
+        ("AA", "North Hall"), ("AA", "North Hall"), ("BB", "East, Clinic"), ("DD", "Unused Site")]
+    counts = {r.area_code: r.sites for r in sites_per_area(sites).collect()}
+    assert counts == {"AA": 2, "BB": 1, "DD": 1}
