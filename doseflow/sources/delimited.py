@@ -29,7 +29,9 @@ def scan_csv_dropping_headers(spark: SparkSession, path: str, schema: T.StructTy
 
     The header is the first line of the input (files of one delivery share it);
     every line equal to it is removed, then the rest is parsed strictly with the
-    declared schema.  Only that one line is read on the driver.
+    declared schema.  Only that one line is read on the driver.  The reading is
+    line based, so a quoted field must not span lines (use :func:`scan_csv`
+    with ``multiLine`` data when it can).
     """
     lines = spark.read.text(path)
     first = lines.first()
