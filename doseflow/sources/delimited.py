@@ -13,12 +13,17 @@ from pyspark.sql import types as T
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-             sep: str = ",", date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Read comma-separated files (a file, a folder or a glob) with a declared schema."""
+             sep: str = ",", date_format: str = "yyyy-MM-dd",
+             multi_line: bool = False) -> DataFrame:
+    """Read comma-separated files (a file, a folder or a glob) with a declared schema.
+
+    ``multi_line`` allows quoted fields that span lines (each file is then read
+    by one task, so keep it off for large single files).
+    """
     return (spark.read.schema(schema)
             .option("header", header).option("sep", sep).option("quote", '"')
             .option("escape", '"').option("mode", "FAILFAST")
-            .option("dateFormat", date_format)
+            .option("dateFormat", date_format).option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
@@ -30,8 +35,8 @@ def scan_csv_dropping_headers(spark: SparkSession, path: str, schema: T.StructTy
     The header is the first line of the input (files of one delivery share it);
     every line equal to it is removed, then the rest is parsed strictly with the
     declared schema.  Only that one line is read on the driver.  The reading is
-    line based, so a quoted field must not span lines (use :func:`scan_csv`
-    with ``multiLine`` data when it can).
+    line based, so a quoted field must not span lines (:func:`scan_csv` with
+    ``multi_line=True`` reads such files).
     """
     lines = spark.read.text(path)
     first = lines.first()
