@@ -19,7 +19,7 @@ from doseflow.operators.relational import (bounded_broadcast, duplicate_summary,
                                            filter_date_range, latest_per_key)
 from doseflow.plans.activity import row_doses
 from doseflow.session import dataset_dir
-from doseflow.sinks import snapshots
+from doseflow.sinks import keyed_log, snapshots
 from doseflow.sources.tables import ADMINISTRATIONS, DAILY_TOTALS, Tables
 
 COVERAGE_START, COVERAGE_END = "2020-12-27", "2021-05-31"
@@ -161,6 +161,7 @@ def latest_daily_reports(daily: DataFrame) -> DataFrame:
     return latest_per_key(daily.select(*cols), ["office_id", "report_day"], ["received_at"])
 
 
+REPORT_KEY = ["office_id", "report_day"]
 LATEST_REPORTS_SCHEMA = T.StructType(
     [DAILY_TOTALS[c] for c in ["office_id", "report_day", "area_code", "total", "male", "female",
                                "first_doses", "second_doses", "received_at", "area_name"]])
@@ -254,12 +255,17 @@ def run_area_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latest_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the office reports into the keyed table and return its new version."""
-    table = dataset_dir(spark, data_dir, "tables", "latest_daily_reports")
-    current = snapshots.read_latest(spark, table, LATEST_REPORTS_SCHEMA)
-    merged = merge_latest_reports(current, Tables(spark, data_dir).daily_totals)
-    snapshots.write_next(merged, table)
-    return snapshots.read_latest(spark, table, LATEST_REPORTS_SCHEMA)
+    """Merge the office reports into the keyed table and return its current content.
+
+    The reports are reduced to their latest submission per (office, day) and
+    appended as one batch of the table's merge-on-read log: a key takes a
+    newer row only from a later submission, so rerunning the merge on the same
+    input leaves the content unchanged, and the write costs the update only.
+    """
+    table = dataset_dir(spark, data_dir, "tables", "latest_daily_reports_log")
+    updates = latest_daily_reports(Tables(spark, data_dir).daily_totals)
+    keyed_log.append(updates, table, REPORT_KEY, ["received_at"])
+    return keyed_log.read_keyed(spark, table, LATEST_REPORTS_SCHEMA, REPORT_KEY, ["received_at"])
 
 
 def run_detail_vs_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

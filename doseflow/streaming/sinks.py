@@ -1,111 +1,17 @@
-"""Exactly-once sinks for micro-batches, built on ``foreachBatch``.
+"""Exactly-once sinks for streaming jobs.
 
-A keyed (upsert) table without a transactional format is kept as a
-merge-on-read log: every micro-batch writes its rows into its own folder
-``batch_id=<n>``, replacing that folder, so a replayed micro-batch (after a
-failure between writing and committing the checkpoint) rewrites the same
-rows instead of adding copies.  Readers resolve each key to its winning row:
-the latest micro-batch for running aggregates, or the greatest ordering
-value (e.g. ``received_at``) for upserts whose writes may arrive out of
-order.  Rows of one micro-batch are only ever written by that micro-batch.
+Keyed results go to merge-on-read logs (:mod:`doseflow.sinks.keyed_log`),
+written from ``foreachBatch``: a replayed micro-batch rewrites its own batch
+folder instead of adding copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from doseflow.sinks.keyed_log import (compact_keyed, keyed_log_writer, read_keyed, read_log,
+                                      write_batch)
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from doseflow.operators.relational import latest_per_key
-from doseflow.sinks import snapshots
-from doseflow.sources import fs
-
-
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Replace the folder of one micro-batch with its rows (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-def keyed_log_writer(root: str, keys: Sequence[str] | None = None,
-                     order: Sequence[Column | str] | None = None
-                     ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending a micro-batch to a merge-on-read log.
-
-    With ``keys`` and ``order`` the batch is first reduced to one row per key
-    (the greatest ``order``), so the log grows by at most one row per key and
-    batch.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_per_key(batch, keys, order) if keys and order else batch
-        write_batch(rows, root, batch_id)
-    return write
-
-
-def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows of a log with their ``batch_id`` (empty when nothing was written yet)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not fs.exists(spark, root):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
-
-
-COMPACTED = "_compacted"
-_UPTO = "_UPTO"
-
-
-def _compacted(spark: SparkSession, root: str, schema: T.StructType
-               ) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot of a log (rows with batch_id) and the batch it covers."""
-    folder = f"{root}/{COMPACTED}"
-    version = snapshots.latest_version(spark, folder)
-    if version is None:
-        return None, -1
-    upto = fs.read_text_file(spark, f"{folder}/v{version:06d}/{_UPTO}")
-    if upto is None:
-        return None, -1
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return snapshots.read_latest(spark, folder, full), int(upto)
-
-
-def read_keyed(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-               order: Sequence[Column | str] = ("batch_id",)) -> DataFrame:
-    """Current content of a keyed log: per key, the row with the greatest ``order``.
-
-    When the log has been compacted, only the snapshot and the batches after
-    it are read (the ``batch_id`` filter prunes the older folders).
-    """
-    log = read_log(spark, root, schema)
-    snapshot, upto = _compacted(spark, root, schema)
-    if snapshot is not None:
-        log = snapshot.unionByName(log.where(log["batch_id"] > upto))
-    return latest_per_key(log, keys, list(order)).select(*schema.fieldNames())
-
-
-def compact_keyed(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                  order: Sequence[Column | str] = ("batch_id",)) -> int | None:
-    """Write the log's current winners as a new snapshot; return the last batch it covers.
-
-    Nothing is deleted: batch folders stay for audit and time travel, and
-    readers skip the ones the snapshot covers.  Safe to run while the stream
-    keeps appending, because only batches up to the recorded one are folded in.
-    """
-    log = read_log(spark, root, schema)
-    last = log.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    snapshot, upto = _compacted(spark, root, schema)
-    covered = log.where((log["batch_id"] > upto) & (log["batch_id"] <= last))
-    rows = covered if snapshot is None else snapshot.unionByName(covered)
-    winners = latest_per_key(rows, keys, list(order))
-    version = snapshots.write_next(winners, f"{root}/{COMPACTED}")
-    fs.write_text_file(spark, f"{root}/{COMPACTED}/v{version:06d}/{_UPTO}", str(last))
-    return last
+__all__ = ["compact_keyed", "keyed_log_writer", "read_keyed", "read_log", "write_batch",
+           "run_to_completion"]
 
 
 def run_to_completion(query) -> None:
