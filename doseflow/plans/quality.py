@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,38 @@ def quarantined_administrations(admin: DataFrame, sites: DataFrame,
             .select(*admin.columns, "rules_broken"))
 
 
+VALIDATION_SCHEMA = T.StructType([T.StructField("rule", T.StringType()),
+                                  T.StructField("violations", T.LongType()),
+                                  T.StructField("rows", T.LongType())])
+
+
+def validate_and_quarantine(admin: DataFrame, sites: DataFrame, areas: DataFrame,
+                            quarantine_path: str) -> DataFrame:
+    """Write the quarantine and count violations per rule in one scan of the detail rows.
+
+    The per-rule counts are observed metrics of the quarantine write (Spark's
+    ``Observation``): they are gathered from the same pass that filters the
+    violating rows, each task's share counted once, and only one row of
+    counts reaches the driver.
+    """
+    spark = admin.sparkSession
+    observation = Observation("rule_counts")
+    flagged = rule_flags(admin, sites, areas).observe(
+        observation, F.count(F.lit(1)).alias("rows"),
+        *[F.sum(F.col(r).cast("long")).alias(r) for r in RULES])
+    kept = [r for r in RULES if r != "late_load"]
+    broken = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in kept]),
+                      lambda x: x.isNotNull())
+    quarantine = (flagged.withColumn("rules_broken", broken)
+                  .where(F.size("rules_broken") > 0)
+                  .select(*admin.columns, "rules_broken"))
+    snapshots.replace_table(quarantine, quarantine_path)
+    counts = observation.get
+    rows = int(counts.get("rows") or 0)
+    return spark.createDataFrame([(r, int(counts.get(r) or 0), rows) for r in RULES],
+                                 VALIDATION_SCHEMA)
+
+
 def activity_outside_site_dates(admin: DataFrame, sites: DataFrame) -> DataFrame:
     """(site_id, rows, first_day, last_day) of detail activity outside a site's open dates.
 
@@ -227,12 +259,11 @@ def run_dedupe_administrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_administrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations per rule and store the violating rows in a quarantine table."""
+    """Store the violating rows in a quarantine table and return the counts per rule."""
     t = Tables(spark, data_dir)
-    snapshots.replace_table(
-        quarantined_administrations(t.administrations, t.sites, t.areas),
+    return validate_and_quarantine(
+        t.administrations, t.sites, t.areas,
         dataset_dir(spark, data_dir, "tables", "administrations_quarantine"))
-    return validate_administrations(t.administrations, t.sites, t.areas)
 
 
 def run_activity_outside_site_dates(spark: SparkSession, data_dir: str) -> DataFrame:
