@@ -41,3 +41,14 @@ def test_results_do_not_depend_on_layout(spark, sf001):
         _rows(top_area_forecasts(shuffled["administrations"]))
     assert _rows(latest_daily_reports(t.daily_totals)) == \
         _rows(latest_daily_reports(shuffled["daily_totals"]))
+
+
+def test_observed_rule_counts_equal_the_aggregate(spark, odd, tmp_path):
+    from doseflow.plans.quality import (quarantined_administrations, validate_administrations,
+                                        validate_and_quarantine)
+    t = Tables(spark, odd)
+    folder = str(tmp_path / "quarantine")
+    observed = validate_and_quarantine(t.administrations, t.sites, t.areas, folder)
+    assert _rows(observed) == _rows(validate_administrations(t.administrations, t.sites, t.areas))
+    assert spark.read.parquet(folder).count() == \
+        quarantined_administrations(t.administrations, t.sites, t.areas).count()
