@@ -52,3 +52,21 @@ def test_observed_rule_counts_equal_the_aggregate(spark, odd, tmp_path):
     assert _rows(observed) == _rows(validate_administrations(t.administrations, t.sites, t.areas))
     assert spark.read.parquet(folder).count() == \
         quarantined_administrations(t.administrations, t.sites, t.areas).count()
+
+
+def test_global_numbering_is_consecutive_across_partitions(spark):
+    from doseflow.operators.keyed import number_rows
+    df = spark.range(0, 2000).select((F.col("id") * 7919 % 2003).alias("k")).repartition(9)
+    got = number_rows(df, ["k"]).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, 2001))
+    assert [r.k for r in got] == sorted(r.k for r in got)
+
+
+def test_bounded_broadcast_checks_the_size(spark):
+    from doseflow.operators.relational import bounded_broadcast
+    small = spark.range(10)
+    big = spark.range(1000)
+    assert "broadcast" in bounded_broadcast(small, 100)._jdf.queryExecution().logical() \
+        .toString().lower()
+    assert "broadcast" not in bounded_broadcast(big, 100)._jdf.queryExecution().logical() \
+        .toString().lower()
