@@ -189,7 +189,9 @@ latest AS (
     FROM cell_writes) WHERE r = 1)
 """
 
-KEYED_UPSERT_CELLS_SQL = "WITH " + _LATEST_CELLS_CTE + "SELECT * FROM latest"
+KEYED_UPSERT_CELLS_SQL = "WITH " + _LATEST_CELLS_CTE + """
+SELECT * REPLACE (written_at AT TIME ZONE 'UTC' AS written_at) FROM latest
+"""
 
 KEYED_SCAN_FAMILY_SQL = "WITH " + _LATEST_CELLS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS position, row_key, value
@@ -208,7 +210,8 @@ FROM latest GROUP BY table_name, row_key
 CELL_WRITE_CONFLICTS_SQL = """
 WITH m AS (SELECT table_name, row_key, family, qualifier, max(written_at) AS written_at
            FROM cell_writes GROUP BY ALL)
-SELECT w.table_name, w.row_key, w.family, w.qualifier, w.written_at, count(*) AS writes,
+SELECT w.table_name, w.row_key, w.family, w.qualifier,
+       w.written_at AT TIME ZONE 'UTC' AS written_at, count(*) AS writes,
        count(DISTINCT w.value) AS distinct_values, max(w.write_id) AS winner_id
 FROM cell_writes w JOIN m USING (table_name, row_key, family, qualifier, written_at)
 GROUP BY ALL HAVING count(*) >= 2

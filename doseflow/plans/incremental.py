@@ -122,5 +122,7 @@ def run_load_administrations_incremental(spark: SparkSession, data_dir: str) ->
 
 
 LOAD_ADMINISTRATIONS_INCREMENTAL_SQL = """
-SELECT *, CAST(date_trunc('month', admin_day) AS DATE) AS admin_month FROM administrations
+SELECT * REPLACE (loaded_at AT TIME ZONE 'UTC' AS loaded_at),
+       CAST(date_trunc('month', admin_day) AS DATE) AS admin_month
+FROM administrations
 """

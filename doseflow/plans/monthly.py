@@ -214,7 +214,8 @@ SELECT area_code, count(*) AS sites FROM sites GROUP BY area_code
 
 DAILY_WITH_SITE_COUNTS_SQL = """
 WITH counts AS (SELECT area_code, count(*) AS sites FROM sites GROUP BY area_code)
-SELECT d.report_day, d.area_code, d.total, d.office_id, d.received_at, d.area_name, c.sites
+SELECT d.report_day, d.area_code, d.total, d.office_id,
+       d.received_at AT TIME ZONE 'UTC' AS received_at, d.area_name, c.sites
 FROM daily_totals d JOIN counts c ON d.area_code = c.area_code
 """
 

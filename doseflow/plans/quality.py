@@ -328,7 +328,9 @@ SELECT 'sites', (SELECT count(*) FROM sites),
        (SELECT count(*) FROM sites) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sites))
 """
 
-DEDUPE_ADMINISTRATIONS_SQL = "SELECT DISTINCT * FROM administrations"
+DEDUPE_ADMINISTRATIONS_SQL = """
+SELECT DISTINCT * REPLACE (loaded_at AT TIME ZONE 'UTC' AS loaded_at) FROM administrations
+"""
 
 VALIDATE_ADMINISTRATIONS_SQL = """
 WITH f AS (
@@ -403,7 +405,7 @@ WHERE NOT EXISTS (SELECT 1 FROM daily_totals d WHERE d.area_code = c.area_code
 
 LATEST_DAILY_REPORTS_SQL = """
 SELECT DISTINCT office_id, report_day, area_code, total, male, female, first_doses, second_doses,
-       received_at, area_name
+       received_at AT TIME ZONE 'UTC' AS received_at, area_name
 FROM daily_totals d
 WHERE received_at = (SELECT max(received_at) FROM daily_totals x
                      WHERE x.office_id = d.office_id AND x.report_day = d.report_day)
