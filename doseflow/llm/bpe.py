@@ -2,7 +2,8 @@
 
 A word's merges are found with a segment tree over the ranks of its adjacent pairs: the
 root holds the leftmost pair of lowest rank, and each merge updates three leaves, so a
-word of n bytes takes O(n log n) however long it is.  Workers keep the ids of recent
+word of n bytes takes O(n log n) however long it is.  The trees of many short words are
+kept side by side in arrays and merge at the same time.  Workers keep the ids of recent
 words, because most words of a corpus recur.
 
 The ids equal those of the ``tokenizers`` library for the same vocabulary file.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +26,19 @@ from tokenizers import pre_tokenizers
 
 PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same pattern for texts of Latin letters, for the faster standard matcher.
+L, N, S = r"A-Za-zªµºÀ-ÖØ-öø-ʯ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+LATIN_PATTERN = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+")
+LATIN = re.compile("[\0-ʯ]*")
 # Characters whose Unicode class has been stable; other texts are split by the tokenizer
 # library itself, whose Unicode tables may be older or newer than those of ``regex``.
 STABLE = re.compile("[\0-՗֐-߿ऀ-౛ -⁰₠-₿"
                     "℀-↋←-⏿─-⟿　-ヿ㐀-鿿"
                     "가-힣！-ﾟ\U0001f300-\U0001f64f]*")
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
+TEXTS_AT_ONCE = 256
+SHORT_WORD = 64
 NO_PAIR = 1 << 62
 
 
@@ -41,7 +50,7 @@ def byte_characters() -> dict[str, int]:
 
 
 class WordIds(dict):
-    """Ids of words, computed when first asked for; emptied when it grows too large."""
+    """Ids of words, computed when first asked for; long words are not kept."""
 
     def __init__(self, encode):
         super().__init__()
@@ -49,9 +58,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         ids = self.encode(word)
-        if len(word) < 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
+        if len(word) <= SHORT_WORD:
             self[word] = ids
         return ids
 
@@ -76,11 +83,14 @@ class BytePairTokenizer:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.rank[vocab[left] * self.size + vocab[right]] = len(self.merged)
             self.merged.append(vocab[left + right])
+        self.pairs = np.array(sorted(self.rank), dtype=np.int64)
+        self.pair_ranks = np.array([self.rank[p] for p in self.pairs.tolist()], dtype=np.int64)
+        self.merged_ids = np.array(self.merged, dtype=np.int64)
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         for content, i in self.special.items():
             self.pieces[i] = content.encode()
         longest_first = sorted(self.special, key=len, reverse=True)
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")")
+        self.special_pattern = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.words = WordIds(self.encode_word)
 
@@ -132,15 +142,84 @@ class BytePairTokenizer:
                     tree[at] = value
         return tuple([x for x in ids if x >= 0])
 
+    def encode_words(self, words: list[str]) -> None:
+        """Encode many short words at once and keep their ids."""
+        by_width: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            if (n := len(data := word.encode())) <= SHORT_WORD:
+                by_width.setdefault(max(2, 1 << (n - 1).bit_length()), []).append((word, data))
+        for width, group in by_width.items():
+            ids = self._merge_side_by_side([data for _, data in group], width)
+            flat, at = ids[ids >= 0].tolist(), 0
+            for (word, _), n in zip(group, (ids >= 0).sum(axis=1).tolist()):
+                self.words[word] = tuple(flat[at:at + n])
+                at += n
+
+    def _merge_side_by_side(self, words: list[bytes], width: int) -> np.ndarray:
+        """Ids of words of at most ``width`` bytes, one row each; -1 where a symbol was merged away.
+
+        The trees are those of :meth:`encode_word`, one per row.  Column ``width`` stands
+        for "no symbol", also when it is reached as -1.
+        """
+        count, lengths = len(words), np.array([len(w) for w in words])
+        rows = np.arange(count)
+        ids = np.full((count, width + 1), -1, dtype=np.int64)
+        ids[:, :width][np.arange(width) < lengths[:, None]] = np.array(self.byte_ids)[
+            np.frombuffer(b"".join(words), dtype=np.uint8)]
+        after = np.tile(np.arange(1, width + 2), (count, 1))
+        after[rows, lengths - 1] = width
+        before = np.tile(np.arange(-1, width), (count, 1))
+
+        def leaf(left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+            key = np.where((left >= 0) & (right >= 0), left * self.size + right, -1)
+            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+            return np.where(self.pairs[at] == key, self.pair_ranks[at] * width + place, NO_PAIR)
+
+        tree = np.full((count, 2 * width), NO_PAIR, dtype=np.int64)
+        tree[:, width:] = leaf(ids[:, :-1], ids[:, 1:], np.arange(width))
+        level = width
+        while level > 1:
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+            level //= 2
+        while len(rows := rows[tree[rows, 1] != NO_PAIR]):
+            found, i = np.divmod(tree[rows, 1], width)
+            gone, left, merged = after[rows, i], before[rows, i], self.merged_ids[found]
+            right = after[rows, gone]
+            ids[rows, i], ids[rows, gone] = merged, -1
+            after[rows, i], before[rows, right] = right, i
+            tree[rows, width + gone] = NO_PAIR
+            tree[rows, width + i] = leaf(merged, ids[rows, right], i)
+            # Without a left neighbour, the first leaf is written again as it is.
+            ahead = np.where(left >= 0, left, i)
+            tree[rows, width + ahead] = np.where(left >= 0, leaf(ids[rows, left], merged, left), tree[rows, width + i])
+            nodes = [width + gone, width + i, width + ahead]
+            for _ in range(width.bit_length() - 1):
+                nodes = [node >> 1 for node in nodes]
+                for node in nodes:
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        return ids[:, :width]
+
+    def encode_texts(self, texts: list[str]) -> Iterator[list[int]]:
+        """Ids of several texts; their new words are encoded together."""
+        plain = [None if self.special_pattern.search(t) else self.split(t) for t in texts]
+        if len(self.words) >= CACHED_WORDS:
+            self.words.clear()
+        self.encode_words(list(set().union(*(p for p in plain if p)).difference(self.words)))
+        for text, words in zip(texts, plain):
+            if words is None:
+                yield self.encode(text)
+            else:
+                yield list(chain.from_iterable(map(self.words.__getitem__, words)))
+
     def split(self, text: str) -> list[str]:
-        if text.isascii() or STABLE.fullmatch(text):
+        if LATIN.fullmatch(text):
+            return LATIN_PATTERN.findall(text)
+        if STABLE.fullmatch(text):
             return PATTERN.findall(text)
         return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; strings of special tokens become those tokens."""
-        if not self.special or not self.special_pattern.search(text):
-            return list(chain.from_iterable(map(self.words.__getitem__, self.split(text))))
         ids: list[int] = []
         for part in self.special_pattern.split(text):
             if part in self.special:
@@ -176,8 +255,10 @@ def encode_bpe(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = tokenizer_of(spec.value)
         for texts in batches:
-            yield pa.array((tokenizer.encode(t.as_py() or "") for t in texts),
-                           pa.list_(pa.int32()), size=len(texts))
+            parts = (texts.slice(i, TEXTS_AT_ONCE) for i in range(0, len(texts), TEXTS_AT_ONCE))
+            ids = chain.from_iterable(tokenizer.encode_texts([t or "" for t in part.to_pylist()])
+                                      for part in parts)
+            yield pa.array(ids, pa.list_(pa.int32()), size=len(texts))
 
     return encode(text)
 
@@ -193,11 +274,11 @@ def decode_bpe(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = tokenizer_of(spec.value)
         for rows in batches:
-            flat = rows.flatten().to_pylist()
+            flat = rows.flatten().to_numpy(zero_copy_only=False)
             lengths = rows.value_lengths().fill_null(0).to_pylist()
             texts, at = [], 0
             for n in lengths:
-                texts.append(tokenizer.decode(flat[at:at + n]))
+                texts.append(tokenizer.decode(flat[at:at + n].tolist()))
                 at += n
             yield pa.array(texts, pa.string())
 
