@@ -285,16 +285,34 @@ def decode_bpe(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
+def encode_and_decode(spark: SparkSession, docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, ids, decoded): each text's ids, and the text that these ids decode to.
+
+    Both steps run in one worker, which returns a few hundred documents at a time.
+    """
+    spec = spark.sparkContext.broadcast(read_spec(vocabulary))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = tokenizer_of(spec.value)
+        for batch in batches:
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                ids = list(tokenizer.encode_texts([t or "" for t in part["text"].to_pylist()]))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(ids, pa.list_(pa.int32())),
+                     pa.array(map(tokenizer.decode, ids), pa.string(), size=len(ids))],
+                    ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(convert, "doc_id long, ids array<int>, decoded string")
+
+
 def run_bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both.
 
     Columns: doc_id, n_tokens, ids_sha256 (decimal ids joined by commas), decoded_sha256.
     """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    path = vocabulary or default_vocabulary()
-    coded = docs.select("doc_id", encode_bpe(spark, F.col("text"), path).alias("ids"))
-    both = coded.select("doc_id", "ids", decode_bpe(spark, F.col("ids"), path).alias("decoded"))
-    return both.select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return encode_and_decode(spark, docs, vocabulary or default_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
