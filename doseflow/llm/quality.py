@@ -16,12 +16,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from doseflow.llm.words import blank_separated, split_words
-from doseflow.session import ensure_checkpoint_dir
 
 FEATURES = ("log_bytes", "mean_word_bytes", "capitals", "digits", "punctuation", "symbols",
             "bars", "exclamations", "line_breaks", "non_ascii", "distinct_words", "commonest_byte")
@@ -180,56 +179,47 @@ def features_of(texts: pa.Array) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(rows.ravel(), len(FEATURES)).cast(pa.list_(pa.float32()))
 
 
-def train_quality_model(features: DataFrame, labels: DataFrame,
-                        max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
-    """Fit on (doc_id, features) joined with (doc_id, label).
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
+    """Fit on the texts of (doc_id, text) that have a label in (doc_id, label).
 
-    At most about ``max_rows`` rows, chosen by a hash of doc_id, reach the driver.
-    Rows whose label is neither 0 nor 1 are left out.
+    At most about ``max_rows`` labels, chosen by a hash of doc_id, are used; their features
+    reach the driver.  Rows whose label is neither 0 nor 1 are left out.
     """
     labelled = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label")
     share = min(1.0, max_rows / max(labelled.count(), 1))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = features.select("doc_id", "features").join(chosen, "doc_id").select("features", "label")
-    taken = sample.limit(2 * max_rows).toArrow()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(2 * max_rows)), "doc_id")
+    taken = sample.select(features_of("text").alias("features"), "label").limit(4 * max_rows).toArrow()
     rows = np.array(taken["features"].to_pylist(), dtype=np.float32).reshape(-1, len(FEATURES))
     return fit_additive_model(rows, np.array(taken["label"].to_pylist(), dtype=float))
 
 
-def score_quality(spark: SparkSession, features: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score``, the probability of good quality, to rows that have ``features``."""
+def quality_score(spark: SparkSession, text: Column, model: AdditiveModel) -> Column:
+    """Probability that a text is of good quality; null and empty texts have a score too."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            flat = rows.flatten().to_numpy(zero_copy_only=False)
-            yield pa.array(shared.value.predict(flat.reshape(-1, len(FEATURES))))
+        for texts in batches:
+            yield pa.array(shared.value.predict(text_features(texts)))
 
-    return features.withColumn("score", score("features"))
+    return score(text)
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of documents whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score) of every document, from its text alone.
-
-    ``labels`` has doc_id and quality (0 or 1); a fifth of them is held out of training.
-    The features are written once to the checkpoint folder and read by training and scoring.
-    """
-    ensure_checkpoint_dir(spark)
-    features = docs.select("doc_id", features_of("text").alias("features")).checkpoint()
-    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return score_quality(spark, features, train_quality_model(features, known)).drop("features")
+def learn_from(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
+    """The model of a labels table (doc_id, quality), without the labels that are held out."""
+    return train_quality_model(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score (0 to 1), predicted (1: keep)."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = score_documents(spark, docs, labels)
+    model = learn_from(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    scored = docs.select("doc_id", quality_score(spark, F.col("text"), model).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))

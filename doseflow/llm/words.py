@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 21
+CHUNK_ROWS = 1 << 16
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -124,7 +125,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     row = 0
     while row < len(texts):
         stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
-        stop = min(max(stop, row + 1), len(texts))
+        stop = min(max(stop, row + 1), row + CHUNK_ROWS, len(texts))
         yield row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
         row = stop
 
