@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from doseflow.llm.words import Words, blank_separated, mix, split_words
 
 
+TEXT_COLUMNS = ("row", "doc_id", "last_id", "text")
+
+
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """(row, doc_id, last_id, text): each text once, with its smallest and largest doc_id.
 
-    ``row`` is a key made from the text.
-    Null and empty texts and rows without a doc_id are left out.  Copies are combined
-    before the shuffle, and joins on ``row`` need no further shuffle of the texts.
+    ``row`` is a key made from the text.  Null and empty texts are left out.  Copies are
+    combined before the shuffle.  Whoever reads all TEXT_COLUMNS shares one shuffle of the
+    texts, and joins on ``row`` need no other.
     """
-    keyed = docs.where("doc_id IS NOT NULL AND text != ''").select(F.xxhash64("text").alias("row"), "doc_id", "text")
+    keyed = docs.where("text != ''").select(F.xxhash64("text").alias("row"), "doc_id", "text")
     return keyed.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"),
                                     F.first("text").alias("text"))
 
@@ -88,7 +91,7 @@ def repeated_anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
             yield from held.slice(1).to_batches()
 
     shape = "key long, row long, at int"
-    found = texts.select("row", "text").mapInArrow(select, shape)
+    found = texts.select(*TEXT_COLUMNS).where("doc_id IS NOT NULL").mapInArrow(select, shape)
     kept = found.repartition("key").sortWithinPartitions("key").mapInArrow(repeated, shape)
     place = F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at"))
     return kept.groupBy("row").agg(F.collect_set(place).alias("anchors"))

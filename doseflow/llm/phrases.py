@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseflow.llm.anchors import anchors, distinct_texts, repeated_anchors
-from doseflow.llm.words import blank_separated, split_words
+from doseflow.llm.anchors import TEXT_COLUMNS, anchors, distinct_texts, repeated_anchors
+from doseflow.llm.words import blank_separated, mix, split_words
 
 PHRASE_WORDS = 20
 ANCHOR_WORDS = 8
@@ -28,7 +29,12 @@ TEXTS_AT_ONCE = 256
 
 
 def _surroundings(texts: DataFrame, marks: DataFrame, phrase: int, gram: int) -> DataFrame:
-    """(anchor, row, doc_id, start, words): the words of all phrases that a repeated anchor stands for."""
+    """(anchor, row, doc_id, start, words): the words of all phrases that a repeated anchor stands for.
+
+    Of equal surroundings within one chunk of texts, only the first can hold first
+    occurrences.  The others are already known to repeat: they have a null doc_id and a
+    spread key, so a very common passage does not gather in one shard.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,12 +49,19 @@ def _surroundings(texts: DataFrame, marks: DataFrame, phrase: int, gram: int) ->
                 key, doc, first, last = key[keep], doc[keep], first[keep], last[keep]
                 numbers = (words.hash >> np.uint64(33)).astype("<i4")
                 pieces = [numbers[a:b + phrase].tobytes() for a, b in zip(first, last)]
+                row, doc_id, start = rows[words.first_row + doc], ids[words.first_row + doc], first - words.offset[doc]
+                seen: set[bytes] = set()
+                known = np.zeros(len(pieces), dtype=bool)
+                for i in np.lexsort((start, doc_id)).tolist():
+                    known[i] = pieces[i] in seen
+                    seen.add(pieces[i])
+                key = np.where(known, mix(row.view(np.uint64) + start.astype(np.uint64)), key)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(rows[words.first_row + doc]),
-                     pa.array(ids[words.first_row + doc]), pa.array((first - words.offset[doc]).astype(np.int32)),
+                    [pa.array(key.view(np.int64)), pa.array(row), pa.array(doc_id, mask=known),
+                     pa.array(start.astype(np.int32)),
                      pa.array(pieces, pa.binary())], ["anchor", "row", "doc_id", "start", "words"])
 
-    joined = texts.join(marks, "row").select("row", "doc_id", "text", "anchors")
+    joined = texts.join(marks, "row").select(*TEXT_COLUMNS, "anchors")
     return joined.mapInArrow(cut, "anchor long, row long, doc_id long, start int, words binary")
 
 
@@ -97,12 +110,16 @@ def repeated_spans(texts: DataFrame, phrase: int = PHRASE_WORDS, gram: int = ANC
         shard = PhraseShard(phrase)
         for batch in batches:
             for i in range(0, batch.num_rows, SHARD_ROWS):
-                part = batch.slice(i, SHARD_ROWS)
+                part = pa.Table.from_batches([batch.slice(i, SHARD_ROWS)])
+                known = part.filter(pc.is_null(part["doc_id"]))
+                yield from known.select(["row", "start"]).append_column("end", pc.cast(pc.add(
+                    known["start"], pc.divide(pc.binary_length(known["words"]), 4)), pa.int32())).to_batches()
+                part = part.filter(pc.is_valid(part["doc_id"])).combine_chunks()
                 places = list(zip(part["doc_id"].to_pylist(), part["start"].to_pylist()))
                 found = list(shard.locate(part["anchor"].to_pylist(), places, part["words"].to_pylist()))
                 index, start, end = np.array(found, dtype=np.int64).reshape(-1, 3).T
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"].take(pa.array(index)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                    [pa.array(part["row"].to_numpy()[index]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
                     ["row", "start", "end"])
 
     around = _surroundings(texts, repeated_anchors(texts, phrase, gram), phrase, gram)
@@ -125,11 +142,15 @@ def remove_repeats(docs: DataFrame, phrase: int = PHRASE_WORDS, gram: int = ANCH
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
-                total, removed, kept = [], [], []
-                for text, runs in zip(part["text"].cast(pa.binary()).to_pylist(), part["spans"].to_pylist()):
-                    words = text.split()
+                total, kept, removed = [], [], []
+                for doc_id, first_id, text, runs in zip(
+                        part["own_id"].to_pylist(), part["doc_id"].to_pylist(),
+                        part["text"].cast(pa.binary()).to_pylist(), part["spans"].to_pylist()):
+                    words = (text or b"").split()
                     total.append(len(words))
-                    if runs:
+                    if doc_id is not None and doc_id != first_id and len(words) >= phrase:
+                        words = []
+                    elif doc_id is not None and runs:
                         keep = np.ones(len(words), dtype=bool)
                         for run in runs:
                             keep[run["start"]:run["end"]] = False
@@ -137,17 +158,13 @@ def remove_repeats(docs: DataFrame, phrase: int = PHRASE_WORDS, gram: int = ANCH
                     removed.append(total[-1] - len(words))
                     kept.append(b" ".join(words))
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"], part["doc_id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
-                     pa.array(kept, pa.binary()).cast(pa.string())], ["row", "first_id", "n_words", "n_removed", "kept"])
-
-    results = texts.join(spans, "row", "left").select("row", "doc_id", "text", "spans").mapInArrow(
-        cut, "row long, first_id long, n_words long, n_removed long, kept string")
-    every = docs.select("doc_id", F.when(F.col("text") != "", F.xxhash64("text")).alias("row"))
-    copy = (F.col("doc_id") != F.col("first_id")) & (F.col("n_words") >= phrase)
-    return every.join(results, "row", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, "").otherwise(F.coalesce("kept", F.lit(""))).alias("kept"))
+                    [part["own_id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                     pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+
+    every = docs.select(F.col("doc_id").alias("own_id"), F.when(F.col("text") != "", F.xxhash64("text")).alias("row"))
+    found = every.join(texts.select(*TEXT_COLUMNS).join(spans, "row", "left"), "row", "left")
+    return found.select("own_id", *TEXT_COLUMNS, "spans").mapInArrow(
+        cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def run_phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseflow.llm.anchors import anchors, distinct_texts, repeated_anchors
+from doseflow.llm.anchors import TEXT_COLUMNS, anchors, distinct_texts, repeated_anchors
 from doseflow.llm.words import blank_separated, mix, split_words
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 25
+COLUMNS = ["anchor", "row", "doc_id", "at", "before", "after", "twin"]
 
 
 def _suffixes(texts: DataFrame, marks: DataFrame, passage: int, gram: int) -> DataFrame:
@@ -29,6 +31,10 @@ def _suffixes(texts: DataFrame, marks: DataFrame, passage: int, gram: int) -> Da
     The anchor's own words are compared by their hash; ``before`` and ``after`` hold the
     numbers of the words around it, ``before`` from right to left.  Places outside the
     text get a number of that text's own, which matches no other text.
+
+    Equal suffixes within one chunk of texts are known to recur.  They carry the document
+    that shares them as ``twin`` and a spread key; one witness without a twin goes to the
+    task of the anchor, so a very common passage does not gather there.
     """
     reach = passage - gram
 
@@ -45,20 +51,34 @@ def _suffixes(texts: DataFrame, marks: DataFrame, passage: int, gram: int) -> Da
                 numbers = (words.hash >> np.uint64(33)).astype("<i4")
                 row = rows[words.first_row + doc]
                 outside = (-1 - (mix(row.view(np.uint64)) >> np.uint64(33)).astype(np.int64)).astype("<i4")
-                sides = []
+                sides, whole = [], [key.view("<i4").reshape(-1, 2)]
                 for place in (at[:, None] - 1 - np.arange(reach), at[:, None] + gram + np.arange(reach)):
                     inside = (place >= words.offset[doc][:, None]) & (place < words.offset[doc + 1][:, None])
                     side = np.where(inside, numbers[np.where(inside, place, 0)], outside[:, None])
+                    whole.append(side)
                     data = pa.py_buffer(np.ascontiguousarray(side, dtype="<i4"))
                     sides.append(pa.FixedSizeBinaryArray.from_buffers(
                         pa.binary(4 * reach), len(at), [None, data]).cast(pa.binary()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(row), pa.array(ids[words.first_row + doc]),
-                     pa.array((at - words.offset[doc]).astype(np.int32)), *sides],
-                    ["anchor", "row", "doc_id", "at", "before", "after"])
-
-    return texts.join(marks, "row").select("row", "doc_id", "text", "anchors").mapInArrow(
-        cut, "anchor long, row long, doc_id long, at int, before binary, after binary")
+                if not len(at):
+                    continue
+                rows_of = np.ascontiguousarray(np.concatenate(whole, axis=1)).view(f"V{8 * reach + 8}").ravel()
+                _, first, place, count = np.unique(rows_of, return_index=True, return_inverse=True, return_counts=True)
+                doc_id, known = ids[words.first_row + doc], count[place] > 1
+                last = np.zeros(len(first), dtype=np.int64)
+                last[place] = np.arange(len(at))
+                twin = doc_id[np.where(first[place] == np.arange(len(at)), last[place], first[place])]
+                suffixes = pa.RecordBatch.from_arrays(
+                    [pa.array(np.where(known, mix(row.view(np.uint64) + at.astype(np.uint64)), key).view(np.int64)),
+                     pa.array(row), pa.array(doc_id), pa.array((at - words.offset[doc]).astype(np.int32)), *sides,
+                     pa.array(twin, mask=~known)], COLUMNS)
+                yield suffixes
+                witness = first[count > 1]
+                again = suffixes.take(pa.array(witness))
+                yield again.set_column(0, "anchor", pa.array(key[witness].view(np.int64))).set_column(
+                    6, "twin", pa.nulls(len(witness), pa.int64()))
+
+    return texts.join(marks, "row").select(*TEXT_COLUMNS, "anchors").mapInArrow(
+        cut, "anchor long, row long, doc_id long, at int, before binary, after binary, twin long")
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -74,6 +94,14 @@ def recurring_passages(texts: DataFrame, passage: int = PASSAGE_WORDS, gram: int
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
+            known = pa.Table.from_batches([batch]).filter(pc.is_valid(batch["twin"]))
+            batch = batch.filter(pc.is_null(batch["twin"]))
+            place = known["at"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [known["row"].combine_chunks(), pa.array(np.maximum(place - reach, 0)),
+                 pa.array(place + passage), known["twin"].combine_chunks()], ["row", "start", "end", "other_id"])
+            if not batch.num_rows:
+                continue
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
             held = batch.slice(batch.num_rows - 1)
             anchor, row, doc, at = (table[c].to_numpy() for c in ("anchor", "row", "doc_id", "at"))
@@ -115,7 +143,7 @@ def find_recurring(docs: DataFrame, passage: int = PASSAGE_WORDS, gram: int = AN
            concat(done, array(s))))""")
     found = recurring_passages(texts, passage, gram).groupBy("row").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("other_id").alias("others"))
-    copied = texts.where("doc_id < last_id").select(
+    copied = texts.select(*TEXT_COLUMNS).where("doc_id < last_id").select(
         "row", F.col("doc_id").alias("first_id"), "last_id",
         F.expr(r"size(filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != ''))").alias("n_words")).where(
         F.col("n_words") >= passage)
