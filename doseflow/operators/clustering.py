@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -111,13 +112,13 @@ def nearest_mean(labelled: DataFrame, feature_cols: Sequence[str], means: list[t
 
 
 def lloyd_fixed_point(labelled: DataFrame, id_col: str, feature_cols: Sequence[str], k: int,
-                      label: str = "cluster", max_rounds: int = 100,
-                      checkpoint_every: int = 5) -> DataFrame:
+                      label: str = "cluster", checkpoint_every: int = 5) -> DataFrame:
     """Run Lloyd steps from the given labels until no label changes.
 
     Every point then lies at least as close to its own cluster mean as to any
     other, and ``min(k, distinct points)`` clusters are non-empty: an empty
-    cluster is re-seeded with the point farthest from its current mean.
+    cluster is re-seeded with the point farthest from its current mean.  Each
+    round lowers the sum of squared distances, so the rounds come to an end.
     Every few rounds the labels are checkpointed to the shared checkpoint
     folder, so a lost executor never replays the whole chain of rounds.
     """
@@ -125,8 +126,12 @@ def lloyd_fixed_point(labelled: DataFrame, id_col: str, feature_cols: Sequence[s
     want = min(k, labelled.select(*feature_cols).distinct().count())
     current = labelled.select(id_col, *feature_cols,
                               F.col(label).cast("int").alias(label)).persist()
-    for round_no in range(1, max_rounds + 1):
+    before = None
+    for round_no in count(1):
         means = _means(current, feature_cols, label)
+        if before is not None:
+            before.unpersist()
+        before = current
         if len(means) < want:
             current = _reseed(current, feature_cols, label, means, k)
             continue
@@ -135,7 +140,6 @@ def lloyd_fixed_point(labelled: DataFrame, id_col: str, feature_cols: Sequence[s
             return current
         nxt = moved.drop(label).withColumnRenamed("_next", label)
         current = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.persist()
-    return current
 
 
 def _reseed(current: DataFrame, feature_cols: Sequence[str], label: str, means: list[tuple],

@@ -71,9 +71,11 @@ def sample_administrations_by_area(admin: DataFrame, fraction: float = SAMPLE_FR
     """Bernoulli sample: each row (each repeat separately) kept with probability ``fraction``.
 
     Every area is therefore sampled at the same rate (a stratified sample);
-    the same seed over the same input files gives the same rows.
+    the same seed over the same input files gives the same rows, however the
+    files are split into tasks.  ``admin`` must be read from files.
     """
-    return admin.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return admin.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))
 
 
 # ---------------------------------------------------------------- runners

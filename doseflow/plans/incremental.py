@@ -3,8 +3,9 @@
 Rows are taken in batches of rising ``loaded_at`` (one batch per span of
 load days).  Each batch is written into its own partitions
 ``admin_month=<month>/load_batch=<id>`` with dynamic partition overwrite, and
-only then is the batch recorded as committed.  A restart skips committed
-batches; a batch that was written but not recorded (a stop in between) is
+only then is the batch recorded as committed, with its number of rows.  A
+restart skips committed batches whose rows have not grown; one that has (its
+load window was still open) is written anew over its own partitions.  A batch that was written but not recorded (a stop in between) is
 simply written again over its own partitions, so no row is lost or doubled.
 Each batch's scan reads only the row groups of its load window, because the
 filter on ``loaded_at`` is pushed down to Parquet.
@@ -53,18 +54,17 @@ def batch_layout(source: DataFrame, target: str, batch_days: int) -> tuple[date,
     return first, batch_days
 
 
-def batch_starts(source: DataFrame, origin: date, batch_days: int) -> list[date]:
-    """First day of every non-empty batch on the grid origin + i * batch_days, ascending.
+def batch_sizes(source: DataFrame, origin: date, batch_days: int) -> dict[date, int]:
+    """Rows of every non-empty batch on the grid origin + i * batch_days, by first day, ascending.
 
-    Only the distinct load days reach the driver (bounded by the calendar).
+    Only one count per load day reaches the driver (bounded by the calendar).
     """
-    days = source.select(_utc_day().alias("d")).distinct().orderBy("d").collect()
-    starts: list[date] = []
+    days = source.groupBy(_utc_day().alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect()
+    sizes: dict[date, int] = {}
     for row in days:
         start = origin + timedelta(days=((row["d"] - origin).days // batch_days) * batch_days)
-        if not starts or starts[-1] != start:
-            starts.append(start)
-    return starts
+        sizes[start] = sizes.get(start, 0) + row["n"]
+    return sizes
 
 
 def _batch_id(start: date) -> str:
@@ -72,6 +72,7 @@ def _batch_id(start: date) -> str:
 
 
 def committed_batches(spark: SparkSession, target: str) -> set[str]:
+    """Markers of the batches written so far, each ``<batch id>.<rows>``."""
     return set(fs.list_children(spark, f"{target}/_progress", dirs_only=False))
 
 
@@ -88,7 +89,7 @@ def load_batch(source: DataFrame, target: str, start: date, batch_days: int) ->
 
 def load_incremental(source: DataFrame, target: str, batch_days: int = BATCH_DAYS,
                      max_batches: int | None = None) -> int:
-    """Load the batches not yet committed, in load order; return how many were loaded.
+    """Load the batches that are new or have grown, in load order; return how many were loaded.
 
     ``max_batches`` bounds one run (the next run resumes where it stopped).
     The batch grid comes from :func:`batch_layout`.
@@ -97,13 +98,14 @@ def load_incremental(source: DataFrame, target: str, batch_days: int = BATCH_DAY
     origin, batch_days = batch_layout(source, target, batch_days)
     done = committed_batches(spark, target)
     loaded = 0
-    for start in batch_starts(source, origin, batch_days):
-        if _batch_id(start) in done:
+    for start, rows in batch_sizes(source, origin, batch_days).items():
+        marker = f"{_batch_id(start)}.{rows}"
+        if marker in done:
             continue
         if max_batches is not None and loaded >= max_batches:
             break
         load_batch(source, target, start, batch_days)
-        fs.write_empty_file(spark, f"{target}/_progress/{_batch_id(start)}")
+        fs.write_empty_file(spark, f"{target}/_progress/{marker}")
         loaded += 1
     return loaded
 

@@ -97,7 +97,7 @@ def _close_days(grace_days: int):
 def start_daily_area_doses_watermarked(source: DataFrame, out: str, late_out: str,
                                        checkpoint: str, grace_days: int = GRACE_DAYS,
                                        trigger: dict | None = None,
-                                       load_disorder: str = "0 seconds"
+                                       load_disorder: str = "8 days"
                                        ) -> tuple[StreamingQuery, StreamingQuery]:
     """Emit each (day, area) once, after ``grace_days`` past the day; divert later rows.
 
@@ -106,7 +106,7 @@ def start_daily_area_doses_watermarked(source: DataFrame, out: str, late_out: st
     times out when the load-time watermark passes that instant; the row is
     then emitted once, in append mode.  Later rows go to the side table.
     ``load_disorder`` is how far behind the newest load time a row may still
-    arrive (the watermark delay); days close that much later.
+    arrive and still count (the watermark delay); days close that much later.
     """
     keyed = F.col("admin_day").isNotNull()
     late = (source.where(keyed & ~_on_time(grace_days))
@@ -145,10 +145,10 @@ def start_hourly_load_volume(source: DataFrame, out: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Rows, doses and distinct areas per tumbling UTC hour of ``loaded_at``.
 
-    The watermark bounds the state to the hours still open; the per-window
-    area set is bounded by the number of areas.
+    There is no watermark, so a row counts however late it arrives; the state
+    keeps one small row per hour, whose area set is bounded by the number of areas.
     """
-    agg = (row_doses(source).withWatermark("loaded_at", "1 hour")
+    agg = (row_doses(source)
            .groupBy(F.window("loaded_at", "1 hour"))
            .agg(F.count(F.lit(1)).alias("rows"), F.sum("doses").alias("doses"),
                 F.size(F.collect_set("area_code")).cast("long").alias("areas"))

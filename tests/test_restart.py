@@ -11,12 +11,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from doseflow.operators.clustering import lloyd_fixed_point
 from doseflow.plans.activity import row_doses
+from doseflow.plans.approx import sample_administrations_by_area
 from doseflow.plans.export import UPSERTED_SCHEMA
 from doseflow.plans.incremental import load_batch, load_incremental, read_target
 from doseflow.operators.keyed import upsert_cells
 from doseflow.sinks import keyed
-from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES
+from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES, Tables
 from doseflow.streaming import jobs
 from doseflow.streaming.sinks import keyed_log_writer, read_keyed, run_to_completion
 
@@ -190,3 +192,36 @@ def test_incremental_target_keeps_its_batch_layout(spark):
     load_incremental(source, target, batch_days=7)
     got = Counter(tuple(r)[:-1] for r in read_target(spark, target).collect())
     assert got == Counter(tuple(r) for r in source.collect())
+
+
+def test_incremental_load_takes_rows_that_arrive_in_an_open_window(spark, sf0001):
+    table = Tables(spark, sf0001).administrations
+    target = tempfile.mkdtemp(prefix="open-window-") + "/target"
+    load_incremental(table.where("loaded_at < '2021-05-15'"), target)
+    load_incremental(table, target)
+    loaded = read_target(spark, target).select(table.columns)
+    assert loaded.exceptAll(table).isEmpty() and table.exceptAll(loaded).isEmpty()
+    assert load_incremental(table, target) == 0
+
+
+def test_sample_does_not_depend_on_splits(spark, sf001):
+    def sample(split: str) -> set:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        return set(sample_administrations_by_area(Tables(spark, sf001).administrations, 0.05).collect())
+
+    try:
+        small, large = sample("100k"), sample("256m")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "256m")
+    total = Tables(spark, sf001).administrations.count()
+    assert small == large and 0.04 * total < len(large) < 0.06 * total
+
+
+def test_kmeans_runs_until_no_label_changes(spark):
+    points = spark.createDataFrame([(i, float(i * i % 997)) for i in range(400)], "id long, x double")
+    start = points.withColumn("cluster", (F.col("id") % 5).cast("int"))
+    done = lloyd_fixed_point(start, "id", ["x"], 5).toPandas()
+    means = done.groupby("cluster").x.mean()
+    nearest = [(means - x).abs().min() for x in done.x]
+    own = (done.x - done.cluster.map(means)).abs()
+    assert len(means) == 5 and (own <= [n + 1e-9 for n in nearest]).all()
