@@ -57,21 +57,26 @@ def enumerate_paths(messages: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(messages.sparkSession)
     nodes = messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("tree", F.col("parent").alias("message")).where("message IS NOT NULL").distinct()
-    paths = nodes.select("tree", "message", F.col("parent").alias("above"),
-                         F.array("message").alias("path"), "score").checkpoint()
+    waiting = nodes.select("tree", "message", F.col("parent").alias("above"),
+                           F.array("message").alias("path"), "score").checkpoint()
+    complete = waiting.where("above IS NULL")
+    waiting = waiting.where("above IS NOT NULL")
     rounds = 0
-    while not paths.where("above IS NOT NULL").isEmpty():
+    while not waiting.isEmpty():
         rounds += 1
         if rounds > 40:
             raise ValueError("Replies form a cycle")
-        upper = paths.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("above").alias("next"),
-                             F.col("path").alias("head"), F.col("score").alias("more"))
-        joined = paths.join(upper, (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("above") == F.col("m")), "left")
-        paths = joined.select("tree", "message", F.col("next").alias("above"),
-                              F.concat(F.coalesce("head", F.array().cast("array<bigint>")), "path").alias("path"),
-                              (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")).checkpoint()
+        upper = complete.unionByName(waiting).select(
+            F.col("tree").alias("t"), F.col("message").alias("m"), F.col("above").alias("next"),
+            F.col("path").alias("head"), F.col("score").alias("more"))
+        joined = waiting.join(upper, (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("above") == F.col("m")), "left")
+        longer = joined.select("tree", "message", F.col("next").alias("above"),
+                               F.concat(F.coalesce("head", F.array().cast("array<bigint>")), "path").alias("path"),
+                               (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")).checkpoint()
+        complete = complete.unionByName(longer.where("above IS NULL"))
+        waiting = longer.where("above IS NOT NULL")
     inner = parents.select(F.col("tree").alias("t"), F.col("message").alias("m"))
-    leaves = paths.join(inner, (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("message") == F.col("m")), "left_anti")
+    leaves = complete.join(inner, (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("message") == F.col("m")), "left_anti")
     return leaves.select("tree", F.col("message").alias("leaf"), "path", (F.col("score") / F.size("path")).alias("score"))
 
 
