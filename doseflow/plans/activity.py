@@ -421,3 +421,55 @@ FROM l a JOIN l p
   ON p.area_code = a.area_code AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = a.month
 WHERE a.leader <> p.leader
 """
+
+
+# ---------------------------------------------------------------- uptake by age
+
+
+def band_uptake_curve(admin: DataFrame, band_residents: DataFrame) -> DataFrame:
+    """Cumulative first doses against residents, per area, age band and day.
+
+    Resent rows count once, and the early band 16-19 counts as 12-19.  Every (area, band)
+    of either table has a row for every day of the feed, so that all curves can be compared;
+    the days are a bounded calendar and reach the driver.
+    """
+    band = F.when(F.col("age_band") == "16-19", "12-19").otherwise(F.col("age_band"))
+    daily = (admin.distinct().withColumn("age_band", band).groupBy("area_code", "age_band", "admin_day")
+             .agg(F.coalesce(F.sum("first_doses"), F.lit(0)).alias("first_doses")))
+    days = sorted(r[0] for r in admin.select("admin_day").where("admin_day IS NOT NULL").distinct().collect())
+    pair = ["area_code", "age_band"]
+    grid = (daily.select(*pair).union(band_residents.select(*pair)).distinct()
+            .withColumn("admin_day", F.explode(F.lit(days) if days else F.array().cast("array<date>"))))
+    people = band_residents.groupBy(*pair).agg(F.max("population").alias("residents"))
+    so_far = Window.partitionBy(*pair).orderBy("admin_day")
+    return (grid.join(daily, [*pair, "admin_day"], "left").join(people, pair, "left")
+            .withColumn("first_doses", F.coalesce("first_doses", F.lit(0)))
+            .withColumn("cumulative", F.sum("first_doses").over(so_far))
+            .select(*pair, "admin_day", "first_doses", "cumulative", "residents",
+                    F.when(F.col("residents") != 0, F.col("cumulative").cast("double") / F.col("residents"))
+                    .alias("uptake")))
+
+
+def run_band_uptake_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return band_uptake_curve(t.administrations, t.band_residents)
+
+
+BAND_UPTAKE_CURVE_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM administrations),
+daily AS (SELECT area_code, CASE WHEN age_band = '16-19' THEN '12-19' ELSE age_band END AS age_band,
+                 admin_day, SUM(first_doses) AS first_doses FROM rows GROUP BY ALL),
+pairs AS (SELECT area_code, age_band FROM daily UNION SELECT area_code, age_band FROM band_residents),
+days AS (SELECT DISTINCT admin_day FROM administrations WHERE admin_day IS NOT NULL),
+curve AS (
+  SELECT p.area_code, p.age_band, d.admin_day, CAST(COALESCE(x.first_doses, 0) AS BIGINT) AS first_doses,
+         r.population AS residents
+  FROM pairs p CROSS JOIN days d LEFT JOIN daily x USING (area_code, age_band, admin_day)
+  LEFT JOIN band_residents r USING (area_code, age_band)),
+summed AS (
+  SELECT *, CAST(SUM(first_doses) OVER (PARTITION BY area_code, age_band ORDER BY admin_day) AS BIGINT) AS cumulative
+  FROM curve)
+SELECT area_code, age_band, admin_day, first_doses, cumulative, residents,
+       CASE WHEN residents <> 0 THEN CAST(cumulative AS DOUBLE) / residents END AS uptake
+FROM summed
+"""

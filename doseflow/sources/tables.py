@@ -19,6 +19,7 @@ S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.
 
 AREAS = _schema(("area_code", S), ("area_name", S), ("macro_area", S), ("nuts2_code", S),
                 ("stat_code", I))
+BAND_RESIDENTS = _schema(("area_code", S), ("age_band", S), ("population", L), ("census_year", I))
 RESIDENTS = _schema(("area_name", S), ("population", L), ("census_year", I))
 SITES = _schema(("site_id", L), ("area_code", S), ("site_name", S), ("site_kind", S),
                 ("opened_on", D), ("closed_on", D), ("notes", S))
@@ -38,6 +39,7 @@ CELL_WRITES = _schema(("write_id", L), ("table_name", S), ("row_key", S), ("fami
 SCHEMAS: dict[str, T.StructType] = {
     "areas": AREAS,
     "residents": RESIDENTS,
+    "band_residents": BAND_RESIDENTS,
     "sites": SITES,
     "administrations": ADMINISTRATIONS,
     "daily_totals": DAILY_TOTALS,

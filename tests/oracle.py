@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["areas", "residents", "sites", "administrations", "daily_totals", "feed_lines",
+TABLES = ["areas", "residents", "band_residents", "sites", "administrations", "daily_totals", "feed_lines",
           "cell_writes"]
 
 

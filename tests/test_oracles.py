@@ -72,6 +72,7 @@ CASES = [
     (forecasts.run_forecast_error_by_band, forecasts.FORECAST_ERROR_BY_BAND_SQL),
     (activity.run_site_activity_streaks, activity.SITE_ACTIVITY_STREAKS_SQL),
     (activity.run_dose_kind_mismatches, activity.DOSE_KIND_MISMATCHES_SQL),
+    (activity.run_band_uptake_curve, activity.BAND_UPTAKE_CURVE_SQL),
     (activity.run_supplier_area_shift, activity.SUPPLIER_AREA_SHIFT_SQL),
 ]
 
