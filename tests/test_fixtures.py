@@ -1,6 +1,6 @@
 """Small hand-built inputs with known answers, including the awkward rows.
 
-All rows here are invented for the tests.
+Rows are invented for the tests, except the table of published coverage values and clusterings.
 """
 
 from __future__ import annotations
