@@ -1,4 +1,4 @@
-"""Calendar columns and Italian report labels.
+"""Calendar columns and the month names of reports.
 
 Everything works on calendar dates, so no time zone enters.  Labels come from
 a fixed list instead of the JVM's locale, so they are the same on every
@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Italian month names, January to December, capitalised as printed in reports.
+# Month names, January to December, capitalised as printed in reports.
 ITALIAN_MONTHS = ["Gennaio", "Febbraio", "Marzo", "Aprile", "Maggio", "Giugno",
                   "Luglio", "Agosto", "Settembre", "Ottobre", "Novembre", "Dicembre"]
 
+GERMAN_MONTHS = ["Januar", "Februar", "März", "April", "Mai", "Juni",
+                 "Juli", "August", "September", "Oktober", "November", "Dezember"]
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -47,10 +50,14 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
+def month_name(day: Column | str, names: list[str]) -> Column:
+    """The name of the day's month, from a list of twelve."""
+    return F.element_at(F.array(*[F.lit(m) for m in names]), F.month(_c(day)))
+
+
 def italian_month_name(day: Column | str) -> Column:
     """'Gennaio' ... 'Dicembre' for the day's month."""
-    names = F.array(*[F.lit(m) for m in ITALIAN_MONTHS])
-    return F.element_at(names, F.month(_c(day)))
+    return month_name(day, ITALIAN_MONTHS)
 
 
 def italian_day_label(day: Column | str) -> Column:

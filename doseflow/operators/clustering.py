@@ -6,9 +6,10 @@
   nearest cluster mean, recompute means) until no label changes, so the
   result is a true K-Means fixed point whatever MLlib's tolerance stopped at,
   and it re-seeds empty clusters so ``min(k, distinct points)`` stay filled.
-* :func:`silhouette_score` computes the squared-Euclidean silhouette from per-cluster
-  sums (n, Σv, Σ|v|²): a point's summed squared distance to a cluster is
-  ``n·|v|² − 2·v·Σv + Σ|v|²``, so no pairs of points are ever formed.
+* :func:`silhouette_score` computes the squared-Euclidean silhouette from each cluster's
+  size n, mean m and variance s²: a point's summed squared distance to a cluster is
+  ``n·(|v − m|² + s²)``, so no pairs of points are ever formed, and nearly equal points
+  lose no precision.
 
 Only per-cluster statistics (k rows of d numbers) reach the driver; points
 stay distributed.
@@ -36,7 +37,7 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = FEATURES) -
 
 
 def prepare_points(df: DataFrame, id_col: str, feature_cols: Sequence[str],
-                   points_per_partition: int = 50_000) -> DataFrame:
+                   points_per_partition: int = 50_000, keep: Sequence[str] = ()) -> DataFrame:
     """Feature table hash-partitioned on the id and sorted, then cached.
 
     A fixed layout makes seeded fits repeatable; caching serves the many
@@ -44,8 +45,9 @@ def prepare_points(df: DataFrame, id_col: str, feature_cols: Sequence[str],
     partition count follows the number of points (at least
     ``points_per_partition`` each, at most the cluster's parallelism), so a
     small table is not spread over idle tasks and a large one uses them all.
+    ``keep`` names further columns to carry along.  The caller releases the cache.
     """
-    base = (df.select(id_col, *feature_cols)
+    base = (df.select(id_col, *feature_cols, *keep)
             .where(reduce_and([F.col(c).isNotNull() for c in feature_cols])).persist())
     n = base.count()
     parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -111,8 +113,9 @@ def nearest_mean(labelled: DataFrame, feature_cols: Sequence[str], means: list[t
     return labelled.withColumn(out, best_label.cast("int"))
 
 
-def lloyd_fixed_point(labelled: DataFrame, id_col: str, feature_cols: Sequence[str], k: int,
-                      label: str = "cluster", checkpoint_every: int = 5) -> DataFrame:
+def lloyd_fixed_point(labelled: DataFrame, feature_cols: Sequence[str], k: int,
+                      distinct_points: int | None = None, label: str = "cluster",
+                      checkpoint_every: int = 5) -> DataFrame:
     """Run Lloyd steps from the given labels until no label changes.
 
     Every point then lies at least as close to its own cluster mean as to any
@@ -120,12 +123,14 @@ def lloyd_fixed_point(labelled: DataFrame, id_col: str, feature_cols: Sequence[s
     cluster is re-seeded with the point farthest from its current mean.  Each
     round lowers the sum of squared distances, so the rounds come to an end.
     Every few rounds the labels are checkpointed to the shared checkpoint
-    folder, so a lost executor never replays the whole chain of rounds.
+    folder, so a lost executor never replays the whole chain of rounds.  The result
+    is cached; the caller releases it.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
-    want = min(k, labelled.select(*feature_cols).distinct().count())
-    current = labelled.select(id_col, *feature_cols,
-                              F.col(label).cast("int").alias(label)).persist()
+    if distinct_points is None:
+        distinct_points = labelled.select(*feature_cols).distinct().count()
+    want = min(k, distinct_points)
+    current = labelled.withColumn(label, F.col(label).cast("int")).persist()
     before = None
     for round_no in count(1):
         means = _means(current, feature_cols, label)
@@ -165,13 +170,18 @@ def renumber_by_means(labelled: DataFrame, feature_cols: Sequence[str], order_co
             .drop(label).withColumnRenamed("_new", label))
 
 
+def cluster_stats(labelled: DataFrame, feature_cols: Sequence[str], label: str) -> list:
+    """One row per cluster: its size n, means m_0, m_1, ... and summed variance."""
+    variance = sum((F.var_pop(c) for c in feature_cols), F.lit(0.0))
+    return labelled.groupBy(label).agg(
+        F.count(F.lit(1)).alias("n"), variance.alias("variance"),
+        *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(feature_cols)]).collect()
+
+
 def silhouette_score(labelled: DataFrame, feature_cols: Sequence[str],
                      label: str = "cluster") -> float | None:
     """Mean squared-Euclidean silhouette of a labelling (None with fewer than two clusters)."""
-    stats = labelled.groupBy(label).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(f"s_{i}") for i, c in enumerate(feature_cols)],
-        F.sum(sum((F.col(c) ** 2 for c in feature_cols), F.lit(0.0))).alias("q")).collect()
+    stats = cluster_stats(labelled, feature_cols, label)
     if len(stats) < 2:
         return None
     scored = with_silhouette(labelled, feature_cols, stats, label)
@@ -180,17 +190,16 @@ def silhouette_score(labelled: DataFrame, feature_cols: Sequence[str],
 
 def with_silhouette(labelled: DataFrame, feature_cols: Sequence[str], stats: list,
                     label: str = "cluster") -> DataFrame:
-    """Add ``_s``, each point's silhouette, from per-cluster (n, Σv, Σ|v|²) rows."""
-    norm = sum((F.col(c) ** 2 for c in feature_cols), F.lit(0.0))
-
-    def total_sq(row) -> Column:
-        dot = sum((F.col(c) * F.lit(float(row[f"s_{i}"])) for i, c in enumerate(feature_cols)),
-                  F.lit(0.0))
-        return F.lit(float(row["n"])) * norm - 2 * dot + F.lit(float(row["q"]))
+    """Add ``_s``, each point's silhouette, from the rows of :func:`cluster_stats`."""
+    def mean_sq(row) -> Column:
+        return F.lit(float(row["variance"])) + _sq_dist(
+            feature_cols, [row[f"m_{i}"] for i in range(len(feature_cols))])
 
     own_n = F.coalesce(*[F.when(F.col(label) == r[label], F.lit(int(r["n"]))) for r in stats])
-    a = F.coalesce(*[F.when(F.col(label) == r[label], total_sq(r)) for r in stats]) / (own_n - 1)
-    others = [F.when(F.col(label) != r[label], total_sq(r) / F.lit(float(r["n"]))) for r in stats]
+    # A point's distance to itself is 0 and does not count among its neighbours.
+    own = F.coalesce(*[F.when(F.col(label) == r[label], mean_sq(r)) for r in stats])
+    a = F.when(own_n > 1, own * own_n / (own_n - 1))
+    others = [F.when(F.col(label) != r[label], mean_sq(r)) for r in stats]
     b = F.least(*others) if len(others) > 1 else others[0]
     m = F.greatest(a, b)
     s = (F.when(own_n <= 1, F.lit(0.0))

@@ -1,4 +1,4 @@
-"""Generic relational operators: ranges, keyed counts and sums, joins, ranking, dedup.
+"""Generic relational operators: ranges, keyed counts, joins, ranking, dedup.
 
 Every operator is a plain ``DataFrame -> DataFrame`` function over column
 names, so Catalyst sees one declarative plan: filters reach the Parquet scan,
@@ -31,22 +31,12 @@ def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by_key(df: DataFrame, keys: Sequence[ColumnLike], value: ColumnLike,
-               name: str = "total", rows: str | None = None) -> DataFrame:
-    """Sum of ``value`` per key (nulls skipped), optionally with the row count."""
-    aggs = [F.sum(_c(value)).alias(name)]
-    if rows:
-        aggs.append(F.count(F.lit(1)).alias(rows))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def join_unit_counts(facts: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     """Attach a per-key count; facts whose key has no count drop out (inner join).
 
-    ``counts`` has one row per key, so it is small next to the facts; AQE
-    turns the join into a broadcast join when its measured size allows.
+    ``counts`` has one row per key; while it is small the facts are not shuffled.
     """
-    return facts.join(counts, on=key, how="inner")
+    return facts.join(bounded_broadcast(counts), on=key, how="inner")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
@@ -84,16 +74,6 @@ def number_bounded_rows(df: DataFrame, order: Sequence[Column], name: str = "lin
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, nulls equal to nulls.
-
-    ``distinct`` is a hash aggregate on all columns with a partial map-side
-    step, so a group of copies holding a third of the table collapses to one
-    row per map task before the shuffle.
-    """
-    return df.distinct()
-
-
 def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     """rows, distinct_rows and repeated (= rows - distinct_rows) of one table.
 
@@ -107,13 +87,32 @@ def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
                     (F.col("rows") - F.col("distinct_rows")).alias("repeated")))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000,
+                      max_chars: int = 1 << 27) -> DataFrame:
+    """Broadcast-hint ``df`` only after checking its rows and the length of their text.
 
     Meant for dimension tables (areas, residents).  The check reads at most
     ``max_rows + 1`` rows; a larger input is returned unhinted, so the join
     falls back to a shuffle join (which AQE may still convert at runtime).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = F.length(F.concat_ws("", *[F.col(c).cast("string") for c in df.columns]))
+    rows, chars = (df.limit(max_rows + 1).select(width.alias("width"))
+                   .agg(F.count(F.lit(1)), F.sum("width")).first())
+    return F.broadcast(df) if rows <= max_rows and (chars or 0) <= max_chars else df
+
+
+def with_neighbour(df: DataFrame, keys: Sequence[str], order: str, part: str, value: str,
+                   name: str, following: bool = False) -> DataFrame:
+    """Add ``name``: ``value`` of the row before (or after) in ``order`` within each key.
+
+    ``part`` cuts a key's rows into runs of consecutive ``order`` values, such as
+    the day of an instant.  Each run is sorted on its own and the runs are linked
+    by one row each, so a key with a large share of all rows never lands in one task.
+    """
+    step = -1 if following else 1
+    edge = (F.min_by if following else F.max_by)(value, order)
+    edges = (df.groupBy(*keys, part).agg(edge.alias("_edge"))
+             .withColumn("_edge", F.lag("_edge", step).over(Window.partitionBy(*keys).orderBy(part))))
+    inside = F.lag(value, step).over(Window.partitionBy(*keys, part).orderBy(order))
+    return (df.withColumn("_inside", inside).join(edges, [*keys, part])
+            .withColumn(name, F.coalesce("_inside", "_edge")).drop("_inside", "_edge"))

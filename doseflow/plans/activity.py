@@ -97,7 +97,8 @@ def top_sites_by_doses(admin: DataFrame, n: int = 20) -> DataFrame:
     ``orderBy(...).limit(n)`` plans a per-partition top-n followed by a merge
     of n rows per partition, so no task sees more than its own share.
     """
-    per_site = (row_doses(admin).groupBy("site_id")
+    per_site = (row_doses(admin).groupBy("site_id", "area_code").agg(F.sum("doses").alias("doses"))
+                .groupBy("site_id")
                 .agg(F.sum("doses").alias("doses"), F.min("area_code").alias("area_code")))
     top = per_site.orderBy(F.col("doses").desc(), F.col("site_id").asc()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(

@@ -37,8 +37,9 @@ def approx_distinct_sites_per_area_month(admin: DataFrame, lg_k: int = HLL_LG_K)
 
 def site_day_doses(admin: DataFrame) -> DataFrame:
     """(site_id, admin_day, area_code, value): doses per site and day, area = smallest code."""
-    return (row_doses(admin).groupBy("site_id", "admin_day")
-            .agg(F.sum("doses").alias("value"), F.min("area_code").alias("area_code")))
+    return (row_doses(admin).groupBy("site_id", "admin_day", "area_code")
+            .agg(F.sum("doses").alias("value")).groupBy("site_id", "admin_day")
+            .agg(F.sum("value").alias("value"), F.min("area_code").alias("area_code")))
 
 
 def approx_site_day_dose_quantiles(admin: DataFrame,

@@ -11,19 +11,20 @@ a winner, it reports scores and fit times side by side.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.functions.calendar import month_start
 from doseflow.functions.render import render_group, shortest_double
-from doseflow.operators.clustering import (bisecting_labels, kmeans_labels, lloyd_fixed_point,
-                                           prepare_points, renumber_by_means, silhouette_score,
+from doseflow.operators.clustering import (bisecting_labels, cluster_stats, kmeans_labels,
+                                           lloyd_fixed_point, prepare_points, renumber_by_means, silhouette_score,
                                            with_silhouette)
 from doseflow.operators.relational import bounded_broadcast
 from doseflow.plans.activity import row_doses
 from doseflow.plans.coverage import area_coverage
-from doseflow.session import dataset_dir
+from doseflow.session import dataset_dir, ensure_checkpoint_dir
 from doseflow.sinks.text import write_report, write_result_lines
 from doseflow.sources.tables import Tables
 
@@ -40,32 +41,34 @@ def coverage_points(coverage: DataFrame) -> DataFrame:
 
 
 def cluster_sweep(points_df: DataFrame, id_col: str, feature_cols: list[str], algorithm: str,
-                  ks: list[int] = KS, seed: int = SEED, order_cols: list[str] | None = None
-                  ) -> DataFrame:
-    """(k, id, features..., cluster, silhouette, fit_ms) for every k of one algorithm."""
-    points = prepare_points(points_df, id_col, feature_cols)
+                  ks: list[int] = KS, seed: int = SEED, order_cols: list[str] | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """(k, id, features..., kept columns..., cluster, silhouette, fit_ms) for every k.
+
+    Each labelling is stored in the checkpoint folder; no cached table stays behind.
+    """
+    if algorithm not in ALGORITHMS:
+        raise ValueError(f"unknown algorithm {algorithm}")
+    points = prepare_points(points_df, id_col, feature_cols, keep=keep)
+    ensure_checkpoint_dir(points.sparkSession)
+    distinct = points.select(*feature_cols).distinct().count()
     results = []
     for k in ks:
+        fit = kmeans_labels if algorithm == "kmeans" else bisecting_labels
+        labels, fit_ms = fit(points, k, seed)
+        labels = labels.select(id_col, *feature_cols, *keep, "cluster")
         if algorithm == "kmeans":
-            labels, fit_ms = kmeans_labels(points, k, seed)
-            labels = lloyd_fixed_point(labels.select(id_col, *feature_cols, "cluster"), id_col,
-                                       feature_cols, k)
-        elif algorithm == "bisecting_kmeans":
-            labels, fit_ms = bisecting_labels(points, k, seed)
-            labels = labels.select(id_col, *feature_cols, "cluster")
-        else:
-            raise ValueError(f"unknown algorithm {algorithm}")
-        labels = renumber_by_means(labels, feature_cols, order_cols or feature_cols).persist()
-        score = silhouette_score(labels, feature_cols)
-        results.append(labels.select(
-            F.lit(k).cast("int").alias("k"), id_col, *feature_cols,
+            labels = lloyd_fixed_point(labels, feature_cols, k, distinct)
+        stored = renumber_by_means(labels, feature_cols, order_cols or feature_cols).checkpoint()
+        labels.unpersist()
+        score = silhouette_score(stored, feature_cols)
+        results.append(stored.select(
+            F.lit(k).cast("int").alias("k"), id_col, *feature_cols, *keep,
             F.col("cluster").cast("int").alias("cluster"),
             F.lit(score).cast("double").alias("silhouette"),
             F.lit(fit_ms).cast("long").alias("fit_ms")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    points.unpersist()
+    return reduce(DataFrame.unionByName, results)
 
 
 def coverage_clusters(coverage: DataFrame, algorithm: str, ks: list[int] = KS,
@@ -147,18 +150,13 @@ def site_profile_clusters(admin: DataFrame, k: int = PROFILE_K, seed: int = SEED
     """(site_id, total, cluster): K-Means on monthly dose shares, clusters by December share."""
     shares, names = site_profiles(admin)
     sweep = cluster_sweep(shares, "site_id", names, "kmeans", [k], seed,
-                          order_cols=[names[0], names[1]])
-    totals = shares.select("site_id", "total")
-    return sweep.select("site_id", "cluster").join(totals, "site_id").select(
-        "site_id", "total", "cluster")
+                          order_cols=[names[0], names[1]], keep=("total",))
+    return sweep.select("site_id", "total", "cluster")
 
 
 def labelled_silhouette(points: DataFrame, feature_cols: list[str], label: str) -> DataFrame:
     """One row (clusters, points, silhouette) of a fixed labelling; null with one label."""
-    stats = points.groupBy(label).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(f"s_{i}") for i, c in enumerate(feature_cols)],
-        F.sum(sum((F.col(c) ** 2 for c in feature_cols), F.lit(0.0))).alias("q")).collect()
+    stats = cluster_stats(points, feature_cols, label)
     if len(stats) >= 2:
         scored = with_silhouette(points, feature_cols, stats, label)
         sil = F.avg("_s")
@@ -218,14 +216,14 @@ def _store_sweep(spark: SparkSession, data_dir: str, name: str, sweep: DataFrame
 
 def run_coverage_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-Means sweep; writes one report row per k (result folder and ';' report)."""
-    sweep = coverage_clusters(_coverage(Tables(spark, data_dir)), "kmeans").checkpoint()
+    sweep = coverage_clusters(_coverage(Tables(spark, data_dir)), "kmeans")
     _store_sweep(spark, data_dir, "coverage_clusters_kmeans", sweep, "kmeans")
     return sweep.orderBy("k", "area")
 
 
 def run_coverage_clusters_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bisecting K-Means sweep; writes one report row per k as headerless part files."""
-    sweep = coverage_clusters(_coverage(Tables(spark, data_dir)), "bisecting_kmeans").checkpoint()
+    sweep = coverage_clusters(_coverage(Tables(spark, data_dir)), "bisecting_kmeans")
     _store_sweep(spark, data_dir, "coverage_clusters_bisecting", sweep, "bisecting_kmeans")
     return sweep.orderBy("k", "area")
 
@@ -255,7 +253,6 @@ def run_areas_by_macro_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas_by_macro_area(_coverage(t), t.areas)
 
 
-
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables
 # as views under their names); tests compare the jobs above with them.  The

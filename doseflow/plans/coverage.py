@@ -44,6 +44,24 @@ def area_coverage(daily: DataFrame, residents: DataFrame, start: str = WINDOW_ST
                          .alias("coverage"))
 
 
+def area_coverage_by_code(daily: DataFrame, band_residents: DataFrame, start: str = WINDOW_START,
+                          end: str = WINDOW_END, target: str = TARGET_DAY) -> DataFrame:
+    """(area_code, total, forecast, population, coverage), with areas matched by code.
+
+    No area is lost to the spelling of its name; one without residents keeps its row with a
+    null population and coverage.
+    """
+    points = filter_date_range(daily.select("report_day", "area_code", "total"),
+                               "report_day", start, end).where(F.col("total").isNotNull())
+    fitted = forecast_at_date(points, ["area_code"], "report_day", "total", target)
+    people = bounded_broadcast(band_residents.groupBy("area_code")
+                               .agg(F.sum("population").alias("population")))
+    return fitted.join(people, "area_code", "left").select(
+        "area_code", "total", "forecast", "population",
+        safe_ratio(F.col("total") + F.col("forecast"),
+                   F.when(F.col("population") != 0, F.col("population"))).alias("coverage"))
+
+
 def coverage_ranking(coverage: DataFrame) -> DataFrame:
     """(area, coverage, rank): rank = 1 + areas with strictly higher coverage.
 
@@ -77,6 +95,11 @@ def run_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_coverage(t.daily_totals, t.residents).orderBy("area")
 
 
+def run_area_coverage_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return area_coverage_by_code(t.daily_totals, t.band_residents)
+
+
 def run_coverage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return coverage_ranking(area_coverage(t.daily_totals, t.residents))
@@ -118,6 +141,22 @@ SELECT f.area, f.total, f.forecast, r.population,
 FROM f JOIN residents r ON r.area_name = f.area ORDER BY f.area
 """
 
+AREA_COVERAGE_BY_CODE_SQL = """
+WITH g AS (
+  SELECT area_code, count(*) AS n, sum(x)::HUGEINT AS sx, sum(y)::HUGEINT AS sy,
+         sum(x * x)::HUGEINT AS sxx, sum(x * y)::HUGEINT AS sxy
+  FROM (SELECT area_code, total AS y, report_day - DATE '2021-06-01' AS x FROM daily_totals
+        WHERE total IS NOT NULL AND report_day BETWEEN DATE '2020-12-27' AND DATE '2021-05-31')
+  GROUP BY area_code),
+f AS (
+  SELECT area_code, CAST(sy AS BIGINT) AS total,
+         CAST(CASE WHEN n * sxx - sx * sx = 0 THEN 0
+                   ELSE (sy * sxx - sx * sxy) // (n * sxx - sx * sx) END AS BIGINT) AS forecast FROM g),
+r AS (SELECT area_code, CAST(sum(population) AS BIGINT) AS population FROM band_residents GROUP BY area_code)
+SELECT area_code, total, forecast, population, (total + forecast)::DOUBLE / nullif(population, 0) AS coverage
+FROM f LEFT JOIN r USING (area_code)
+"""
+
 COVERAGE_RANKING_SQL = "WITH " + _AREA_FORECAST_CTE + """,
 c AS (
   SELECT f.area, (f.total + f.forecast)::DOUBLE / r.population AS coverage

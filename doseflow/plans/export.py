@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doseflow.functions.render import long_text, render_members, shortest_double
-from doseflow.operators.keyed import (CELL_KEY, keyed_cells, number_rows, row_view,
+from doseflow.operators.keyed import (keyed_cells, number_rows, row_view,
                                       upsert_cells, write_conflicts)
 from doseflow.plans.clusters import ALGORITHMS, coverage_clusters
 from doseflow.plans.coverage import area_coverage
@@ -22,7 +22,7 @@ from doseflow.plans.forecasts import (TOP_AREA_FORECASTS_REPORT_SQL, top_area_fo
 from doseflow.plans.monthly import (MONTHLY_SITE_AVERAGE_REPORT_SQL, monthly_site_average,
                                     monthly_site_average_report)
 from doseflow.session import dataset_dir
-from doseflow.sinks import keyed, keyed_log
+from doseflow.sinks import keyed, snapshots
 from doseflow.sources.tables import CELL_WRITES, Tables
 
 FAMILY = "Administrations"
@@ -128,7 +128,7 @@ def run_publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_area_forecasts": ([FAMILY], keyed_cells_forecasts(_forecast_report(t))),
     }
     for algorithm in ALGORITHMS:
-        sweep = coverage_clusters(coverage, algorithm).checkpoint()
+        sweep = coverage_clusters(coverage, algorithm)
         tables[f"coverage_clusters_{algorithm}"] = ([CLUSTER_FAMILY], cluster_cells(sweep))
     root = dataset_dir(spark, data_dir, "keyed")
     for name, (families, cells) in tables.items():
@@ -145,14 +145,13 @@ def run_publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_keyed_upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the write log to the stored cells and return the cells after it.
 
-    The writes are reduced to the last one per cell and appended as a new
-    batch of the cell store's merge-on-read log; the batch being written never
-    overwrites one being read, and the write costs the size of the update.
+    The merged cells are written as a new version of the store, never over the one
+    being read; untouched cells stay.
     """
-    store = dataset_dir(spark, data_dir, "tables", "keyed_cells_log")
-    writes = Tables(spark, data_dir).cell_writes.select(*UPSERTED_SCHEMA.fieldNames())
-    keyed_log.append(writes, store, CELL_KEY, ["written_at", "write_id"])
-    return keyed_log.read_keyed(spark, store, UPSERTED_SCHEMA, CELL_KEY, ["written_at", "write_id"])
+    store = dataset_dir(spark, data_dir, "tables", "keyed_cells")
+    current = snapshots.read_latest(spark, store, UPSERTED_SCHEMA)
+    snapshots.write_next(upsert_cells(current, Tables(spark, data_dir).cell_writes), store)
+    return snapshots.read_latest(spark, store, UPSERTED_SCHEMA)
 
 
 def _upserted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ truncated toward zero (see ``functions.numeric.exact_intercept``).
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,12 +108,20 @@ def min_observation_groups(admin: DataFrame, start: str = WINDOW_START, end: str
                                           "female_doses", "observed_days")
 
 
+def target_days(start: str, end: str) -> list[date]:
+    """The days that a window's forecasts aim at: the first of the month after each of its months."""
+    days, month = [], date.fromisoformat(start).replace(day=1)
+    while month <= date.fromisoformat(end):
+        month = (month + timedelta(days=32)).replace(day=1)
+        days.append(month)
+    return days
+
+
 def forecast_backtest(admin: DataFrame, start: str = WINDOW_START,
                       end: str = WINDOW_END) -> DataFrame:
     """Each group's forecast next to the doses to women actually given on its target day."""
     forecasts = next_month_forecasts(admin, start, end)
-    # Only first days of a month can be a target day: aggregate just those.
-    firsts = admin.where(F.dayofmonth("admin_day") == 1)
+    firsts = admin.where(F.col("admin_day").isin(target_days(start, end)))
     actual = daily_female_doses(firsts).select(
         F.col("admin_day").alias("target_day"), "age_band", "area",
         F.col("female_doses").alias("actual"))

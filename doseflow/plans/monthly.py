@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doseflow.functions.calendar import (days_in_month, italian_month_name, month_start,
-                                         week_start)
+from doseflow.functions.calendar import (GERMAN_MONTHS, days_in_month, italian_month_name,
+                                         month_name, month_start, week_start)
 from doseflow.functions.numeric import truncating_div
 from doseflow.operators.relational import (count_by_key, filter_date_range,
                                            join_unit_counts, number_bounded_rows)
 from doseflow.session import dataset_dir
 from doseflow.sinks.text import read_result_dir, write_report, write_result_csv
-from doseflow.sources.tables import Tables
+from doseflow.sources.delimited import read_csv, write_csv
+from doseflow.sources.tables import DAILY_TOTALS, SITES, Tables
 
 WINDOW_START, WINDOW_END = "2021-01-01", "2021-05-31"
 
@@ -49,11 +50,13 @@ def _window_sums(sites: DataFrame, daily: DataFrame, start: str, end: str,
 
     The reports are summed per (bucket, code) before the join, so the join
     meets one row per group instead of every report, whatever strategy it
-    takes; codes without sites then drop out of the inner join.
+    takes; codes without sites then drop out of the inner join.  The area name is
+    a grouping key first, so the reports are aggregated by hash, not sorted.
     """
     facts = filter_date_range(daily.select("report_day", "area_code", "area_name", "total"),
                               "report_day", start, end)
     sums = (facts.withColumn(bucket, bucket_col)
+            .groupBy(bucket, "area_code", "area_name").agg(F.sum("total").alias("total"))
             .groupBy(bucket, "area_code")
             .agg(F.min("area_name").alias("area"),
                  F.coalesce(F.sum("total"), F.lit(0)).alias("s")))
@@ -101,6 +104,23 @@ def monthly_site_average_report(result: DataFrame) -> DataFrame:
     return numbered.select("line_no", "month_label", "area", "avg_vaccinations")
 
 
+def report_from_files(spark: SparkSession, sites_path: str, daily_path: str, report_path: str,
+                      months: list[str] = GERMAN_MONTHS) -> DataFrame:
+    """The monthly site average of delimited files, with month names in the report's language.
+
+    Writes one ';' report in calendar order and returns its rows as
+    (month, month_label, area_code, area, avg_per_site).
+    """
+    result = monthly_site_average(read_csv(spark, sites_path, SITES), read_csv(spark, daily_path, DAILY_TOTALS))
+    write_result_csv(result, f"{report_path}/rows")
+    stored = read_result_dir(spark, f"{report_path}/rows", RESULT_SCHEMA).select(
+        "month", month_name("month", months).alias("month_label"), "area_code", "area", "avg_per_site")
+    numbered = number_bounded_rows(stored, [F.col("month"), F.col("area"), F.col("area_code")])
+    write_report(numbered, f"{report_path}/report", "line_no", ["month_label", "area", "avg_per_site"],
+                 REPORT_HEADERS)
+    return stored
+
+
 def monthly_area_totals(daily: DataFrame) -> DataFrame:
     """(month, area_code, total, reports, offices) over all daily reports as given."""
     return (daily.withColumn("month", month_start("report_day"))
@@ -141,6 +161,16 @@ def run_monthly_site_average_report(spark: SparkSession, data_dir: str) -> DataF
     return report.orderBy("line_no")
 
 
+def run_monthly_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver both inputs as delimited text, then compute and write the report from those files."""
+    t = Tables(spark, data_dir)
+    folder = dataset_dir(spark, data_dir, "delivery")
+    write_csv(t.sites, f"{folder}/sites")
+    write_csv(t.daily_totals, f"{folder}/daily_totals")
+    return report_from_files(spark, f"{folder}/sites", f"{folder}/daily_totals",
+                             dataset_dir(spark, data_dir, "reports", "monthly_from_files"))
+
+
 def run_weekly_site_average(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return weekly_site_average(t.sites, t.daily_totals).orderBy("week", "area_code")
@@ -175,6 +205,10 @@ GROUP BY 1, 2
 ORDER BY 1, 3, 2
 """
 
+MONTHLY_REPORT_FROM_FILES_SQL = """
+SELECT month, ['Januar', 'Februar', 'März', 'April', 'Mai'][month(month)] AS month_label, area_code, area, avg_per_site
+FROM (""" + MONTHLY_SITE_AVERAGE_SQL + ")"
+
 MONTHLY_SITE_AVERAGE_REPORT_SQL = """
 WITH counts AS (SELECT area_code, count(*) AS sites FROM sites GROUP BY area_code),
 res AS (

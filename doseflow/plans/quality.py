@@ -19,7 +19,7 @@ from doseflow.operators.relational import (bounded_broadcast, duplicate_summary,
                                            filter_date_range, latest_per_key)
 from doseflow.plans.activity import row_doses
 from doseflow.session import dataset_dir
-from doseflow.sinks import keyed_log, snapshots
+from doseflow.sinks import snapshots
 from doseflow.sources.tables import ADMINISTRATIONS, DAILY_TOTALS, Tables
 
 COVERAGE_START, COVERAGE_END = "2020-12-27", "2021-05-31"
@@ -165,9 +165,10 @@ def sites_register_clean(sites: DataFrame, areas: DataFrame) -> DataFrame:
 def missing_office_days(daily: DataFrame) -> DataFrame:
     """(office_id, day, area_code): days strictly inside an office's span without a report."""
     days = daily.select("office_id", "report_day").distinct()
-    spans = daily.groupBy("office_id").agg(F.min("report_day").alias("first"),
-                                           F.max("report_day").alias("last"),
-                                           F.min("area_code").alias("area_code"))
+    per_area = daily.groupBy("office_id", "area_code").agg(F.min("report_day").alias("first"),
+                                                           F.max("report_day").alias("last"))
+    spans = per_area.groupBy("office_id").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                              F.min("area_code").alias("area_code"))
     inner = spans.where(F.datediff("last", "first") >= 2).select(
         "office_id", "area_code",
         F.explode(F.sequence(F.date_add("first", 1), F.date_sub("last", 1))).alias("day"))
@@ -193,7 +194,6 @@ def latest_daily_reports(daily: DataFrame) -> DataFrame:
     return latest_per_key(daily.select(*cols), ["office_id", "report_day"], ["received_at"])
 
 
-REPORT_KEY = ["office_id", "report_day"]
 LATEST_REPORTS_SCHEMA = T.StructType(
     [DAILY_TOTALS[c] for c in ["office_id", "report_day", "area_code", "total", "male", "female",
                                "first_doses", "second_doses", "received_at", "area_name"]])
@@ -288,15 +288,14 @@ def run_area_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_latest_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the office reports into the keyed table and return its current content.
 
-    The reports are reduced to their latest submission per (office, day) and
-    appended as one batch of the table's merge-on-read log: a key takes a
-    newer row only from a later submission, so rerunning the merge on the same
-    input leaves the content unchanged, and the write costs the update only.
+    A key takes a newer row only from a later submission, so rerunning the merge on
+    the same input leaves the content unchanged.  The merged table is written as a new
+    version, never over the one being read.
     """
-    table = dataset_dir(spark, data_dir, "tables", "latest_daily_reports_log")
-    updates = latest_daily_reports(Tables(spark, data_dir).daily_totals)
-    keyed_log.append(updates, table, REPORT_KEY, ["received_at"])
-    return keyed_log.read_keyed(spark, table, LATEST_REPORTS_SCHEMA, REPORT_KEY, ["received_at"])
+    table = dataset_dir(spark, data_dir, "tables", "latest_daily_reports")
+    current = snapshots.read_latest(spark, table, LATEST_REPORTS_SCHEMA)
+    snapshots.write_next(merge_latest_reports(current, Tables(spark, data_dir).daily_totals), table)
+    return snapshots.read_latest(spark, table, LATEST_REPORTS_SCHEMA)
 
 
 def run_detail_vs_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

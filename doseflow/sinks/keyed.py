@@ -4,8 +4,8 @@ A keyed table lives in ``<root>/<table>/`` as numbered versions.  Creating a
 table opens a new version that records its column families; loading appends
 cells to that version, partitioned by family (so a family scan reads only
 its own files); dropping opens a version marked as dropped.  Earlier versions
-are never rewritten or deleted, so readers of an old version are never
-disturbed and a failed load leaves the previous version readable.
+are never rewritten or deleted, so whoever already reads an old version is not
+disturbed; who opens the table during a reload finds only the cells loaded so far.
 """
 
 from __future__ import annotations

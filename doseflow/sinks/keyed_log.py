@@ -33,21 +33,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def next_batch_id(spark: SparkSession, root: str) -> int:
-    """One more than the highest batch folder of the log (0 for a new log)."""
-    ids = [int(n.split("=", 1)[1]) for n in fs.list_children(spark, root)
-           if n.startswith("batch_id=") and n.split("=", 1)[1].isdigit()]
-    return max(ids) + 1 if ids else 0
-
-
-def append(df: DataFrame, root: str, keys: Sequence[str] | None = None,
-           order: Sequence[Column | str] | None = None) -> int:
-    """Append one batch to the log (reduced to one row per key first); return its id."""
-    batch_id = next_batch_id(df.sparkSession, root)
-    keyed_log_writer(root, keys, order)(df, batch_id)
-    return batch_id
-
-
 def keyed_log_writer(root: str, keys: Sequence[str] | None = None,
                      order: Sequence[Column | str] | None = None
                      ) -> Callable[[DataFrame, int], None]:

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doseflow.operators.relational import bounded_broadcast
+from doseflow.session import ensure_checkpoint_dir
+
 # Header line of the daily summary feed, as written by the reporting offices.
 FEED_HEADER = "report_day,area_code,total,male,female,first_doses,second_doses,office_id,area_name"
 FIELD_NAMES = FEED_HEADER.split(",")
@@ -125,11 +128,12 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def drop_header_rows(lines: DataFrame) -> DataFrame:
     """Drop every line equal to its file's first line (smallest line_no), wherever it is.
 
-    The first lines form a small table (one row per file) that is joined back
-    on the file name; no window has to hold a whole file in one task.
+    The first lines form a small table (one row per file, stored once) that is joined
+    back on the file name; while it is small the lines are not shuffled.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     firsts = lines.groupBy("source_file").agg(F.min_by("line", "line_no").alias("_first"))
-    return (lines.join(firsts, "source_file", "left")
+    return (lines.join(bounded_broadcast(firsts.checkpoint()), "source_file", "left")
             .where(~F.col("line").eqNullSafe(F.col("_first")))
             .select("source_file", "line_no", "line"))
 

@@ -51,10 +51,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never a caller's path)."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -23,13 +23,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from doseflow.functions.calendar import DAY_MICROS, days_in_month, month_start
 from doseflow.functions.numeric import null_as_zero_sum, truncating_div
+from doseflow.operators.keyed import CELL_KEY
 from doseflow.operators.relational import filter_date_range
 from doseflow.plans.activity import row_doses
+from doseflow.plans.export import UPSERTED_SCHEMA
+from doseflow.plans.feed import ACCEPTED_SCHEMA
 from doseflow.plans.monthly import WINDOW_END, WINDOW_START, sites_per_area
 from doseflow.plans.quality import LATEST_REPORTS_SCHEMA, latest_daily_reports
+from doseflow.sinks.keyed_log import keyed_log_writer, read_keyed, read_log, write_batch
 from doseflow.sources.feed import accepted_rows, classify_lines, rejected_lines
-from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES
-from doseflow.streaming.sinks import keyed_log_writer, read_keyed, read_log, write_batch
+from doseflow.sources.tables import ADMINISTRATIONS
 
 GRACE_DAYS = 7
 SESSION_GAP = "35 hours 59 minutes 59 seconds 999 milliseconds 999 microseconds"
@@ -186,10 +189,12 @@ def read_running_area_totals(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------------ dedup of resent rows
 
 def start_dedup_administrations(source: DataFrame, out: str, checkpoint: str,
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None,
+                                load_disorder: str = "1 day") -> StreamingQuery:
     """Pass each distinct row on once; resends share ``loaded_at`` with their original,
-    so state older than the watermark (one day of load time) can be dropped."""
-    distinct = (source.withWatermark("loaded_at", "1 day")
+    so the state only covers ``load_disorder``, how far behind the newest load time a
+    row may still arrive."""
+    distinct = (source.withWatermark("loaded_at", load_disorder)
                 .dropDuplicates(ADMINISTRATIONS.fieldNames()))
     return _start(distinct, "append", checkpoint, trigger, path=out)
 
@@ -215,13 +220,6 @@ def read_latest_daily_reports(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ raw feed ingest
 
-FEED_ACCEPTED = T.StructType([
-    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("report_day", T.DateType()), T.StructField("area_code", T.StringType()),
-    T.StructField("total", T.LongType()), T.StructField("male", T.LongType()),
-    T.StructField("female", T.LongType()), T.StructField("first_doses", T.LongType()),
-    T.StructField("second_doses", T.LongType()), T.StructField("office_id", T.LongType()),
-    T.StructField("area_name", T.StringType())])
 FEED_REJECTED = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
@@ -239,7 +237,7 @@ def start_feed_ingest(source: DataFrame, accepted_out: str, rejected_out: str, c
 
 
 def read_feed_accepted(spark: SparkSession, out: str) -> DataFrame:
-    return read_log(spark, out, FEED_ACCEPTED).drop("batch_id")
+    return read_log(spark, out, ACCEPTED_SCHEMA).drop("batch_id")
 
 
 def read_feed_rejected(spark: SparkSession, out: str) -> DataFrame:
@@ -255,15 +253,19 @@ SESSION_SCHEMA = T.StructType([
 
 
 def start_office_sessions(source: DataFrame, out: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+                          receipt_disorder: str = "0 seconds") -> StreamingQuery:
     """Sessions of receipts less than 36 hours apart, emitted once 36 hours pass quietly.
 
+    ``receipt_disorder`` is how far behind the newest receipt a row may still arrive;
+    sessions are emitted that much later.
+
     Spark's session windows merge receipts whose gap is at most the window gap,
     so the gap is set one microsecond below 36 hours: a gap of exactly 36
     hours starts a new session.
     """
     keyed = F.when(F.col("received_at").isNotNull(), F.col("office_id").isNotNull())
-    sessions = (source.withWatermark("received_at", "0 seconds").where(keyed)
+    sessions = (source.withWatermark("received_at", receipt_disorder).where(keyed)
                 .groupBy("office_id", F.session_window("received_at", SESSION_GAP))
                 .agg(F.max("received_at").alias("last_receipt"),
                      F.count(F.lit(1)).alias("reports"),
@@ -309,20 +311,14 @@ def read_monthly_site_average(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ keyed cell upsert
 
-UPSERT_SCHEMA = T.StructType([CELL_WRITES[c] for c in
-                              ["table_name", "row_key", "family", "qualifier", "value",
-                               "write_id", "written_at"]])
-CELL = ["table_name", "row_key", "family", "qualifier"]
-
-
 def start_cell_upsert(source: DataFrame, out: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of writes; the latest (written_at, write_id) wins per cell,
     so an earlier write arriving late never replaces a later one."""
-    rows = source.select(*UPSERT_SCHEMA.fieldNames())
+    rows = source.select(*UPSERTED_SCHEMA.fieldNames())
     return _start(rows, "append", checkpoint, trigger,
-                  keyed_log_writer(out, CELL, ["written_at", "write_id"]))
+                  keyed_log_writer(out, CELL_KEY, ["written_at", "write_id"]))
 
 
 def read_cell_upsert(spark: SparkSession, out: str) -> DataFrame:
-    return read_keyed(spark, out, UPSERT_SCHEMA, CELL, ["written_at", "write_id"])
+    return read_keyed(spark, out, UPSERTED_SCHEMA, CELL_KEY, ["written_at", "write_id"])

@@ -1,22 +1,25 @@
-"""Exactly-once sinks for streaming jobs.
-
-Keyed results go to merge-on-read logs (:mod:`doseflow.sinks.keyed_log`),
-written from ``foreachBatch``: a replayed micro-batch rewrites its own batch
-folder instead of adding copies.
-"""
+"""Run a streaming query until its source is drained, and notice lost rows."""
 
 from __future__ import annotations
 
-from doseflow.sinks.keyed_log import (compact_keyed, keyed_log_writer, read_keyed, read_log,
-                                      write_batch)
+from pyspark.sql.streaming import StreamingQuery
+
+PROGRESS_SECONDS = 5
 
-__all__ = ["compact_keyed", "keyed_log_writer", "read_keyed", "read_log", "write_batch",
-           "run_to_completion"]
 
+def run_to_completion(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to drain its source, re-raising its failure.
 
-def run_to_completion(query) -> None:
-    """Wait for an ``availableNow`` query to drain its source, re-raising its failure."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
+    Rows that arrive later than the query's allowed disorder are dropped by Spark
+    without an error; here they raise one, so that the run is repeated with more.
+    """
+    done = False
+    while not done:
+        done = query.awaitTermination(PROGRESS_SECONDS)
+        dropped = sum(state.get("numRowsDroppedByWatermark", 0) for progress in query.recentProgress
+                      for state in progress["stateOperators"])
+        if dropped:
+            query.stop()
+            raise RuntimeError(f"{dropped} rows arrived later than the allowed disorder")
+    if (failure := query.exception()) is not None:
+        raise RuntimeError(str(failure))

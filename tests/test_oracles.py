@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import pytest
 
-from doseflow.plans import activity, clusters, coverage, export, feed, forecasts, incremental, \
-    monthly, quality
+from doseflow.plans import activity, clusters, coverage, curation, dashboard, export, feed, \
+    forecasts, history, incremental, monthly, planning, quality
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -74,6 +74,14 @@ CASES = [
     (activity.run_dose_kind_mismatches, activity.DOSE_KIND_MISMATCHES_SQL),
     (activity.run_band_uptake_curve, activity.BAND_UPTAKE_CURVE_SQL),
     (activity.run_supplier_area_shift, activity.SUPPLIER_AREA_SHIFT_SQL),
+    (monthly.run_monthly_report_from_files, monthly.MONTHLY_REPORT_FROM_FILES_SQL),
+    (coverage.run_area_coverage_by_code, coverage.AREA_COVERAGE_BY_CODE_SQL),
+    (curation.run_curated_site_day_doses, curation.CURATED_SITE_DAY_DOSES_SQL),
+    (planning.run_days_to_coverage_target, planning.DAYS_TO_COVERAGE_TARGET_SQL),
+    (planning.run_dose_interval_estimate, planning.DOSE_INTERVAL_ESTIMATE_SQL),
+    (dashboard.run_campaign_dashboard_totals, dashboard.CAMPAIGN_DASHBOARD_TOTALS_SQL),
+    (history.run_report_revision_history, history.REPORT_REVISION_HISTORY_SQL),
+    (history.run_cell_value_history, history.CELL_VALUE_HISTORY_SQL),
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from doseflow.plans import activity, forecasts, monthly, quality
+from doseflow.plans import activity, feed, forecasts, monthly, quality
 from doseflow.sources.tables import Tables
 
 
@@ -35,6 +35,21 @@ def test_no_python_in_batch_jobs(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_small_sides_do_not_shuffle_the_facts(spark, sf001):
+    t = Tables(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in [monthly.daily_with_site_counts(t.daily_totals, t.sites), feed.feed_drop_headers(t.feed_lines)]:
+            assert "BroadcastHashJoin" in plan(df) and "SortMergeJoin" not in plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_backtest_reads_only_its_target_days(spark, sf001):
+    text = plan(forecasts.forecast_backtest(Tables(spark, sf001).administrations))
+    assert "In(admin_day, [2021-03-01,2021-04-01,2021-05-01,2021-06-01])" in text
+
+
 def test_library_names_no_data_folder():
     root = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "doseflow")
     for folder, _, files in os.walk(root):

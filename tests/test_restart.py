@@ -9,6 +9,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from doseflow.operators.clustering import lloyd_fixed_point
@@ -18,9 +19,10 @@ from doseflow.plans.export import UPSERTED_SCHEMA
 from doseflow.plans.incremental import load_batch, load_incremental, read_target
 from doseflow.operators.keyed import upsert_cells
 from doseflow.sinks import keyed
+from doseflow.sinks.keyed_log import compact_keyed, keyed_log_writer, read_keyed
 from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES, Tables
 from doseflow.streaming import jobs
-from doseflow.streaming.sinks import keyed_log_writer, read_keyed, run_to_completion
+from doseflow.streaming.sinks import run_to_completion
 
 UTC = dt.timezone.utc
 
@@ -60,16 +62,47 @@ def test_stream_restart_resumes_without_loss_or_double_count(spark):
     assert got == want
 
 
-def test_stream_dedup_emits_each_distinct_row_once(spark):
+def start_closed_days(src, out, checkpoint):
+    main, late = jobs.start_daily_area_doses_watermarked(src, out + "/days", out + "/late", checkpoint,
+                                                         load_disorder="60 days")
+    run_to_completion(late)
+    return main
+
+
+@pytest.mark.parametrize("start,read", [
+    (lambda *a: jobs.start_dedup_administrations(*a, load_disorder="60 days"), jobs.read_dedup_administrations),
+    (jobs.start_hourly_load_volume, jobs.read_hourly_load_volume),
+    (jobs.start_running_area_totals, jobs.read_running_area_totals),
+    (start_closed_days, lambda s, out: jobs.read_daily_area_doses_watermarked(s, out + "/days", out + "/late")),
+], ids=["dedup", "hourly", "running", "closed_days"])
+def test_stopped_streams_end_like_whole_runs(spark, start, read):
+    """Rows come out of order, within the allowed disorder; the last one only moves time on."""
+    rows = admin_rows()[::-1]
+    last = (None,) * 11 + (dt.datetime(2100, 1, 1, tzinfo=UTC), None, None)
+    results = []
+    for stops in (1, 2):
+        base = tempfile.mkdtemp(prefix="stream-test-")
+        half = len(rows) // 2
+        parts = [rows[:half], rows[half:] + rows[:1], [last]]
+        for part in parts[:stops]:
+            stage(spark, part, base + "/land")
+        src = spark.readStream.schema(ADMINISTRATIONS).option("maxFilesPerTrigger", 1).parquet(base + "/land")
+        run_to_completion(start(src, base + "/out", base + "/ck"))
+        for part in parts[stops:]:
+            stage(spark, part, base + "/land")
+        run_to_completion(start(src, base + "/out", base + "/ck"))
+        results.append(Counter(tuple(r) for r in read(spark, base + "/out").collect()))
+    assert results[0] == results[1] and set(results[0].values()) == {1}
+
+
+def test_rows_beyond_the_allowed_disorder_raise_an_error(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
-    rows = admin_rows()
-    stage(spark, rows[:40], base + "/land")
-    stage(spark, rows[40:], base + "/land")
-    src = spark.readStream.schema(ADMINISTRATIONS).option("maxFilesPerTrigger", 1) \
-        .parquet(base + "/land")
-    run_to_completion(jobs.start_dedup_administrations(src, base + "/out", base + "/ck"))
-    got = Counter(tuple(r) for r in jobs.read_dedup_administrations(spark, base + "/out").collect())
-    assert set(got.values()) == {1} and len(got) == len(set(rows))
+    rows = sorted(admin_rows(), key=lambda r: r[11], reverse=True)
+    for part in (rows[:20], rows[20:40], rows[40:]):
+        stage(spark, part, base + "/land")
+    src = spark.readStream.schema(ADMINISTRATIONS).option("maxFilesPerTrigger", 1).parquet(base + "/land")
+    with pytest.raises(RuntimeError, match="disorder"):
+        run_to_completion(jobs.start_dedup_administrations(src, base + "/out", base + "/ck"))
 
 
 def test_replayed_micro_batch_changes_nothing(spark):
@@ -130,7 +163,6 @@ def test_keyed_table_replace_forgets_old_cells(spark):
 
 
 def test_compacted_log_reads_the_same(spark):
-    from doseflow.streaming.sinks import compact_keyed
     base = tempfile.mkdtemp(prefix="compact-test-")
     t = dt.datetime(2021, 6, 1, tzinfo=UTC)
     keys = ["table_name", "row_key", "family", "qualifier"]
@@ -163,7 +195,6 @@ def test_compacted_log_reads_the_same(spark):
 
 
 def test_keyed_scans_and_family_checks(spark):
-    import pytest
     root = tempfile.mkdtemp(prefix="keyed-test-")
     cells = spark.createDataFrame(
         [("k1", "A", "q1", "1"), ("k1", "B", "q2", "2"), ("k2", "A", "q2", "3")],
@@ -220,7 +251,7 @@ def test_sample_does_not_depend_on_splits(spark, sf001):
 def test_kmeans_runs_until_no_label_changes(spark):
     points = spark.createDataFrame([(i, float(i * i % 997)) for i in range(400)], "id long, x double")
     start = points.withColumn("cluster", (F.col("id") % 5).cast("int"))
-    done = lloyd_fixed_point(start, "id", ["x"], 5).toPandas()
+    done = lloyd_fixed_point(start, ["x"], 5).toPandas()
     means = done.groupby("cluster").x.mean()
     nearest = [(means - x).abs().min() for x in done.x]
     own = (done.x - done.cluster.map(means)).abs()
