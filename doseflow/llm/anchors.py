@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseflow.llm.words import Words, blank_separated, mix, split_words
+from doseflow.llm.words import Words, blank_separated, gram_hashes, mix, split_words
 
 
 TEXT_COLUMNS = ("row", "doc_id", "last_id", "text")
@@ -95,3 +95,23 @@ def repeated_anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
     kept = found.repartition("key").sortWithinPartitions("key").mapInArrow(repeated, shape)
     place = F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at"))
     return kept.groupBy("row").agg(F.collect_set(place).alias("anchors"))
+
+
+def marked_windows(batch: pa.RecordBatch, window: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(hash, row, doc_id, first word) of each window that an anchor in ``anchors`` stands for, by chunk of texts.
+
+    The windows of a text follow each other in order.
+    """
+    rows, ids = (batch[name].to_numpy(zero_copy_only=False) for name in ("row", "doc_id"))
+    for words in split_words(batch["text"], blank_separated()):
+        _, at, first, last = anchors(words, window, gram)
+        part = batch["anchors"].slice(words.first_row, words.docs)
+        wanted = np.repeat(words.offset[:-1], part.value_lengths().to_numpy(zero_copy_only=False))
+        keep = np.isin(at, wanted + part.flatten().to_numpy(zero_copy_only=False))
+        first, number = first[keep], (last - first + 1)[keep]
+        if not len(first):
+            continue
+        start = np.repeat(first - np.cumsum(number) + number, number) + np.arange(number.sum())
+        doc = words.row_of_word()[start]
+        yield (gram_hashes(words.hash, window)[start], rows[words.first_row + doc], ids[words.first_row + doc],
+               start - words.offset[doc])

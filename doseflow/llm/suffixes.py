@@ -1,10 +1,9 @@
 """Find long passages that recur, with a sparse suffix array.
 
-Suffixes are kept only where the text itself selects them: at the anchors of its windows
-of 50 words.  The suffixes are sorted, each is compared with its neighbour, and a match is
-extended to the left and to the right as far as the words agree.  The same is done for
-the words before the anchors, so that a copy is found by whichever side it shares more.
-Every recurring passage of at least 50 words holds a selected suffix in each copy.
+Suffixes are compared by the hash of their first 50 words.  They are kept only where the
+text itself selects them: in the windows of 50 words whose anchor occurs more than once.
+Suffixes that begin with the same 50 words are neighbours once sorted, so every word of
+every recurring passage is found, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -17,114 +16,72 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseflow.llm.anchors import TEXT_COLUMNS, anchors, distinct_texts, repeated_anchors
-from doseflow.llm.words import blank_separated, mix, split_words
+from doseflow.llm.anchors import TEXT_COLUMNS, distinct_texts, marked_windows, repeated_anchors
+from doseflow.llm.words import mix
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 25
-COLUMNS = ["anchor", "row", "doc_id", "at", "before", "after", "twin"]
 
 
 def _suffixes(texts: DataFrame, marks: DataFrame, passage: int, gram: int) -> DataFrame:
-    """(anchor, row, doc_id, at, before, after) of each repeated anchor.
+    """(key, row, doc_id, start, end) of each suffix that begins with a repeated anchor's window.
 
-    The anchor's own words are compared by their hash; ``before`` and ``after`` hold the
-    numbers of the words around it, ``before`` from right to left.  Places outside the
-    text get a number of that text's own, which matches no other text.
-
-    Equal suffixes within one chunk of texts are known to recur.  They carry the document
-    that shares them as ``twin`` and a spread key; one witness without a twin goes to the
-    task of the anchor, so a very common passage does not gather there.
+    ``end`` is 0, and each chunk of texts sends one suffix per key.  Suffixes with equal
+    keys in one chunk are known to recur: runs of them have an ``end``, the document that
+    shares them as ``doc_id`` and a spread key, so a very common passage does not gather
+    in one task.
     """
-    reach = passage - gram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, ids = (batch[name].to_numpy(zero_copy_only=False) for name in ("row", "doc_id"))
-            for words in split_words(batch["text"], blank_separated()):
-                key, at, _, _ = anchors(words, passage, gram)
-                part = batch["anchors"].slice(words.first_row, words.docs)
-                wanted = np.repeat(words.offset[:-1], part.value_lengths().to_numpy(zero_copy_only=False))
-                keep = np.isin(at, wanted + part.flatten().to_numpy(zero_copy_only=False))
-                key, at = key[keep], at[keep]
-                doc = words.row_of_word()[at]
-                numbers = (words.hash >> np.uint64(33)).astype("<i4")
-                row = rows[words.first_row + doc]
-                outside = (-1 - (mix(row.view(np.uint64)) >> np.uint64(33)).astype(np.int64)).astype("<i4")
-                sides, whole = [], [key.view("<i4").reshape(-1, 2)]
-                for place in (at[:, None] - 1 - np.arange(reach), at[:, None] + gram + np.arange(reach)):
-                    inside = (place >= words.offset[doc][:, None]) & (place < words.offset[doc + 1][:, None])
-                    side = np.where(inside, numbers[np.where(inside, place, 0)], outside[:, None])
-                    whole.append(side)
-                    data = pa.py_buffer(np.ascontiguousarray(side, dtype="<i4"))
-                    sides.append(pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(4 * reach), len(at), [None, data]).cast(pa.binary()))
-                if not len(at):
-                    continue
-                rows_of = np.ascontiguousarray(np.concatenate(whole, axis=1)).view(f"V{8 * reach + 8}").ravel()
-                _, first, place, count = np.unique(rows_of, return_index=True, return_inverse=True, return_counts=True)
-                doc_id, known = ids[words.first_row + doc], count[place] > 1
+            for key, row, doc_id, start in marked_windows(batch, passage, gram):
+                here = np.arange(len(key))
+                _, first, place, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+                yield _rows(key[first], row[first], doc_id[first], start[first], np.zeros(len(first)))
                 last = np.zeros(len(first), dtype=np.int64)
-                last[place] = np.arange(len(at))
-                twin = doc_id[np.where(first[place] == np.arange(len(at)), last[place], first[place])]
-                suffixes = pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(known, mix(row.view(np.uint64) + at.astype(np.uint64)), key).view(np.int64)),
-                     pa.array(row), pa.array(doc_id), pa.array((at - words.offset[doc]).astype(np.int32)), *sides,
-                     pa.array(twin, mask=~known)], COLUMNS)
-                yield suffixes
-                witness = first[count > 1]
-                again = suffixes.take(pa.array(witness))
-                yield again.set_column(0, "anchor", pa.array(key[witness].view(np.int64))).set_column(
-                    6, "twin", pa.nulls(len(witness), pa.int64()))
+                last[place] = here
+                known = np.flatnonzero(count[place] > 1)
+                twin = doc_id[np.where(first[place] == here, last[place], first[place])][known]
+                row, start = row[known], start[known]
+                new = np.ones(len(known), dtype=bool)
+                new[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1) | (twin[1:] != twin[:-1])
+                end = start[np.roll(new, -1)] + passage
+                row, start = row[new], start[new]
+                yield _rows(mix(row.view(np.uint64) + start.astype(np.uint64)), row, twin[new], start, end)
 
     return texts.join(marks, "row").select(*TEXT_COLUMNS, "anchors").mapInArrow(
-        cut, "anchor long, row long, doc_id long, at int, before binary, after binary, twin long")
+        cut, "key long, row long, doc_id long, start int, end int")
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of equal leading columns of each row."""
-    differs = np.concatenate([a != b, np.ones((len(a), 1), dtype=bool)], axis=1)
-    return differs.argmax(axis=1)
+def _rows(key: np.ndarray, row: np.ndarray, doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key.view(np.int64)), pa.array(row), pa.array(doc_id), pa.array(start.astype(np.int32)),
+         pa.array(end.astype(np.int32))], ["key", "row", "doc_id", "start", "end"])
 
 
 def recurring_passages(texts: DataFrame, passage: int = PASSAGE_WORDS, gram: int = ANCHOR_WORDS) -> DataFrame:
     """(row, start, end, other_id): parts of distinct texts that recur, and a document that has each."""
-    reach = passage - gram
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            known = pa.Table.from_batches([batch]).filter(pc.is_valid(batch["twin"]))
-            batch = batch.filter(pc.is_null(batch["twin"]))
-            place = known["at"].to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [known["row"].combine_chunks(), pa.array(np.maximum(place - reach, 0)),
-                 pa.array(place + passage), known["twin"].combine_chunks()], ["row", "start", "end", "other_id"])
+            known = batch.filter(pc.greater(batch["end"], 0))
+            yield pa.RecordBatch.from_arrays([known[c] for c in ("row", "start", "end", "doc_id")],
+                                             ["row", "start", "end", "other_id"])
+            batch = batch.filter(pc.equal(batch["end"], 0))
             if not batch.num_rows:
                 continue
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            table = pa.Table.from_batches([batch] if held is None else [held, batch])
             held = batch.slice(batch.num_rows - 1)
-            anchor, row, doc, at = (table[c].to_numpy() for c in ("anchor", "row", "doc_id", "at"))
-            before, after = (np.frombuffer(b"".join(table[c].to_pylist()), dtype="<i4").reshape(-1, reach)
-                             for c in ("before", "after"))
-            # Suffixes arrive sorted; the second order sorts each anchor's rows by the words before.
-            left = np.ascontiguousarray(before).view(f"V{4 * reach}").ravel()
-            rank = np.unique(left, return_inverse=True)[1]
-            for order in (np.arange(len(row)), np.lexsort((rank, anchor))):
-                a, b = order[:-1], order[1:]
-                same = anchor[a] == anchor[b]
-                a, b = a[same], b[same]
-                more, less = _agreeing(after[a], after[b]), _agreeing(before[a], before[b])
-                long = more + less >= reach
-                a, b, more, less = a[long], b[long], more[long], less[long]
-                one, other = np.concatenate([a, b]), np.concatenate([b, a])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[one]), pa.array((at[one] - np.tile(less, 2)).astype(np.int32)),
-                     pa.array((at[one] + gram + np.tile(more, 2)).astype(np.int32)), pa.array(doc[other])],
-                    ["row", "start", "end", "other_id"])
+            key, row, doc_id, start = (table[c].to_numpy() for c in ("key", "row", "doc_id", "start"))
+            a = np.flatnonzero(key[1:] == key[:-1])
+            one, other = np.concatenate([a, a + 1]), np.concatenate([a + 1, a])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[one]), pa.array(start[one]), pa.array(start[one] + np.int32(passage)),
+                 pa.array(doc_id[other])], ["row", "start", "end", "other_id"])
 
     suffixes = _suffixes(texts, repeated_anchors(texts, passage, gram), passage, gram)
-    dealt = suffixes.repartition("anchor").sortWithinPartitions("anchor", "after")
+    dealt = suffixes.repartition("key").sortWithinPartitions("key", "doc_id")
     return dealt.mapInArrow(compare, "row long, start int, end int, other_id long")
 
 
