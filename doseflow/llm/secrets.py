@@ -26,10 +26,11 @@ ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 HEX = re.compile("[0-9a-f]{32,}")
 RUN = re.compile("[A-Za-z0-9+/=_-]{20,}")
 #: Forms that are public however random they look: MD5 to SHA-512 digests, UUIDs, numbers,
-#: runs of capitals, and identifiers made of words (each may end in a few digits).
+#: runs of capitals, and identifiers made of words.  Letters mixed with digits, and unbroken
+#: stretches of 20 small letters, may be keys and are left to the token test.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}"
                    r"|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
-                   r"|[-+/=_0-9]+|[-+/=_A-Z]+|(?:[-+/=_]*+[A-Z]?+[a-z]{2,}+[0-9]{0,4}+)++[-+/=_]*")
+                   r"|[-+/=_0-9]+|[-+/=_A-Z]+|(?!.*[a-z]{20})(?:[-+/=_]*+[A-Z]?+[a-z]{2,}+)++[-+/=_]*")
 MIN_VALUE_CHARS = 8
 MAX_CHARS_PER_TOKEN = 2.2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
