@@ -66,6 +66,11 @@ def italian_day_label(day: Column | str) -> Column:
     return F.concat_ws(" ", F.dayofmonth(d).cast("string"), italian_month_name(d))
 
 
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(DAY_MICROS)).cast("int"))
+
+
 def midnight_micros(day: Column | str, plus_days: int = 0) -> Column:
     """Microseconds since the epoch of the day's midnight UTC, shifted by whole days."""
     return (F.unix_date(_c(day)).cast("long") + plus_days) * F.lit(DAY_MICROS)

@@ -19,7 +19,7 @@ from doseflow.functions.calendar import italian_day_label, month_start, next_mon
 from doseflow.operators.relational import (filter_date_range, number_bounded_rows,
                                            top_n_per_group)
 from doseflow.operators.trend import forecast_next_month, linear_trend
-from doseflow.session import dataset_dir
+from doseflow.session import dataset_dir, ensure_checkpoint_dir
 from doseflow.sinks.text import read_result_dir, write_report, write_result_csv
 from doseflow.sources.tables import Tables
 
@@ -176,8 +176,9 @@ def run_top_area_forecasts_min2(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_top_area_forecasts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ';' forecast report and return its numbered rows."""
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
-    report = top_area_forecasts_report(top_area_forecasts(t.administrations)).cache()
+    report = top_area_forecasts_report(top_area_forecasts(t.administrations)).checkpoint()
     _write_forecast_report(report, dataset_dir(spark, data_dir, "reports", "top_area_forecasts"))
     return report.orderBy("line_no")
 

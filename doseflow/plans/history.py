@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doseflow.functions.calendar import month_start
+from doseflow.functions.calendar import month_start, utc_day
 from doseflow.functions.numeric import safe_ratio
 from doseflow.operators.keyed import CELL_KEY
 from doseflow.operators.relational import with_neighbour
@@ -13,13 +13,13 @@ from doseflow.sources.tables import Tables
 
 
 def report_revision_history(daily: DataFrame) -> DataFrame:
-    """What was known of each month and area at the end of every month in which reports came in.
+    """What was known of each month and area at the end of every month (in UTC) in which reports came in.
 
     Each report is reduced to its latest submission per month of receipt; the difference to
     the submission before is what that month changed, so the known totals are running sums.
     """
     report = ["area_code", "office_id", "report_day"]
-    latest = (daily.groupBy(*report, month_start("received_at").alias("received_month"))
+    latest = (daily.groupBy(*report, month_start(utc_day("received_at")).alias("received_month"))
               .agg(F.max_by("total", F.struct("received_at", "total")).alias("total")))
     known = F.coalesce("total", F.lit(0))
     before = F.lag(known).over(Window.partitionBy(*report).orderBy("received_month"))

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doseflow.functions.calendar import DAY_MICROS, month_start
+from doseflow.functions.calendar import month_start, utc_day
 from doseflow.session import dataset_dir
 from doseflow.sources import fs
 from doseflow.sources.tables import ADMINISTRATIONS, Tables
@@ -30,11 +30,6 @@ TARGET_SCHEMA = T.StructType(ADMINISTRATIONS.fields + [
     T.StructField("admin_month", T.DateType()), T.StructField("load_batch", T.StringType())])
 
 
-def _utc_day() -> Column:
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros("loaded_at") / F.lit(DAY_MICROS)).cast("int"))
-
-
 def batch_layout(source: DataFrame, target: str, batch_days: int) -> tuple[date, int]:
     """(origin day, days per batch) of the target; recorded on the first load and kept.
 
@@ -47,7 +42,7 @@ def batch_layout(source: DataFrame, target: str, batch_days: int) -> tuple[date,
     if text:
         origin, days = text.split()
         return date.fromisoformat(origin), int(days)
-    first = source.select(F.min(_utc_day())).first()[0]
+    first = source.select(F.min(utc_day("loaded_at"))).first()[0]
     if first is None:
         return date(1970, 1, 1), batch_days
     fs.write_text_file(spark, f"{target}/{LAYOUT}", f"{first.isoformat()} {batch_days}\n")
@@ -59,7 +54,7 @@ def batch_sizes(source: DataFrame, origin: date, batch_days: int) -> dict[date,
 
     Only one count per load day reaches the driver (bounded by the calendar).
     """
-    days = source.groupBy(_utc_day().alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect()
+    days = source.groupBy(utc_day("loaded_at").alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect()
     sizes: dict[date, int] = {}
     for row in days:
         start = origin + timedelta(days=((row["d"] - origin).days // batch_days) * batch_days)

@@ -18,7 +18,7 @@ from doseflow.functions.calendar import (GERMAN_MONTHS, days_in_month, italian_m
 from doseflow.functions.numeric import truncating_div
 from doseflow.operators.relational import (count_by_key, filter_date_range,
                                            join_unit_counts, number_bounded_rows)
-from doseflow.session import dataset_dir
+from doseflow.session import dataset_dir, ensure_checkpoint_dir
 from doseflow.sinks.text import read_result_dir, write_report, write_result_csv
 from doseflow.sources.delimited import read_csv, write_csv
 from doseflow.sources.tables import DAILY_TOTALS, SITES, Tables
@@ -155,8 +155,9 @@ def run_monthly_site_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_monthly_site_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ';' report of the monthly site average and return its numbered rows."""
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
-    report = monthly_site_average_report(monthly_site_average(t.sites, t.daily_totals)).cache()
+    report = monthly_site_average_report(monthly_site_average(t.sites, t.daily_totals)).checkpoint()
     _write_monthly_report(report, dataset_dir(spark, data_dir, "reports", "monthly_site_average"))
     return report.orderBy("line_no")
 

@@ -6,9 +6,8 @@ streaming micro-batch (or a retried batch merge) rewrites the same rows
 instead of adding copies, and writing costs the size of the update, not of
 the table.  Readers resolve each key to its winning row: the latest batch
 for running aggregates, or the greatest ordering value (e.g.
-``received_at``) for upserts whose writes may arrive out of order.
-:func:`compact_keyed` folds the log into a snapshot so readers skip the
-folders it covers.  A log has one writer at a time.
+``received_at``) for upserts whose writes may arrive out of order.  A log has
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,11 +15,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doseflow.operators.relational import latest_per_key
-from doseflow.sinks import snapshots
 from doseflow.sources import fs
 
 
@@ -56,54 +53,7 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(full).parquet(root)
 
 
-COMPACTED = "_compacted"
-_UPTO = "_UPTO"
-
-
-def _compacted(spark: SparkSession, root: str, schema: T.StructType
-               ) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot of a log (rows with batch_id) and the batch it covers."""
-    folder = f"{root}/{COMPACTED}"
-    version = snapshots.latest_version(spark, folder)
-    if version is None:
-        return None, -1
-    upto = fs.read_text_file(spark, f"{folder}/v{version:06d}/{_UPTO}")
-    if upto is None:
-        return None, -1
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return snapshots.read_latest(spark, folder, full), int(upto)
-
-
 def read_keyed(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
                order: Sequence[Column | str] = ("batch_id",)) -> DataFrame:
-    """Current content of a keyed log: per key, the row with the greatest ``order``.
-
-    When the log has been compacted, only the snapshot and the batches after
-    it are read (the ``batch_id`` filter prunes the older folders).
-    """
-    log = read_log(spark, root, schema)
-    snapshot, upto = _compacted(spark, root, schema)
-    if snapshot is not None:
-        log = snapshot.unionByName(log.where(log["batch_id"] > upto))
-    return latest_per_key(log, keys, list(order)).select(*schema.fieldNames())
-
-
-def compact_keyed(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                  order: Sequence[Column | str] = ("batch_id",)) -> int | None:
-    """Write the log's current winners as a new snapshot; return the last batch it covers.
-
-    Nothing is deleted: batch folders stay for audit and time travel, and
-    readers skip the ones the snapshot covers.  Safe to run while the stream
-    keeps appending, because only batches up to the recorded one are folded in.
-    """
-    log = read_log(spark, root, schema)
-    last = log.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    snapshot, upto = _compacted(spark, root, schema)
-    covered = log.where((log["batch_id"] > upto) & (log["batch_id"] <= last))
-    rows = covered if snapshot is None else snapshot.unionByName(covered)
-    winners = latest_per_key(rows, keys, list(order))
-    version = snapshots.write_next(winners, f"{root}/{COMPACTED}")
-    fs.write_text_file(spark, f"{root}/{COMPACTED}/v{version:06d}/{_UPTO}", str(last))
-    return last
+    """Current content of a keyed log: per key, the row with the greatest ``order``."""
+    return latest_per_key(read_log(spark, root, schema), keys, list(order)).select(*schema.fieldNames())

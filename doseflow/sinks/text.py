@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from doseflow.sources.delimited import ROWS_PER_FILE
+
 
 def write_result_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Replace ``path`` with headerless delimited part files (quote-aware)."""
+    """Replace ``path`` with headerless delimited part files.
+
+    Texts with separators, quotes or line breaks are quoted, and :func:`read_result_dir`
+    returns them unchanged.  A file is read by one task, so its rows are bounded.
+    """
     (df.write.mode("overwrite")
-       .option("header", False).option("sep", sep)
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("header", False).option("sep", sep).option("escape", '"')
+       .option("maxRecordsPerFile", ROWS_PER_FILE).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -37,7 +43,7 @@ def write_report(df: DataFrame, path: str, order: str, columns: list[str], heade
     (df.repartition(1).sortWithinPartitions(order)
        .select(*[df[c].alias(h) for c, h in zip(columns, headers)])
        .write.mode("overwrite")
-       .option("header", True).option("sep", sep).option("encoding", "UTF-8")
+       .option("header", True).option("sep", sep).option("escape", '"').option("encoding", "UTF-8")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
@@ -47,10 +53,12 @@ def read_result_dir(spark: SparkSession, path: str, schema: T.StructType, sep: s
     """Read every part file of a result folder with a declared schema.
 
     Hidden files (``_SUCCESS``, ``.crc``) and plain subfolders are skipped;
-    ``FAILFAST`` makes a malformed line an error instead of a silent null row.
+    Quoted texts may span lines.  ``FAILFAST`` makes a malformed line an error instead of a silent null row.
     """
     return (spark.read.schema(schema)
             .option("header", header).option("sep", sep).option("mode", "FAILFAST")
+            .option("escape", '"').option("multiLine", True).option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("recursiveFileLookup", False)
             .csv(path))
 

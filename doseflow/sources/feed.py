@@ -5,6 +5,9 @@ batch ingest and the streaming ingest, and the outcome never depends on the
 order in which lines arrive or how they are cut into batches.  All of it is
 built-in Spark expressions (regular expressions, ``split``, ``try_cast``, no
 lambdas), so it runs inside whole-stage code generation.
+
+Patterns end in ``\\z``, not ``$``: in Java ``$`` also matches before a final line
+break or carriage return, which would cut or accept one character too many.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ NUMERIC_FIELDS = ["total", "male", "female", "first_doses", "second_doses", "off
 REASONS = ["bad_field_count", "bad_date", "bad_number", "inconsistent_total"]
 
 # A comma outside double quotes: followed by an even number of quotes up to the end.
-_UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def _c(col: Column | str) -> Column:
@@ -32,7 +35,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_bom_and_cr(line: Column | str) -> Column:
     """Remove one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(_c(line), "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(_c(line), "^\ufeff", ""), r"\r\z", "")
 
 
 def _has_quote(text: Column) -> Column:
@@ -46,7 +49,7 @@ def split_fields(text: Column | str) -> Column:
     that contain a quote pay for the quote-aware pattern.  Fields keep their
     quotes here; :func:`unquote` removes them.
     """
-    body = F.regexp_replace(_c(text), ",$", "")
+    body = F.regexp_replace(_c(text), r",\z", "")
     return F.when(_has_quote(body), F.split(body, _UNQUOTED_COMMA, -1)) \
         .otherwise(F.split(body, ",", -1))
 
@@ -54,19 +57,19 @@ def split_fields(text: Column | str) -> Column:
 def unquote(field: Column) -> Column:
     """Remove surrounding double quotes and undouble inner ones."""
     return F.when(_has_quote(field), F.regexp_replace(
-        F.regexp_replace(field, '^"(.*)"$', "$1"), '""', '"')).otherwise(field)
+        F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1"), '""', '"')).otherwise(field)
 
 
 def strict_long(text: Column | str) -> Column:
     """A base-10 integer that fits 64 bits, else null (no spaces, no decimals)."""
     t = _c(text)
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))
 
 
 def strict_iso_date(text: Column | str) -> Column:
     """yyyy-MM-dd with a four-digit year that forms a real calendar date, else null."""
     t = _c(text)
-    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def computed_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
@@ -144,9 +147,9 @@ def project_positions(lines: DataFrame) -> DataFrame:
     One trailing carriage return and all trailing commas are removed; lines
     then empty are dropped.  Missing positions give null; text is not trimmed.
     """
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     df = lines.withColumn("_t", text).where(F.col("_t") != "")
-    df = df.withColumn("_p", F.split(F.regexp_replace("_t", ",+$", ""), ",", -1))
+    df = df.withColumn("_p", F.split(F.regexp_replace("_t", r",+\z", ""), ",", -1))
     return df.select(
         "source_file", "line_no",
         F.try_element_at("_p", F.lit(1)).alias("day_text"),

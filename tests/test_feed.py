@@ -70,6 +70,21 @@ def test_positional_projection_ignores_quotes(spark):
     assert got[("f1", 5)].area_name == "Beta"
     assert got[("f1", 8)].total is None and got[("f1", 10)].total is None
     assert got[("f1", 11)].area_name == "3"
+    odd = [("f3", 0, "header"), ("f3", 1, "\r\r"), ("f3", 2, "2021-01-04,AAA,3\r,x"), ("f3", 3, "2021-01-04,AAA,7\n,Nord\r\r"),
+           ("f3", 4, "2021-01-04,AAA,3\r")]
+    df = spark.createDataFrame(odd, "source_file string, line_no long, line string")
+    picked = {r.line_no: (r.day_text, r.total, r.area_name) for r in feed_project_positions(df).collect()}
+    assert picked == {1: ("\r", None, "\r"), 2: ("2021-01-04", None, "x"), 3: ("2021-01-04", None, "Nord\r"),
+                      4: ("2021-01-04", 3, "3")}
     dates = {(r.source_file, r.line_no): r for r in parse_feed_dates(lines_df(spark)).collect()}
     assert dates[("f1", 7)].day is None and not dates[("f1", 6)].valid
     assert dates[("f1", 2)].day == dt.date(2021, 1, 4)
+
+
+def test_exactly_one_carriage_return_is_removed(spark):
+    odd = [("f", 1, "2021-01-04,AAA,10,4,6,7,3,11,Nord\r\r"), ("f", 2, "2021-01-04,AAA,10,4,6,7,3\r,11,Nord"),
+           ("f", 3, "2021-01-04\n,AAA,10,4,6,7,3,11,Nord"), ("f", 4, "\r\r"), ("f", 5, "\r")]
+    df = spark.createDataFrame(odd, "source_file string, line_no long, line string")
+    assert [(r.line_no, r.area_name) for r in ingest_daily_feed(df).collect()] == [(1, "Nord\r")]
+    assert {r.line_no: r.reason for r in feed_quarantine(df).collect()} == {
+        2: "bad_number", 3: "bad_date", 4: "bad_field_count"}

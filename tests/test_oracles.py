@@ -107,3 +107,12 @@ def test_reruns_give_the_same_rows(spark, sf001, connections):
                       incremental.LOAD_ADMINISTRATIONS_INCREMENTAL_SQL)]:
         job(spark, sf001)
         assert_same(job(spark, sf001), con, sql)
+
+
+def test_revision_months_are_utc_in_any_session_zone(spark, sf001, connections):
+    _, con = connections["sf0.01"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(history.run_report_revision_history(spark, sf001), con, history.REPORT_REVISION_HISTORY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -19,7 +19,7 @@ from doseflow.plans.export import UPSERTED_SCHEMA
 from doseflow.plans.incremental import load_batch, load_incremental, read_target
 from doseflow.operators.keyed import upsert_cells
 from doseflow.sinks import keyed
-from doseflow.sinks.keyed_log import compact_keyed, keyed_log_writer, read_keyed
+from doseflow.sinks.keyed_log import keyed_log_writer, read_keyed
 from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES, Tables
 from doseflow.streaming import jobs
 from doseflow.streaming.sinks import run_to_completion
@@ -162,36 +162,20 @@ def test_keyed_table_replace_forgets_old_cells(spark):
     assert keyed.scan_table(spark, root, "t").count() == 0
 
 
-def test_compacted_log_reads_the_same(spark):
-    base = tempfile.mkdtemp(prefix="compact-test-")
+def test_keyed_log_equals_the_batch_upsert(spark):
+    base = tempfile.mkdtemp(prefix="log-test-")
     t = dt.datetime(2021, 6, 1, tzinfo=UTC)
     keys = ["table_name", "row_key", "family", "qualifier"]
     order = ["written_at", "write_id"]
     write = keyed_log_writer(base, keys, order)
     batches = [[(i, "t", f"r{i % 4}", "f", "q", f"v{i}", t + dt.timedelta(minutes=(i * 7) % 5))
                 for i in range(b * 10, b * 10 + 10)] for b in range(4)]
-
-    def current():
-        cells = read_keyed(spark, base, UPSERTED_SCHEMA, keys, order)
-        return sorted(tuple(r) for r in cells.collect())
-
-    def append(b):
-        rows = spark.createDataFrame(batches[b], CELL_WRITES)
-        write(rows.select(*UPSERTED_SCHEMA.fieldNames()), b)
-
-    for b in range(2):
-        append(b)
-    before = current()
-    assert compact_keyed(spark, base, UPSERTED_SCHEMA, keys, order) == 1
-    assert current() == before
-    for b in range(2, 4):
-        append(b)
-    after = current()
-    compact_keyed(spark, base, UPSERTED_SCHEMA, keys, order)
-    assert current() == after
+    for b in [0, 1, 1, 2, 3]:  # one batch is replayed
+        write(spark.createDataFrame(batches[b], CELL_WRITES).select(*UPSERTED_SCHEMA.fieldNames()), b)
+    cells = read_keyed(spark, base, UPSERTED_SCHEMA, keys, order)
     everything = upsert_cells(spark.createDataFrame([], UPSERTED_SCHEMA),
                               spark.createDataFrame([r for bt in batches for r in bt], CELL_WRITES))
-    assert after == sorted(tuple(r) for r in everything.collect())
+    assert sorted(map(tuple, cells.collect())) == sorted(map(tuple, everything.collect()))
 
 
 def test_keyed_scans_and_family_checks(spark):
