@@ -14,7 +14,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.doseflow.workDir"
 
@@ -96,6 +96,17 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but the tasks that read it follow its size, not
+    the number of tasks that wrote it: worth it for tables that are read many times.
+    """
+    folder = fresh_dir(df.sparkSession, "stored", name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def dataset_tag(data_dir: str) -> str:
     """A folder-name-safe tag of an input folder (its name plus a short hash of the path)."""
     clean = data_dir.rstrip("/")
