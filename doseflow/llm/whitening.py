@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseflow.session import ensure_checkpoint_dir
+from doseflow.session import stored
 
 EPSILON = float(np.finfo(np.float64).eps)
 LEAST_DEVIATION = 1e-11
@@ -87,8 +87,9 @@ def _total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str)
             total = np.sum(parts, axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["place", "part"])
 
-    found = rows.mapInArrow(add, f"place int, part {kind}").groupBy("place").agg(F.sum("part").alias("part"))
-    return found.orderBy("place").toArrow()["part"].to_numpy()
+    # One task adds up the parts: a few numbers from each task.
+    found = rows.mapInArrow(add, f"place int, part {kind}").repartition(1)
+    return found.groupBy("place").agg(F.sum("part").alias("part")).orderBy("place").toArrow()["part"].to_numpy()
 
 
 def bidiagonalise(image: Callable[[np.ndarray], tuple[float, np.ndarray]], length: int,
@@ -137,8 +138,7 @@ def fit_whitening(vectors: DataFrame, count: int = 16) -> Whitening | None:
     Repeated vectors count once.  Components without variance are left out, so there may be
     fewer or none; an empty table gives None.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select("vector").distinct().checkpoint()
+    rows = stored(vectors.select("vector").distinct(), "distinct_vectors")
     first = rows.first()
     if first is None:
         return None
