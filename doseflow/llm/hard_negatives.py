@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseflow.llm.whitening import finite_vector
-from doseflow.session import ensure_checkpoint_dir, fresh_dir
+from doseflow.session import fresh_dir, stored
 
 POSITIVES = 5
 NEGATIVES = 10
@@ -150,10 +150,10 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = POS
     columns take no part, and a repeated vec_id counts once.  Empty tables give no rows.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     table = (rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite_vector(F.col("vector")))
              .groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "vector")).alias("row"))
-             .select("vec_id", "row.label", "row.vector").checkpoint())
+             .select("vec_id", "row.label", "row.vector"))
+    table = stored(table, "vectors")
     anchors = table.where(is_anchor)
     largest, length = table.agg(F.max(F.array_max(F.transform("vector", F.abs))), F.max(F.size("vector"))).first()
     out = fresh_dir(spark, "hard_negatives")
