@@ -22,7 +22,7 @@ from doseflow.session import ensure_checkpoint_dir
 WEIGHTS = (3, 1, 2)
 BUDGET_PERCENT = 150
 MOST_COPIES = 2
-ROWS_PER_CELL = 200_000
+ROWS_PER_CELL = 5_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -67,11 +67,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, percent: in
     cells = queue.groupBy("source", "cell").agg(F.sum("size").alias("words")).checkpoint()
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, percent, most)
     before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.select(F.col("source").alias("own"), F.col("cell").alias("own_cell"),
-                         F.coalesce(F.sum("words").over(before), F.lit(0)).alias("ahead"))
-    targets = targets.select(F.col("source").alias("of"), "source_size", "target")
-    joined = (queue.join(cells, F.col("source").eqNullSafe(F.col("own")) & (F.col("cell") == F.col("own_cell")))
-              .join(targets, F.col("source").eqNullSafe(F.col("of"))))
+    cells = (cells.withColumn("ahead", F.coalesce(F.sum("words").over(before), F.lit(0)))
+             .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+             .select(F.col("source").alias("own"), F.col("cell").alias("own_cell"), "ahead", "source_size", "target"))
+    joined = queue.join(cells, F.col("source").eqNullSafe(F.col("own")) & (F.col("cell") == F.col("own_cell")))
     so_far = Window.partitionBy("source", "cell").orderBy("place", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     end = F.col("ahead") + F.sum("size").over(so_far)

@@ -114,7 +114,7 @@ def spread(sizes: dict, weights=(3, 1, 2)) -> dict:
             left -= capped[s]
 
 
-@pytest.mark.parametrize("cell_rows", [200_000, 20])
+@pytest.mark.parametrize("cell_rows", [5_000, 20])
 def test_sources_give_their_targets(spark, monkeypatch, cell_rows):
     monkeypatch.setattr(mixing, "ROWS_PER_CELL", cell_rows)
     r = random.Random(5)
