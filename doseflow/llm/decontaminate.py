@@ -50,13 +50,13 @@ def _quoted(texts: set[str]) -> str:
 def _hits_of_length(passages: set[str], length: int) -> str:
     """SQL over the word array ``w``: windows of one length that are in ``passages``."""
     block = (length + 1) // 2
-    blocks = {" ".join(words[i:i + block]).lower() for words in (p.split(" ") for p in passages)
+    blocks = {" ".join(words[i:i + block]) for words in (p.split(" ") for p in passages)
               for i in range(length - block + 1)}
     passage = f"translate(array_join(slice(w, s + 1, {length}), ' '), '{UPPER}', '{LOWER}')"
     first, last = f"greatest(0, k * {block} - {length - block})", f"least(k * {block}, size(w) - {length})"
     return f"""transform(array_distinct(flatten(transform(
         filter(if(size(w) >= {length}, sequence(0, (size(w) - {block}) div {block}), array()),
-               k -> lower(array_join(slice(w, k * {block} + 1, {block}), ' ')) IN ({_quoted(blocks)})),
+               k -> translate(array_join(slice(w, k * {block} + 1, {block}), ' '), '{UPPER}', '{LOWER}') IN ({_quoted(blocks)})),
         k -> filter(if({last} >= {first}, sequence({first}, {last}), array()),
                     s -> {passage} IN ({_quoted(passages)}))))),
         s -> named_struct('at', cast(s AS int), 'words', {length}, 'passage', {passage}))"""

@@ -29,11 +29,12 @@ TEXTS_AT_ONCE = 256
 
 
 def _surroundings(texts: DataFrame, marks: DataFrame, phrase: int, gram: int) -> DataFrame:
-    """(anchor, row, doc_id, start, words): the words of all phrases that a repeated anchor stands for.
+    """(anchor, row, doc_id, start, end, words): the words of all phrases that a repeated anchor stands for.
 
-    Of equal surroundings within one chunk of texts, only the first can hold first
-    occurrences.  The others are already known to repeat: they have a null doc_id and a
-    spread key, so a very common passage does not gather in one shard.
+    ``words`` holds a 64-bit number per word.  Of equal surroundings within one chunk of
+    texts, only the first can hold first occurrences.  The others are already known to
+    repeat: they have no ``words`` and a spread key, so a very common passage does not
+    gather in one shard.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,8 +48,7 @@ def _surroundings(texts: DataFrame, marks: DataFrame, phrase: int, gram: int) ->
                 wanted = np.repeat(words.offset[:-1], part.value_lengths().to_numpy(zero_copy_only=False))
                 keep = np.isin(at, wanted + part.flatten().to_numpy(zero_copy_only=False))
                 key, doc, first, last = key[keep], doc[keep], first[keep], last[keep]
-                numbers = (words.hash >> np.uint64(33)).astype("<i4")
-                pieces = [numbers[a:b + phrase].tobytes() for a, b in zip(first, last)]
+                pieces = [words.hash[a:b + phrase].tobytes() for a, b in zip(first, last)]
                 row, doc_id, start = rows[words.first_row + doc], ids[words.first_row + doc], first - words.offset[doc]
                 seen: set[bytes] = set()
                 known = np.zeros(len(pieces), dtype=bool)
@@ -57,19 +57,20 @@ def _surroundings(texts: DataFrame, marks: DataFrame, phrase: int, gram: int) ->
                     seen.add(pieces[i])
                 key = np.where(known, mix(row.view(np.uint64) + start.astype(np.uint64)), key)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(row), pa.array(doc_id, mask=known),
-                     pa.array(start.astype(np.int32)),
-                     pa.array(pieces, pa.binary())], ["anchor", "row", "doc_id", "start", "words"])
+                    [pa.array(key.view(np.int64)), pa.array(row), pa.array(doc_id),
+                     pa.array(start.astype(np.int32)), pa.array((last - first + start + phrase).astype(np.int32)),
+                     pa.array([None if k else p for k, p in zip(known, pieces)], pa.binary())],
+                    ["anchor", "row", "doc_id", "start", "end", "words"])
 
     joined = texts.join(marks, "row").select(*TEXT_COLUMNS, "anchors")
-    return joined.mapInArrow(cut, "anchor long, row long, doc_id long, start int, words binary")
+    return joined.mapInArrow(cut, "anchor long, row long, doc_id long, start int, end int, words binary")
 
 
 class PhraseShard:
     """First occurrences of phrases, over rows sorted by anchor, doc_id and start."""
 
     def __init__(self, phrase: int):
-        self.phrase, self.bytes = phrase, 4 * phrase
+        self.phrase, self.bytes = phrase, 8 * phrase
         self.anchor: int | None = None
         self.first: dict[bytes, tuple[int, int]] = {}
 
@@ -79,19 +80,27 @@ class PhraseShard:
         for key, (doc_id, start), text in zip(keys, places, texts):
             if key != self.anchor:
                 self.anchor, self.first = key, {}
-            for i in range(0, len(text) - self.bytes + 1, 4):
-                window, place = text[i:i + self.bytes], (doc_id, start + i // 4)
+            for i in range(0, len(text) - self.bytes + 1, 8):
+                window, place = text[i:i + self.bytes], (doc_id, start + i // 8)
                 if (earlier := self.first.setdefault(window, place)) != place:
                     recurring[window] = earlier
         if not recurring:
             return
+        # The automaton takes small letters: words of recurring phrases are numbered from 1, all others are 0.
+        phrases = np.frombuffer(b"".join(recurring), dtype=np.int64)
+        known, letters = np.unique(phrases, return_inverse=True)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for window, place in recurring.items():
-            automaton.add_word(tuple(memoryview(window).cast("i")), place)
+        for letter, place in zip((letters + 1).reshape(-1, self.phrase).tolist(), recurring.values()):
+            automaton.add_word(tuple(letter), place)
         automaton.make_automaton()
+        stream = np.frombuffer(b"".join(texts), dtype=np.int64)
+        at = np.minimum(np.searchsorted(known, stream), len(known) - 1)
+        stream = np.where(known[at] == stream, at + 1, 0).tolist()
+        first = 0
         for index, ((doc_id, start), text) in enumerate(zip(places, texts)):
             begin = end = -1
-            for last, earlier in automaton.iter(tuple(memoryview(text).cast("i"))):
+            letters, first = tuple(stream[first:first + len(text) // 8]), first + len(text) // 8
+            for last, earlier in automaton.iter(letters):
                 at = start + last + 1 - self.phrase
                 if earlier < (doc_id, at):
                     if at > end:
@@ -111,10 +120,8 @@ def repeated_spans(texts: DataFrame, phrase: int = PHRASE_WORDS, gram: int = ANC
         for batch in batches:
             for i in range(0, batch.num_rows, SHARD_ROWS):
                 part = pa.Table.from_batches([batch.slice(i, SHARD_ROWS)])
-                known = part.filter(pc.is_null(part["doc_id"]))
-                yield from known.select(["row", "start"]).append_column("end", pc.cast(pc.add(
-                    known["start"], pc.divide(pc.binary_length(known["words"]), 4)), pa.int32())).to_batches()
-                part = part.filter(pc.is_valid(part["doc_id"])).combine_chunks()
+                yield from part.filter(pc.is_null(part["words"])).select(["row", "start", "end"]).to_batches()
+                part = part.filter(pc.is_valid(part["words"])).combine_chunks()
                 places = list(zip(part["doc_id"].to_pylist(), part["start"].to_pylist()))
                 found = list(shard.locate(part["anchor"].to_pylist(), places, part["words"].to_pylist()))
                 index, start, end = np.array(found, dtype=np.int64).reshape(-1, 3).T
