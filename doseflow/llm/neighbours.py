@@ -14,6 +14,7 @@ high recall.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doseflow.session import fresh_dir, stored
+
 PIVOTS = 128
 POSTED_PIVOTS = 32
 RERANKED_SHARE = 0.5
-RERANKED_LEAST = 1000
 SHARD_ROWS = 8192
 QUERY_ROWS = 4096
 
@@ -91,53 +93,70 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     Both tables hold vec_id and embedding, as :func:`usable_vectors` returns them, all of
     one length.  Nearness is the inner product in double precision, ties go to the smaller
     vec_id, and a query never finds its own vec_id.  Empty tables give no rows.
+
+    The vectors are stored once and never move: blocks of queries are sent to them.
     """
-    distinct = vectors.groupBy("embedding").agg(F.min(F.xxhash64("vec_id")).alias("at"))
+    shape = "query_id long, rank int, vec_id long, score double"
+    rows = stored(vectors.select("vec_id", "embedding"), "vectors")
+    distinct = rows.groupBy("embedding").agg(F.min(F.xxhash64("vec_id")).alias("at"))
     sample = distinct.orderBy("at").limit(pivots).select("embedding").toArrow()
-    shape = "query_id long, vec_id long, score double"
-    if not sample.num_rows:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shared = spark.sparkContext.broadcast(_matrix(sample["embedding"]))
-    shards = math.ceil(vectors.count() / SHARD_ROWS)
-    blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
-
-    def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return table.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
-                            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-        if shard.num_rows and block.num_rows:
-            shard = shard.sort_by("vec_id")
-            ids, asked = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-            index = PermutationIndex.build(_matrix(shard["embedding"]), shared.value, posted)
-            wanted = _matrix(block["embedding"])
-            count = max(math.ceil(reranked * len(ids)), RERANKED_LEAST, 4 * k)
-            for query, vector, order in zip(asked, wanted, nearest_pivots(wanted, shared.value, posted)):
-                rows = index.candidates(order, count)
-                rows = rows[ids[rows] != query]
-                scores = index.vectors[rows] @ vector
-                best = _top(scores, min(k, len(rows))) if len(rows) else rows
-                found["query_id"] += [query] * len(best)
-                found["vec_id"] += ids[rows[best]].tolist()
-                found["score"] += scores[best].tolist()
-        return pa.table({"query_id": pa.array(found["query_id"], pa.int64()),
-                         "vec_id": pa.array(found["vec_id"], pa.int64()),
-                         "score": pa.array(found["score"], pa.float64())})
-
-    left = dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
-    right = dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
-    found = left.cogroup(right).applyInArrow(search, shape)
+    blocks = math.ceil(queries.count() / QUERY_ROWS)
+    if not sample.num_rows or not blocks:
+        return spark.createDataFrame([], shape)
+    shared_pivots = _matrix(sample["embedding"])
+    out = fresh_dir(spark, "neighbours")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
-
-
-def _top(scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k largest scores, ties to the first."""
+    for block in range(blocks):
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "embedding").toArrow()
+        if not asked.num_rows:
+            continue
+        shared = spark.sparkContext.broadcast((asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), shared_pivots))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, wanted, near = shared.value
+            orders = nearest_pivots(wanted, near, posted)
+            best_ids = [np.empty(0, np.int64)] * len(ids)
+            best_scores = [np.empty(0)] * len(ids)
+            for shard in _shards(batches):
+                shard = shard.sort_by("vec_id")
+                own = shard["vec_id"].to_numpy()
+                index = PermutationIndex.build(_matrix(shard["embedding"]), near, posted)
+                count = max(math.ceil(reranked * len(own)), k)
+                for i, (query, vector, order) in enumerate(zip(ids, wanted, orders)):
+                    found = index.candidates(order, count)
+                    found = found[own[found] != query]
+                    names = np.append(best_ids[i], own[found])
+                    scores = np.append(best_scores[i], index.vectors[found] @ vector)
+                    if len(names):
+                        first = _top(scores, names, min(k, len(names)))
+                        best_ids[i], best_scores[i] = names[first], scores[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, [len(b) for b in best_ids])), pa.array(np.concatenate(best_ids)),
+                 pa.array(np.concatenate(best_scores))], ["query_id", "vec_id", "score"])
+
+        found = rows.mapInArrow(search, "query_id long, vec_id long, score double")
+        found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score").write.parquet(f"{out}/block={block}")
+    return spark.read.schema(shape).parquet(f"{out}/block=*")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task in tables of about SHARD_ROWS, each of which gets its own index."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= SHARD_ROWS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
+def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k largest scores, largest first, ties to the smaller id."""
     least = np.partition(scores, len(scores) - k)[len(scores) - k]
     among = np.flatnonzero(scores >= least)
-    return among[np.argsort(-scores[among], kind="stable")[:k]]
+    return among[np.lexsort((ids[among], -scores[among]))[:k]]
 
 
 def run_nearest_vectors(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:

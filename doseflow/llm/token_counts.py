@@ -123,7 +123,10 @@ def count_tokens(spark: SparkSession, text: Column, model: str | None = None) ->
 def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters and unigram pieces of every document: doc_id, n_chars, n_tokens.
 
-    The counts tell how large a training set is and which documents tokenize badly.
+    The counts tell how large a training set is and which documents tokenize badly.  The pieces
+    and scores come from a BPE vocabulary file, whose scores are merge ranks.  So a count is that
+    of the best-scored segmentation into these pieces; the file's own BPE tokenizer, which
+    merges greedily, gives somewhat fewer.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
