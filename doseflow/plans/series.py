@@ -22,7 +22,7 @@ from doseflow.plans.forecasts import next_month_forecasts, window_daily_female_d
 from doseflow.sources.tables import Tables
 
 LEAST_DAYS = 14
-DRAWS, SEED, LEAST_RANGE_DAYS = 4000, 1, 10
+DRAWS, SEED, LEAST_RANGE_DAYS = 2000, 1, 10
 
 
 def every_day(daily: DataFrame, keys: list[str], day: str, value: str) -> DataFrame:
