@@ -3,25 +3,23 @@
 Every job takes a streaming DataFrame (typically a file source on a landing
 folder), writes to exactly-once sinks with a checkpoint, and has a reader
 that returns the job's current result.  Running totals use Spark's state
-store in update mode and a merge-on-read keyed sink; emit-once jobs use
-event-time watermarks in append mode.  Restarting from the same checkpoint
+store in update mode and a merge-on-read keyed sink; emit-once jobs wait until
+event time has passed a day or session.  Restarting from the same checkpoint
 resumes after the last committed micro-batch.
 
-Heartbeats: in the two emit-once jobs a row whose key is null only advances
+Heartbeats: in the emit-once jobs a row whose key is null only advances
 event time (it closes days or sessions that are past their grace period) and
 is otherwise ignored; feeds use it to mark the end of their input.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from doseflow.functions.calendar import DAY_MICROS, days_in_month, month_start
+from doseflow.functions.calendar import days_in_month, month_start, utc_day
 from doseflow.functions.numeric import null_as_zero_sum, truncating_div
 from doseflow.operators.keyed import CELL_KEY
 from doseflow.operators.relational import filter_date_range
@@ -33,6 +31,7 @@ from doseflow.plans.quality import LATEST_REPORTS_SCHEMA, latest_daily_reports
 from doseflow.sinks.keyed_log import keyed_log_writer, read_keyed, read_log, write_batch
 from doseflow.sources.feed import accepted_rows, classify_lines, rejected_lines
 from doseflow.sources.tables import ADMINISTRATIONS
+from doseflow.streaming.closing import closing_writer
 
 GRACE_DAYS = 7
 SESSION_GAP = "35 hours 59 minutes 59 seconds 999 milliseconds 999 microseconds"
@@ -68,73 +67,81 @@ def read_daily_area_doses(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ closed days with grace period
 
-CLOSED_SCHEMA = DAILY_SCHEMA
-_CLOSED_STATE = T.StructType([T.StructField("rows", T.LongType()),
-                              T.StructField("doses", T.LongType())])
-
-
-def _on_time(grace_days: int):
-    limit = (F.unix_date("admin_day").cast("long") + grace_days + 1) * F.lit(DAY_MICROS)
-    return F.unix_micros("loaded_at") < limit
-
-
-def _close_days(grace_days: int):
-    def close(key, batches, state: GroupState):
-        day, area = key
-        if state.hasTimedOut:
-            rows, doses = state.get
-            state.remove()
-            yield pd.DataFrame({"admin_day": [day], "area_code": [area], "rows": [rows],
-                                "doses": [doses]})
-            return
-        rows, doses = state.get if state.exists else (0, 0)
-        for pdf in batches:
-            rows += len(pdf)
-            doses += int(pdf["doses"].sum())
-        state.update((rows, doses))
-        close_ms = (pd.Timestamp(day).value // 1_000_000) + (grace_days + 1) * 86_400_000
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-    return close
-
-
-def start_daily_area_doses_watermarked(source: DataFrame, out: str, late_out: str,
-                                       checkpoint: str, grace_days: int = GRACE_DAYS,
-                                       trigger: dict | None = None,
-                                       load_disorder: str = "8 days"
-                                       ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Emit each (day, area) once, after ``grace_days`` past the day; divert later rows.
-
-    A row counts when ``loaded_at`` is before the day's midnight UTC plus
-    ``grace_days + 1`` days.  Counted rows are summed in per-key state that
-    times out when the load-time watermark passes that instant; the row is
-    then emitted once, in append mode.  Later rows go to the side table.
-    ``load_disorder`` is how far behind the newest load time a row may still
-    arrive and still count (the watermark delay); days close that much later.
+def start_daily_area_doses_watermarked(source: DataFrame, out: str, checkpoint: str, grace_days: int = GRACE_DAYS,
+                                       trigger: dict | None = None, disorder_days: int = 8) -> StreamingQuery:
+    """Emit each (day, area) once, ``grace_days`` after the day ends; later rows go to a side table.
+
+    ``disorder_days`` is how many days behind the newest load a row may still arrive and
+    count; days close that much later.
     """
-    keyed = F.col("admin_day").isNotNull()
-    late = (source.where(keyed & ~_on_time(grace_days))
-            .select(*ADMINISTRATIONS.fieldNames()))
-    late_q = _start(late, "append", checkpoint + "/late", trigger, path=late_out)
-    counted = (row_doses(source).withWatermark("loaded_at", load_disorder)
-               .where(F.when(F.col("loaded_at").isNotNull(), keyed & _on_time(grace_days)))
-               .select("admin_day", "area_code", "doses", "loaded_at"))
-    closed = counted.groupBy("admin_day", "area_code").applyInPandasWithState(
-        _close_days(grace_days), CLOSED_SCHEMA, _CLOSED_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    main_q = _start(closed, "append", checkpoint + "/closed", trigger, path=out)
-    return main_q, late_q
-
-
-def read_daily_area_doses_watermarked(spark: SparkSession, out: str, late_out: str) -> DataFrame:
+    rows = row_doses(source).withColumns({"feed": F.lit("detail"), "arrived": F.col("loaded_at"),
+                                          "closes_on": F.date_add("admin_day", grace_days + 1)})
+    sums = [F.count(F.lit(1)).alias("rows"), F.sum("doses").alias("doses")]
+    close = closing_writer(out, ["detail"], disorder_days,
+                           lambda counted: counted.groupBy("closes_on", "admin_day", "area_code").agg(*sums),
+                           lambda due: due.groupBy("admin_day", "area_code").agg(F.sum("rows").alias("rows"),
+                                                                                 F.sum("doses").alias("doses")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        late = batch.where(F.col("closes_on") <= utc_day("arrived"))
+        write_batch(late.select(*ADMINISTRATIONS.fieldNames()), f"{out}/late", batch_id)
+        close(batch, batch_id)
+    return _start(rows, "append", checkpoint, trigger, write)
+
+
+def read_daily_area_doses_watermarked(spark: SparkSession, out: str) -> DataFrame:
     """Closed days with the number of rows that arrived too late for them."""
-    closed = spark.read.schema(CLOSED_SCHEMA).parquet(out)
-    late = (spark.read.schema(ADMINISTRATIONS).parquet(late_out)
+    closed = read_log(spark, f"{out}/closed", DAILY_SCHEMA)
+    late = (read_log(spark, f"{out}/late", ADMINISTRATIONS)
             .groupBy("admin_day", "area_code").agg(F.count(F.lit(1)).alias("late_rows")))
     return (closed.join(late, ["admin_day", "area_code"], "left")
             .select("admin_day", "area_code", "rows", "doses",
                     F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))
 
 
+# ------------------------------------------------------------------ both feeds side by side
+
+MATCHES_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("area_code", T.StringType()),
+    T.StructField("detail", T.LongType()), T.StructField("reported", T.LongType()),
+    T.StructField("missing", T.StringType())])
+
+
+def start_report_matches(admin: DataFrame, daily: DataFrame, out: str, checkpoint: str, grace_days: int = GRACE_DAYS,
+                         trigger: dict | None = None, disorder_days: int = 8) -> StreamingQuery:
+    """Pair the doses of both feeds per (day, area), each once, ``grace_days`` after the day ends.
+
+    Of an office's submissions only the latest that came in time counts.  A day closes when
+    both feeds have passed it, so it doesn't matter which one runs ahead.
+    """
+    closes = F.date_add("day", grace_days + 1).alias("closes_on")
+    detail = row_doses(admin).select(
+        F.lit("detail").alias("feed"), F.col("loaded_at").alias("arrived"), F.col("admin_day").alias("day"), "area_code",
+        F.lit(None).cast("long").alias("office_id"), "doses").select("*", closes)
+    reports = daily.select(
+        F.lit("reports").alias("feed"), F.col("received_at").alias("arrived"), F.col("report_day").alias("day"), "area_code",
+        "office_id", F.col("total").alias("doses")).select("*", closes)
+    party = ["day", "area_code", "feed", "office_id"]
+
+    def reduce(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("closes_on", *party).agg(F.sum("doses").alias("sum"), F.max(F.struct("arrived", "doses")).alias("latest"))
+
+    def pair(due: DataFrame) -> DataFrame:
+        parties = due.groupBy(*party).agg(F.sum("sum").alias("sum"), F.max("latest").alias("latest"))
+        both = parties.groupBy("day", "area_code").agg(
+            F.sum(F.when(F.col("feed") == "detail", F.col("sum"))).alias("detail"),
+            F.sum(F.when(F.col("feed") == "reports", F.coalesce("latest.doses", F.lit(0)))).alias("reported"))
+        return both.withColumn("missing", F.when(F.col("detail").isNull(), "detail")
+                               .when(F.col("reported").isNull(), "reports").otherwise("none"))
+
+    return _start(detail.unionByName(reports), "append", checkpoint, trigger,
+                  closing_writer(out, ["detail", "reports"], disorder_days, reduce, pair))
+
+
+def read_report_matches(spark: SparkSession, out: str) -> DataFrame:
+    return read_log(spark, f"{out}/closed", MATCHES_SCHEMA).drop("batch_id")
+
+
 # ------------------------------------------------------------------ hourly load volume
 
 HOURLY_SCHEMA = T.StructType([

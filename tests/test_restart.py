@@ -20,7 +20,7 @@ from doseflow.plans.incremental import load_batch, load_incremental, read_target
 from doseflow.operators.keyed import upsert_cells
 from doseflow.sinks import keyed
 from doseflow.sinks.keyed_log import keyed_log_writer, read_keyed
-from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES, Tables
+from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES, SCHEMAS, Tables
 from doseflow.streaming import jobs
 from doseflow.streaming.sinks import run_to_completion
 
@@ -62,18 +62,11 @@ def test_stream_restart_resumes_without_loss_or_double_count(spark):
     assert got == want
 
 
-def start_closed_days(src, out, checkpoint):
-    main, late = jobs.start_daily_area_doses_watermarked(src, out + "/days", out + "/late", checkpoint,
-                                                         load_disorder="60 days")
-    run_to_completion(late)
-    return main
-
-
 @pytest.mark.parametrize("start,read", [
     (lambda *a: jobs.start_dedup_administrations(*a, load_disorder="60 days"), jobs.read_dedup_administrations),
     (jobs.start_hourly_load_volume, jobs.read_hourly_load_volume),
     (jobs.start_running_area_totals, jobs.read_running_area_totals),
-    (start_closed_days, lambda s, out: jobs.read_daily_area_doses_watermarked(s, out + "/days", out + "/late")),
+    (lambda *a: jobs.start_daily_area_doses_watermarked(*a, disorder_days=60), jobs.read_daily_area_doses_watermarked),
 ], ids=["dedup", "hourly", "running", "closed_days"])
 def test_stopped_streams_end_like_whole_runs(spark, start, read):
     """Rows come out of order, within the allowed disorder; the last one only moves time on."""
@@ -95,6 +88,47 @@ def test_stopped_streams_end_like_whole_runs(spark, start, read):
     assert results[0] == results[1] and set(results[0].values()) == {1}
 
 
+def start_matches(src, out, checkpoint):
+    detail = src.sparkSession.readStream.schema(ADMINISTRATIONS).option("maxFilesPerTrigger", 1).parquet(out + "/../detail")
+    return jobs.start_report_matches(detail, src, out, checkpoint, disorder_days=400)
+
+
+def start_monthly(src, out, checkpoint):
+    sites = src.sparkSession.createDataFrame([(i, f"A{i % 3}") for i in range(9)], "site_id long, area_code string")
+    return jobs.start_monthly_site_average(sites, src, out, checkpoint)
+
+
+@pytest.mark.parametrize("table,time,start,read", [
+    ("daily_totals", "received_at", jobs.start_latest_daily_reports, jobs.read_latest_daily_reports),
+    ("daily_totals", "received_at", lambda *a: jobs.start_office_sessions(*a, receipt_disorder="400 days"), jobs.read_office_sessions),
+    ("daily_totals", "received_at", start_monthly, jobs.read_monthly_site_average),
+    ("daily_totals", "received_at", start_matches, jobs.read_report_matches),
+    ("cell_writes", "written_at", jobs.start_cell_upsert, jobs.read_cell_upsert),
+    ("feed_lines", None, lambda s, out, ck: jobs.start_feed_ingest(s, out, out + "/../bad", ck), jobs.read_feed_accepted),
+], ids=["latest_reports", "sessions", "monthly_average", "matches", "cell_upsert", "feed_ingest"])
+def test_streams_resume_where_they_stopped(spark, sf0001, table, time, start, read):
+    """A stream stopped between two deliveries ends like one that never stopped."""
+    rows = getattr(Tables(spark, sf0001), table).limit(300).toArrow().to_pylist()
+    rows = [tuple(r.values()) for r in rows]
+    if table == "daily_totals":  # few areas, so that groups have several rows
+        rows = [(r[0], f"A{r[7] % 3}", *r[2:]) for r in rows]
+    last = tuple(dt.datetime(2100, 1, 1, tzinfo=UTC) if name == time else None for name in SCHEMAS[table].fieldNames())
+    heartbeat = [last] if table == "daily_totals" else []
+    results = []
+    for stops in (0, 1):
+        base = tempfile.mkdtemp(prefix="resume-test-")
+        stage(spark, [*admin_rows(), (None,) * 11 + (dt.datetime(2100, 1, 1, tzinfo=UTC), None, None)], base + "/detail")
+        for part in (rows[:150], rows[150:] + heartbeat):
+            spark.createDataFrame(part, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(base + "/land")
+            if stops:
+                src = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(base + "/land")
+                run_to_completion(start(src, base + "/out", base + "/ck"))
+        src = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(base + "/land")
+        run_to_completion(start(src, base + "/out", base + "/ck"))
+        results.append(Counter(str(r) for r in read(spark, base + "/out").collect()))
+    assert results[0] == results[1] and results[0] and set(results[0].values()) == {1}
+
+
 def test_rows_beyond_the_allowed_disorder_raise_an_error(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     rows = sorted(admin_rows(), key=lambda r: r[11], reverse=True)
@@ -103,6 +137,8 @@ def test_rows_beyond_the_allowed_disorder_raise_an_error(spark):
     src = spark.readStream.schema(ADMINISTRATIONS).option("maxFilesPerTrigger", 1).parquet(base + "/land")
     with pytest.raises(RuntimeError, match="disorder"):
         run_to_completion(jobs.start_dedup_administrations(src, base + "/out", base + "/ck"))
+    with pytest.raises(Exception, match="disorder"):
+        run_to_completion(jobs.start_daily_area_doses_watermarked(src, base + "/days", base + "/ck2", disorder_days=0))
 
 
 def test_replayed_micro_batch_changes_nothing(spark):
