@@ -1,9 +1,9 @@
 """Format reply trees as training conversations, and read formatted conversations back.
 
-Messages form trees: each replies to a parent.  Self-joins that double the known part of
-every path enumerate all root-to-leaf paths in a number of rounds that grows with the
-logarithm of the depth.  Branches are ranked by their mean score, and each chosen path
-becomes one text with marked turns and a loss mask over what the assistant says.
+Messages form trees: each replies to a parent.  Self-joins that double the steps towards the
+root follow all root-to-leaf paths in a number of rounds that grows with the logarithm of
+the depth.  Branches are ranked by their mean score; only the chosen paths are then walked
+and become one text each, with marked turns and a loss mask over what the assistant says.
 """
 
 from __future__ import annotations
@@ -47,37 +47,56 @@ def replies_of_conversations(conversations: DataFrame) -> DataFrame:
                            "role", "text", F.lit(0.0).alias("score"))
 
 
-def enumerate_paths(messages: DataFrame) -> DataFrame:
-    """(tree, leaf, path, score): every root-to-leaf path, as message ids from the root down.
+def _on(tree: str, message: str) -> Column:
+    """Join condition with the columns ``t`` and ``m`` of another table."""
+    return F.col("t").eqNullSafe(F.col(tree)) & (F.col("m") == F.col(message))
+
+
+def climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Scores of all paths, and jumps by which any path can be walked.
 
     ``messages`` has one row per (tree, message), with parent and score.  A message whose
-    parent is null or missing starts a path; a null score counts as zero.  The score of a
-    path is the mean of its messages.  Replies that form a cycle raise a ValueError.
+    parent is null or missing starts a path; a null score counts as zero.  Replies that form
+    a cycle raise a ValueError.
+
+    Returns (tree, leaf, score) with the mean score of each root-to-leaf path, and for every
+    power of two the table (tree, message, above) of messages that have an ancestor so many
+    steps up.  Each self-join doubles the steps; no row ever holds a path.
     """
     ensure_checkpoint_dir(messages.sparkSession)
-    nodes = messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
-    parents = nodes.select("tree", F.col("parent").alias("message")).where("message IS NOT NULL").distinct()
-    waiting = nodes.select("tree", "message", F.col("parent").alias("above"),
-                           F.array("message").alias("path"), "score").checkpoint()
-    complete = waiting.where("above IS NULL")
-    waiting = waiting.where("above IS NOT NULL")
-    rounds = 0
+    nodes = messages.select("tree", "message", F.col("parent").alias("above"), F.coalesce("score", F.lit(0.0)).alias("total"),
+                            F.lit(1).alias("steps")).checkpoint()
+    complete, waiting = nodes.where("above IS NULL"), nodes.where("above IS NOT NULL")
+    jumps: list[DataFrame] = []
+    number = nodes.count()
     while not waiting.isEmpty():
-        rounds += 1
-        if rounds > 40:
+        if 1 << len(jumps) > number:  # more steps up than there are messages
             raise ValueError("Replies form a cycle")
+        jumps.append(waiting.select("tree", "message", "above"))
         upper = complete.unionByName(waiting).select(
             F.col("tree").alias("t"), F.col("message").alias("m"), F.col("above").alias("next"),
-            F.col("path").alias("head"), F.col("score").alias("more"))
-        joined = waiting.join(upper, (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("above") == F.col("m")), "left")
-        longer = joined.select("tree", "message", F.col("next").alias("above"),
-                               F.concat(F.coalesce("head", F.array().cast("array<bigint>")), "path").alias("path"),
-                               (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")).checkpoint()
+            F.col("total").alias("more"), F.col("steps").alias("further"))
+        longer = waiting.join(upper, _on("tree", "above"), "left").select(
+            "tree", "message", F.col("next").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")).checkpoint()
         complete = complete.unionByName(longer.where("above IS NULL"))
         waiting = longer.where("above IS NOT NULL")
-    inner = parents.select(F.col("tree").alias("t"), F.col("message").alias("m"))
-    leaves = complete.join(inner, (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("message") == F.col("m")), "left_anti")
-    return leaves.select("tree", F.col("message").alias("leaf"), "path", (F.col("score") / F.size("path")).alias("score"))
+    parents = nodes.select(F.col("tree").alias("t"), F.col("above").alias("m")).where("m IS NOT NULL").distinct()
+    leaves = complete.join(parents, _on("tree", "message"), "left_anti")
+    return leaves.select("tree", F.col("message").alias("leaf"), (F.col("total") / F.col("steps")).alias("score")), jumps
+
+
+def walk(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """(tree, leaf, score, message, up) for every message of the given leaves' paths, ``up`` steps above the leaf.
+
+    The longest jumps come first, and each doubles the known messages at most.
+    """
+    known = leaves.select("*", F.col("leaf").alias("message"), F.lit(0).alias("up"))
+    for power, jump in reversed(list(enumerate(jumps))):
+        above = known.join(jump.select(F.col("tree").alias("t"), F.col("message").alias("m"), "above"), _on("tree", "message"))
+        known = known.unionByName(above.select("tree", "leaf", "score", F.col("above").alias("message"),
+                                               (F.col("up") + (1 << power)).alias("up"))).checkpoint()
+    return known
 
 
 def format_replies(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -88,14 +107,14 @@ def format_replies(messages: DataFrame, branches: int = 1) -> DataFrame:
     branches go to the smaller leaf.
     """
     best = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
-    chosen = enumerate_paths(messages).withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= branches)
-    steps = chosen.select("tree", "leaf", "score", F.posexplode("path").alias("at", "message"))
+    leaves, jumps = climb(messages)
+    chosen = leaves.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= branches).drop("_rank")
     said = messages.select(F.col("tree").alias("t"), F.col("message").alias("m"),
                            escape(F.coalesce("role", F.lit(""))).alias("role"),
                            escape(F.coalesce("text", F.lit(""))).alias("text"))
-    turns = steps.join(said, (F.col("tree").eqNullSafe(F.col("t"))) & (F.col("message") == F.col("m")))
+    turns = walk(chosen, jumps).join(said, _on("tree", "message"))
     grouped = turns.groupBy("tree", "leaf", "score").agg(
-        F.array_sort(F.collect_list(F.struct("at", "role", "text"))).alias("turns"))
+        F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("at"), "role", "text"))).alias("turns"))
     mask = F.aggregate(
         "turns", F.expr("named_struct('at', 0, 'spans', cast(array() AS array<struct<start:int,end:int>>))"),
         _next_span, lambda state: state["spans"])
