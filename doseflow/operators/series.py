@@ -6,6 +6,8 @@ a series is as long as the calendar, however many rows stand behind it.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 
@@ -90,3 +92,88 @@ def redrawn_forecasts(days: np.ndarray, values: np.ndarray, draws: int, seed: li
     weights = weights[(weights > 0).sum(axis=1) > 1]
     n, x, y, xx, xy = (weights @ np.stack([np.ones(len(days)), days, values, days * days, days * values]).T).T
     return (y * xx - x * xy) / (n * xx - x * x)
+
+
+class PairSlopes:
+    """Slopes of all pairs of points on different days, counted and selected without listing them.
+
+    Points are whole numbers: ``day``, ``value`` and ``copies`` of that point.  Sorted by day
+    and value, the partners of a point whose slope stays below a bound lie next to each other
+    on each day, so a count takes one search per point and day.
+    """
+
+    def __init__(self, day: np.ndarray, value: np.ndarray, copies: np.ndarray):
+        order = np.lexsort((value, day))
+        self.day, self.value, self.copies = day[order] - day.min(), value[order], copies[order]
+        self.least, self.range = int(value.min()), int(value.max() - value.min())
+        self.keys = self.day * (self.range + 2) + self.value - self.least
+        self.running = np.concatenate([[0], np.cumsum(self.copies)])
+        self.total = self.count(self.range + 1)
+
+    def _partners(self, gap: int, slope: float) -> tuple[int, np.ndarray]:
+        """How many points have a day ``gap`` later, and for each the end of partners up to a slope."""
+        own = np.searchsorted(self.day, self.day[-1] - gap, side="right")
+        most = np.clip(self.value[:own] - self.least + math.floor(slope * gap), -1, self.range)
+        return own, np.searchsorted(self.keys, (self.day[:own] + gap) * (self.range + 2) + most, side="right")
+
+    def count(self, slope: float) -> int:
+        """Pairs with a slope of at most ``slope``."""
+        found = 0
+        for gap in range(1, int(self.day[-1]) + 1):
+            own, end = self._partners(gap, slope)
+            first = np.searchsorted(self.day, self.day[:own] + gap)
+            found += int((self.copies[:own] * (self.running[np.maximum(end, first)] - self.running[first])).sum())
+        return found
+
+    def between(self, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+        """(slope, copies) of the pairs above ``low`` and up to ``high``."""
+        slopes, copies = [np.empty(0)], [np.empty(0, np.int64)]
+        for gap in range(1, int(self.day[-1]) + 1):
+            own, first = self._partners(gap, low)
+            number = self._partners(gap, high)[1] - first
+            left = np.repeat(np.arange(own), number)
+            right = np.arange(number.sum()) + np.repeat(first - np.cumsum(number) + number, number)
+            slopes.append((self.value[right] - self.value[left]) / gap)
+            copies.append(self.copies[left] * self.copies[right])
+        return np.concatenate(slopes), np.concatenate(copies)
+
+    def ranked(self, rank: int, listed: int) -> float:
+        """The slope of a rank, from 1; a range of at most ``listed`` pairs is narrowed down first."""
+        low, high, below, upto = -self.range - 1.0, self.range + 1.0, 0, self.total
+        a, b = np.random.default_rng(1).choice(len(self.day), (2, 20_000), p=self.copies / self.copies.sum())
+        apart = self.day[a] != self.day[b]
+        seen = (self.value[a] - self.value[b])[apart] / (self.day[a] - self.day[b])[apart]
+        guesses = [float(g) for g in np.quantile(seen, np.clip(rank / self.total + np.array([0.02, -0.02]), 0, 1))] if len(seen) else []
+        while upto - below > listed:
+            guess = guesses.pop() if guesses else (low + high) / 2
+            if not low < guess < high:
+                if (low + high) / 2 in (low, high):
+                    return high
+                continue
+            found = self.count(guess)
+            if found < rank:
+                low, below = guess, found
+            else:
+                high, upto = guess, found
+        return weighted_rank(*self.between(low, high), rank - below)
+
+
+def weighted_rank(values: np.ndarray, copies: np.ndarray, rank: int) -> float:
+    order = np.argsort(values, kind="stable")
+    return float(values[order][np.searchsorted(np.cumsum(copies[order]), rank)])
+
+
+def median_line(day: np.ndarray, value: np.ndarray, copies: np.ndarray, listed: int = 5_000_000) -> tuple[float, float] | None:
+    """(slope, value at day 0): the median slope of all pairs of points, and the median rest.
+
+    A few wrong points don't move it, as up to about a quarter of them may be off.  None if
+    all points lie on one day.
+    """
+    pairs = PairSlopes(day, value, copies)
+    if not pairs.total:
+        return None
+    middle = {(pairs.total + 1) // 2, pairs.total // 2 + 1}
+    slope = sum(pairs.ranked(rank, listed) for rank in middle) / len(middle)
+    rest, n = value - slope * day, int(copies.sum())
+    middle = {(n + 1) // 2, n // 2 + 1}
+    return slope, sum(weighted_rank(rest, copies, rank) for rank in middle) / len(middle)

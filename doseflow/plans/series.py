@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from doseflow.functions.calendar import next_month_start
 from doseflow.functions.numeric import safe_ratio
-from doseflow.operators.series import LineCosts, redrawn_forecasts, rising_fit, split_into_lines
+from doseflow.operators.series import LineCosts, median_line, redrawn_forecasts, rising_fit, split_into_lines
+from doseflow.operators.relational import filter_date_range
 from doseflow.plans.activity import row_doses
+from doseflow.plans.coverage import TARGET_DAY, WINDOW_END as REPORTS_END, WINDOW_START as REPORTS_START
 from doseflow.plans.forecasts import next_month_forecasts, window_daily_female_doses
 from doseflow.sources.tables import Tables
 
@@ -25,6 +27,11 @@ LEAST_DAYS = 14
 DRAWS, SEED, LEAST_RANGE_DAYS = 2000, 1, 10
 
 
+def dealt(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows by key in as many tasks as a shuffle has: series are small, but take time to fit."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def every_day(daily: DataFrame, keys: list[str], day: str, value: str) -> DataFrame:
     """One row per key and day from the key's first to its last day; missing days have value 0."""
     days = daily.groupBy(*keys).agg(F.explode(F.sequence(F.min(day), F.max(day))).alias(day))
@@ -106,11 +113,36 @@ def forecast_intervals(admin: DataFrame, draws: int = DRAWS, seed: int = SEED) -
     target = next_month_start("admin_day")
     days = window_daily_female_doses(admin).select(
         target.alias("target_day"), "age_band", "area", F.datediff("admin_day", target).alias("before"), "female_doses")
-    ranges = days.groupBy(*group).applyInPandas(
+    ranges = dealt(days, group).groupBy(*group).applyInPandas(
         redraw, "target_day date, age_band string, area string, low double, high double")
     return next_month_forecasts(admin).join(ranges, group, "left")
 
 
+def robust_area_trend(daily: DataFrame, start: str = REPORTS_START, end: str = REPORTS_END,
+                      target: str = TARGET_DAY) -> DataFrame:
+    """(area, n, slope, forecast): the trend of reported doses that a few wrong reports can't distort.
+
+    The slope is the median over all pairs of reports, the forecast the median of what the
+    slope leaves, at ``target``.  Both are null if all reports are of one day.  Equal reports
+    are counted first, so an area brings its days times their different totals to its task,
+    not its reports.
+    """
+    before = F.datediff("report_day", F.lit(target).cast("date"))
+    points = (filter_date_range(daily, "report_day", start, end).where(F.col("total").isNotNull())
+              .groupBy(F.col("area_name").alias("area"), before.alias("day"), "total").agg(F.count(F.lit(1)).alias("copies")))
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        day, total, copies = (part[c].to_numpy(np.int64) for c in ("day", "total", "copies"))
+        slope, forecast = median_line(day, total, copies) or (None, None)
+        return pd.DataFrame({"area": part["area"].iloc[:1], "n": copies.sum(), "slope": slope, "forecast": forecast})
+
+    return dealt(points, ["area"]).groupBy("area").applyInPandas(fit, "area string, n long, slope double, forecast double")
+
+
+def run_robust_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return robust_area_trend(Tables(spark, data_dir).daily_totals)
+
+
 def run_dose_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dose_level_shifts(Tables(spark, data_dir).administrations)
 

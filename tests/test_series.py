@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doseflow.operators.series import redrawn_forecasts, rising_fit, split_into_lines
+from doseflow.operators.series import median_line, redrawn_forecasts, rising_fit, split_into_lines
 from doseflow.plans import disclosure, overlap, series
 from tests.oracle import duck
 
@@ -44,6 +44,36 @@ def test_split_is_the_cheapest(values, least, penalty):
     assert split_into_lines(np.array(values), least, penalty) == first[1]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(-9, 0), st.sampled_from([0, 1, 2, 7, 500, -3])), min_size=1, max_size=25), st.sampled_from([0, 5, 10 ** 6]))
+def test_median_line_equals_all_pairs(points, listed):
+    kinds = sorted(set(points))
+    day, value = np.array(kinds).T
+    found = median_line(day, value, np.array([points.count(k) for k in kinds]), listed)
+    slopes = [(b[1] - a[1]) / (b[0] - a[0]) for a, b in itertools.combinations(points, 2) if a[0] != b[0]]
+    if not slopes:
+        assert found is None
+        return
+    slope = np.median(slopes)
+    assert found == pytest.approx((slope, np.median([y - slope * x for x, y in points])))
+
+
+def test_robust_trend_equals_all_pairs_on_the_table(spark, sf001):
+    points: dict = {}
+    for area, day, total in duck(sf001).execute(
+            "SELECT area_name, report_day - DATE '2021-06-01', total FROM daily_totals "
+            "WHERE report_day BETWEEN '2020-12-27' AND '2021-05-31' AND total IS NOT NULL").fetchall():
+        points.setdefault(area, []).append((day, total))
+    found = {r.area: r for r in series.run_robust_area_trend(spark, sf001).collect()}
+    assert found.keys() == points.keys()
+    for area, own in points.items():
+        x, y = np.array(own, dtype=float).T
+        i, j = np.triu_indices(len(x), 1)
+        apart = x[i] != x[j]
+        slope = np.median((y[j] - y[i])[apart] / (x[j] - x[i])[apart])
+        assert (found[area].n, found[area].slope, found[area].forecast) == pytest.approx((len(x), slope, np.median(y - slope * x)))
+
+
 def test_level_shifts_of_a_made_up_area(spark):
     first = dt.date(2021, 1, 1)
     doses = [100 + 2 * i for i in range(40)] + [400 - i for i in range(30)]
