@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doseflow.functions.render import long_text, render_members, shortest_double
-from doseflow.operators.keyed import (keyed_cells, number_rows, row_view,
+from doseflow.operators.keyed import (keyed_cells, number_rows, row_view, scan_cells,
                                       upsert_cells, write_conflicts)
 from doseflow.plans.clusters import ALGORITHMS, coverage_clusters
 from doseflow.plans.coverage import area_coverage
 from doseflow.plans.forecasts import (TOP_AREA_FORECASTS_REPORT_SQL, top_area_forecasts,
                                       top_area_forecasts_report)
-from doseflow.plans.monthly import (MONTHLY_SITE_AVERAGE_REPORT_SQL, monthly_site_average,
-                                    monthly_site_average_report)
+from doseflow.plans.monthly import (MONTHLY_SITE_AVERAGE_REPORT_SQL, MONTHLY_SITE_AVERAGE_SQL,
+                                    monthly_site_average, monthly_site_average_report)
 from doseflow.session import dataset_dir
 from doseflow.sinks import keyed, snapshots
 from doseflow.sources.tables import CELL_WRITES, Tables
@@ -44,6 +44,22 @@ def keyed_cells_forecasts(report: DataFrame) -> DataFrame:
                        {"Age": F.col("age_band"), "#Vaccinations": long_text("forecast")})
 
 
+def published_average_audit(cells: DataFrame, averages: DataFrame) -> DataFrame:
+    """(row_key, published, expected, status): published monthly averages against newly computed ones.
+
+    ``cells`` are the current cells of all keyed tables, ``averages`` the monthly site average.
+    status is match, differs, missing (not published) or surplus (no longer backed by data).
+    """
+    published = scan_cells(cells, "monthly_site_average", FAMILY, "AVG Vaccinations").select(
+        "row_key", F.struct("value").alias("p"))
+    expected = keyed_cells(averages, ["month", "area"], FAMILY, {"AVG Vaccinations": "avg_per_site"}).select(
+        "row_key", F.struct("value").alias("e"))
+    status = (F.when(F.col("p").isNull(), "missing").when(F.col("e").isNull(), "surplus")
+              .when(F.col("p.value").eqNullSafe(F.col("e.value")), "match").otherwise("differs"))
+    return published.join(expected, "row_key", "full").select(
+        "row_key", F.col("p.value").alias("published"), F.col("e.value").alias("expected"), status.alias("status"))
+
+
 def replace_and_scan(spark: SparkSession, root: str,
                      tables: dict[str, tuple[list[str], DataFrame]]) -> DataFrame:
     """Drop, recreate and load each table, then scan all of them back with their names."""
@@ -176,6 +192,11 @@ def run_cell_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_conflicts(Tables(spark, data_dir).cell_writes)
 
 
+def run_published_average_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return published_average_audit(_upserted(spark, data_dir), monthly_site_average(t.sites, t.daily_totals))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, tables
 # as views under their names); tests compare the jobs above with them.
@@ -234,3 +255,14 @@ KEYED_TABLE_REPLACE_SQL = """
 SELECT 'monthly_site_average' AS table_name, * FROM (""" + KEYED_CELLS_MONTHLY_SQL + """)
 UNION ALL
 SELECT 'top_area_forecasts', * FROM (""" + KEYED_CELLS_FORECASTS_SQL + ")"
+
+PUBLISHED_AVERAGE_AUDIT_SQL = "WITH " + _LATEST_CELLS_CTE + """,
+p AS (SELECT row_key, value FROM latest WHERE table_name = 'monthly_site_average'
+      AND family = 'Administrations' AND qualifier = 'AVG Vaccinations'),
+e AS (SELECT strftime(month, '%Y-%m-%d') || ' ' || area AS row_key, CAST(avg_per_site AS VARCHAR) AS value
+      FROM (""" + MONTHLY_SITE_AVERAGE_SQL + """))
+SELECT row_key, p.value AS published, e.value AS expected,
+       CASE WHEN p.value = e.value THEN 'match' WHEN p.value IS NULL THEN 'missing'
+            WHEN e.value IS NULL THEN 'surplus' ELSE 'differs' END AS status
+FROM p FULL JOIN e USING (row_key)
+"""

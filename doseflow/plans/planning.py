@@ -1,4 +1,4 @@
-"""Planning figures from the detail feed: daily outlook, days to a target, dose intervals.
+"""Planning figures from the detail feed: daily outlook, days to a target, dose intervals, second doses due.
 
 Each job reduces the detail rows to daily or weekly aggregates first; windows and
 lookups only meet those.
@@ -96,6 +96,32 @@ def dose_interval_estimate(admin: DataFrame) -> DataFrame:
                         F.when(known, F.datediff("admin_day", "since")).alias("interval_days"))
 
 
+def second_dose_demand(admin: DataFrame, end: str = FIT_END, until: str = OUTLOOK_END) -> DataFrame:
+    """(area_code, supplier, day, interval_days, due, given) for every day after ``end`` up to ``until``.
+
+    People are taken to get their second dose as long after the first one as those at the
+    pair's latest day up to ``end``.  ``due`` is null when that interval is unknown, or leads
+    back to a day after ``end``.  ``given`` is there for comparison only.
+    """
+    pair = ["area_code", "supplier"]
+    last = F.lit(end).cast("date")
+    daily = admin.where(F.col("admin_day") <= F.lit(until).cast("date")).groupBy(*pair, "admin_day").agg(
+        F.sum(null_as_zero_sum("first_doses")).alias("first_doses"),
+        F.sum(null_as_zero_sum("second_doses")).alias("second_doses"))
+    doses = daily.groupBy(*pair).agg(
+        F.map_from_entries(F.collect_list(F.struct("admin_day", F.struct("first_doses", "second_doses")))).alias("doses"))
+    latest = dose_interval_estimate(daily.where(F.col("admin_day") <= last)).groupBy(*pair).agg(
+        F.max_by("interval_days", "admin_day").alias("interval_days"))
+    ahead = latest.join(doses, pair).withColumn(
+        "day", F.explode(F.sequence(F.date_add(last, 1), F.lit(until).cast("date"))))
+    since = F.date_sub("day", F.col("interval_days"))
+    nothing = F.lit(0).cast("long")
+    return ahead.select(
+        *pair, "day", "interval_days",
+        F.when(since <= last, F.coalesce(F.try_element_at("doses", since)["first_doses"], nothing)).alias("due"),
+        F.coalesce(F.try_element_at("doses", F.col("day"))["second_doses"], nothing).alias("given"))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -112,6 +138,10 @@ def run_dose_interval_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return dose_interval_estimate(Tables(spark, data_dir).administrations)
 
 
+def run_second_dose_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return second_dose_demand(Tables(spark, data_dir).administrations)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DAYS_TO_COVERAGE_TARGET_SQL = """
@@ -144,3 +174,17 @@ SELECT area_code, supplier, admin_day, cum_first, cum_second, cum_first - cum_se
        CASE WHEN cum_second > 0 THEN CAST(admin_day - since AS INTEGER) END AS interval_days
 FROM l
 """
+
+SECOND_DOSE_DEMAND_SQL = "WITH i AS (" + DOSE_INTERVAL_ESTIMATE_SQL + """),
+latest AS (
+  SELECT area_code, supplier, interval_days FROM i WHERE admin_day <= DATE '2021-05-31'
+  QUALIFY row_number() OVER (PARTITION BY area_code, supplier ORDER BY admin_day DESC) = 1),
+days AS (SELECT CAST(unnest(generate_series(DATE '2021-06-01', DATE '2021-06-30', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT area_code, supplier, day, interval_days,
+       CASE WHEN day - interval_days <= DATE '2021-05-31' THEN CAST(coalesce(
+         (SELECT sum(first_doses) FROM administrations a WHERE a.area_code = l.area_code AND a.supplier = l.supplier
+            AND a.admin_day = day - interval_days), 0) AS BIGINT) END AS due,
+       CAST(coalesce((SELECT sum(second_doses) FROM administrations a WHERE a.area_code = l.area_code
+            AND a.supplier = l.supplier AND a.admin_day = day), 0) AS BIGINT) AS given
+FROM latest l CROSS JOIN days
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from doseflow.plans import activity, clusters, coverage, curation, dashboard, export, feed, \
+from doseflow.plans import activity, clusters, completion, coverage, curation, dashboard, export, feed, \
     forecasts, history, incremental, monthly, planning, quality
 from tests.oracle import assert_same, duck
 
@@ -82,6 +82,10 @@ CASES = [
     (dashboard.run_campaign_dashboard_totals, dashboard.CAMPAIGN_DASHBOARD_TOTALS_SQL),
     (history.run_report_revision_history, history.REPORT_REVISION_HISTORY_SQL),
     (history.run_cell_value_history, history.CELL_VALUE_HISTORY_SQL),
+    (completion.run_complete_area_reports, completion.COMPLETE_AREA_REPORTS_SQL),
+    (completion.run_nowcast_recent_doses, completion.NOWCAST_RECENT_DOSES_SQL),
+    (planning.run_second_dose_demand, planning.SECOND_DOSE_DEMAND_SQL),
+    (export.run_published_average_audit, export.PUBLISHED_AVERAGE_AUDIT_SQL),
 ]
 
 
