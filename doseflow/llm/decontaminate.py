@@ -1,26 +1,24 @@
 """Find and remove passages of benchmark items in training documents.
 
 Texts are compared as sequences of words (runs of ASCII letters and digits and of any
-other characters beyond ASCII; A-Z equal a-z).  The n-grams of the benchmark go to every
-task as a hash set.  To look at few windows, a document is first cut into aligned blocks
-of about half a window: every window contains a whole block, so only windows around a
-block that the benchmark has are compared, word for word.  All of it runs inside one
-projection, without a shuffle of texts.
+other characters beyond ASCII; A-Z equal a-z).  To look at few windows, a document is first
+cut into aligned blocks of about half a window: every window contains a whole block, so
+only windows around a block that the benchmark has are compared, word for word.  The
+blocks and n-grams of the benchmark go to every task as hash sets while they are small;
+larger ones are shuffled, with the few words around each block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseflow.operators.relational import bounded_broadcast
 from doseflow.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 10
-#: Benchmark windows sent to the tasks at once; larger benchmarks take several passes.
-WINDOWS_PER_PASS = 50_000
+#: Blocks, passages or hits that are broadcast at most; more of them are shuffled.
+BROADCAST_ROWS = 1_000_000
 WORD = r"[0-9A-Za-z\\x{80}-\\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HITS = "array<struct<at:int,words:int,passage:string>>"
@@ -43,59 +41,47 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
         F.least(F.size("w"), F.lit(window)).alias("words")).distinct()
 
 
-def _quoted(texts: set[str]) -> str:
-    return ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in sorted(texts))
-
-
-def _hits_of_length(passages: set[str], length: int) -> str:
-    """SQL over the word array ``w``: windows of one length that are in ``passages``."""
-    block = (length + 1) // 2
-    blocks = {" ".join(words[i:i + block]) for words in (p.split(" ") for p in passages)
-              for i in range(length - block + 1)}
-    passage = f"translate(array_join(slice(w, s + 1, {length}), ' '), '{UPPER}', '{LOWER}')"
-    first, last = f"greatest(0, k * {block} - {length - block})", f"least(k * {block}, size(w) - {length})"
-    return f"""transform(array_distinct(flatten(transform(
-        filter(if(size(w) >= {length}, sequence(0, (size(w) - {block}) div {block}), array()),
-               k -> translate(array_join(slice(w, k * {block} + 1, {block}), ' '), '{UPPER}', '{LOWER}') IN ({_quoted(blocks)})),
-        k -> filter(if({last} >= {first}, sequence({first}, {last}), array()),
-                    s -> {passage} IN ({_quoted(passages)}))))),
-        s -> named_struct('at', cast(s AS int), 'words', {length}, 'passage', {passage}))"""
-
+def passage_hits(texts: DataFrame, windows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Benchmark passages in ``texts``: its columns but ``text``, and at (first word), words, passage.
 
-def _scan(text: str, passages: list[tuple[str, int]]) -> Column:
-    """Struct of the number of words of a text and its hits among some benchmark passages."""
-    by_length: dict[int, set[str]] = {}
-    for passage, length in passages:
-        by_length.setdefault(length, set()).add(passage)
-    hits = [_hits_of_length(found, length) for length, found in sorted(by_length.items())]
-    every = f"concat({', '.join(hits)})" if hits else "array()"
-    # The one-element array binds w, so that a text is cut into words once.
-    return F.expr(f"""transform(array({_words(text)}), w -> named_struct(
-        'n_words', size(w), 'hits', cast({every} AS {HITS})))[0]""")
-
-
-def _passes(windows: DataFrame, size: int) -> Iterator[list[tuple[str, int]]]:
-    rows = ((r.passage, r.words) for r in windows.select("passage", "words").distinct().toLocalIterator())
-    while part := list(islice(rows, size)):
-        yield part
+    A passage may come back more than once for the same place.
+    """
+    keys = [c for c in texts.columns if c != "text"]
+    passages = windows.select("passage", "words").distinct()
+    lengths = [r.words for r in passages.select("words").distinct().collect()]  # one per window length
+    if not lengths:
+        return texts.where("false").select(*keys, F.lit(0).alias("at"), F.lit(0).alias("words"), F.lit("").alias("passage"))
+    half, block = "(words + 1) div 2", "xxhash64(words, array_join(slice({}, {}, int(half)), ' ')) AS block"
+    wanted = (passages.selectExpr("words", f"{half} AS half", "split(passage, ' ') AS w")
+              .selectExpr("*", "explode(sequence(1, int(words - half + 1))) AS at")
+              .selectExpr(block.format("w", "at")).distinct())
+    around = (texts.select(*keys, F.translate("text", UPPER, LOWER).alias("text")).selectExpr(*keys, f"{_words('text')} AS w")
+              .select("*", F.explode(F.lit(sorted(lengths))).alias("words")).where("size(w) >= words")
+              .selectExpr("*", f"{half} AS half").selectExpr("*", "explode(sequence(0, int((size(w) - half) div half))) AS k")
+              .selectExpr(*keys, "words", block.format("w", "int(k * half + 1)"),
+                          "int(greatest(0, k * half - words + half)) AS first", "int(least(k * half, size(w) - words)) AS last", "w")
+              .selectExpr(*keys, "words", "block", "first", "last", "slice(w, first + 1, last - first + words) AS near"))
+    near = around.join(bounded_broadcast(wanted, broadcast_rows), "block").selectExpr(
+        *keys, "words", "first", "near", "explode(sequence(first, last)) AS at")
+    found = near.selectExpr(*keys, "at", "words", "array_join(slice(near, at - first + 1, words), ' ') AS passage")
+    return found.join(bounded_broadcast(passages, broadcast_rows), ["passage", "words"]).select(*keys, "at", "words", "passage")
 
 
 def find_passages(spark: SparkSession, docs: DataFrame, windows: DataFrame, text: str = "text",
-                  per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
+                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Add ``n_words`` and ``test_hits`` (first word, number of words, passage) to every row.
 
     Null and empty texts have no words and no hits.  Columns of these names are replaced.
-    A benchmark of more than ``per_pass`` windows takes one pass over the documents for
-    each such part, with the rows kept in the checkpoint folder in between.
+    Hits are joined to the rows by two hashes of the text; the rows are not shuffled while
+    at most ``broadcast_rows`` different texts have hits.
     """
-    parts = list(islice(passes := _passes(windows, per_pass), 1)) or [[]]
-    found = docs.withColumn("_scan", _scan(text, parts[0]))
-    found = found.withColumns({"n_words": F.col("_scan.n_words"), "test_hits": F.col("_scan.hits")}).drop("_scan")
-    for part in passes:
-        ensure_checkpoint_dir(spark)
-        found = found.checkpoint().withColumn(
-            "test_hits", F.concat("test_hits", _scan(text, part)["hits"]))
-    return found
+    ensure_checkpoint_dir(spark)
+    keys = {"_text_key": F.xxhash64(text), "_text_check": F.hash(text)}
+    hits = passage_hits(docs.select(F.col(text).alias("text")).withColumns(keys), windows, broadcast_rows)
+    grouped = hits.groupBy(*keys).agg(F.collect_set(F.struct("at", "words", "passage")).alias("_hits")).checkpoint()
+    found = docs.withColumns(keys).join(bounded_broadcast(grouped, broadcast_rows), [*keys], "left")
+    return found.withColumns({"n_words": F.expr(f"size({_words(text)})"),
+                              "test_hits": F.coalesce("_hits", F.expr(f"cast(array() AS {HITS})"))}).drop(*keys, "_hits")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
