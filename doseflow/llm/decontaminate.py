@@ -10,7 +10,7 @@ larger ones are shuffled, with the few words around each block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.operators.relational import bounded_broadcast
@@ -19,6 +19,8 @@ from doseflow.session import ensure_checkpoint_dir
 WINDOW_WORDS = 10
 #: Blocks, passages or hits that are broadcast at most; more of them are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Hits carry their passages, so their text is bounded too.
+HIT_CHARS = 1 << 25
 WORD = r"[0-9A-Za-z\\x{80}-\\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HITS = "array<struct<at:int,words:int,passage:string>>"
@@ -67,29 +69,34 @@ def passage_hits(texts: DataFrame, windows: DataFrame, broadcast_rows: int = BRO
     return found.join(bounded_broadcast(passages, broadcast_rows), ["passage", "words"]).select(*keys, "at", "words", "passage")
 
 
+def _text_keys(text: str) -> dict[str, Column]:
+    return {"_text_key": F.xxhash64(text), "_text_check": F.hash(text)}
+
+
 def find_passages(spark: SparkSession, docs: DataFrame, windows: DataFrame, text: str = "text",
                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Add ``n_words`` and ``test_hits`` (first word, number of words, passage) to every row.
 
     Null and empty texts have no words and no hits.  Columns of these names are replaced.
-    Hits are joined to the rows by two hashes of the text; the rows are not shuffled while
-    at most ``broadcast_rows`` different texts have hits.
+    Hits are joined to the rows by two hashes of the text.
     """
     ensure_checkpoint_dir(spark)
-    keys = {"_text_key": F.xxhash64(text), "_text_check": F.hash(text)}
-    hits = passage_hits(docs.select(F.col(text).alias("text")).withColumns(keys), windows, broadcast_rows)
+    keys = _text_keys(text)
+    hits = passage_hits(docs.select(F.col(text).alias("text"), *[c.alias(k) for k, c in keys.items()]), windows, broadcast_rows)
     grouped = hits.groupBy(*keys).agg(F.collect_set(F.struct("at", "words", "passage")).alias("_hits")).checkpoint()
-    found = docs.withColumns(keys).join(bounded_broadcast(grouped, broadcast_rows), [*keys], "left")
-    return found.withColumns({"n_words": F.expr(f"size({_words(text)})"),
-                              "test_hits": F.coalesce("_hits", F.expr(f"cast(array() AS {HITS})"))}).drop(*keys, "_hits")
+    counted = docs.withColumns({**keys, "n_words": F.expr(f"size({_words(text)})")})
+    found = counted.join(bounded_broadcast(grouped, broadcast_rows, HIT_CHARS), [*keys], "left")
+    return found.withColumn("test_hits", F.coalesce("_hits", F.expr(f"cast(array() AS {HITS})"))).drop(*keys, "_hits")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
-                        window: int = WINDOW_WORDS) -> DataFrame:
+                        window: int = WINDOW_WORDS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The documents without any benchmark window, with the columns they came with."""
-    found = find_passages(spark, docs.select(F.struct("*").alias("row"), F.col("text")),
-                          benchmark_windows(benchmark, window))
-    return found.where(F.size("test_hits") == 0).select("row.*")
+    ensure_checkpoint_dir(spark)
+    keyed = docs.select(F.struct("*").alias("row"), "text", *[c.alias(k) for k, c in _text_keys("text").items()])
+    hits = passage_hits(keyed.drop("row"), benchmark_windows(benchmark, window), broadcast_rows)
+    found = hits.select(*_text_keys("text")).distinct().checkpoint()
+    return keyed.join(bounded_broadcast(found, broadcast_rows), found.columns, "left_anti").select("row.*")
 
 
 def mask_passages(found: DataFrame) -> DataFrame:
