@@ -5,8 +5,10 @@ load days).  Each batch is written into its own partitions
 ``admin_month=<month>/load_batch=<id>`` with dynamic partition overwrite, and
 only then is the batch recorded as committed, with its number of rows.  A
 restart skips committed batches whose rows have not grown; one that has (its
-load window was still open) is written anew over its own partitions.  A batch that was written but not recorded (a stop in between) is
-simply written again over its own partitions, so no row is lost or doubled.
+load window was still open) is written anew over its own partitions.  Rows that
+change in place, with the same number of rows in their batch, are not noticed.
+A batch that was written but not recorded (a stop in between) is simply written
+again over its own partitions, so no row is lost or doubled.
 Each batch's scan reads only the row groups of its load window, because the
 filter on ``loaded_at`` is pushed down to Parquet.
 """
