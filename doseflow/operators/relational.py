@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
+ROWS_PER_TASK = 500_000
 
 
 def _c(col: ColumnLike) -> Column:
@@ -74,13 +75,27 @@ def number_bounded_rows(df: DataFrame, order: Sequence[Column], name: str = "lin
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def spread_by_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal rows by ``keys`` (default: all columns) to tasks of about ``ROWS_PER_TASK`` rows.
+
+    For aggregates that keep nearly every row in memory: a larger table gets more tasks and
+    not larger ones.  Later groups whose keys include ``keys`` need no other shuffle.
+    """
+    return df.repartition(df.count() // ROWS_PER_TASK + 1, *(keys or df.columns))
+
+
+def distinct_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One copy of every row, all columns compared and nulls equal; ``keys`` as in ``spread_by_rows``."""
+    return spread_by_rows(df, keys).distinct()
+
+
 def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     """rows, distinct_rows and repeated (= rows - distinct_rows) of one table.
 
-    One pass: count the copies of each distinct row (partially on the map
-    side), then add the copies up and count the groups.
+    Count the copies of each distinct row, then add the copies up and count
+    the groups.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = spread_by_rows(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
                        F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",

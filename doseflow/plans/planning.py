@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseflow.functions.numeric import null_as_zero_sum, truncating_div
-from doseflow.operators.relational import filter_date_range
+from doseflow.operators.relational import distinct_rows, filter_date_range
 from doseflow.plans.activity import row_doses
 from doseflow.sources.tables import Tables
 
@@ -58,7 +58,7 @@ def days_to_coverage_target(admin: DataFrame, band_residents: DataFrame, end: st
     """
     last = F.lit(end).cast("date")
     recent = F.when(F.col("admin_day") > F.date_sub(last, pace_days), F.col("first_doses"))
-    doses = (admin.where(F.col("admin_day") <= last).distinct().groupBy("area_code")
+    doses = (distinct_rows(admin.where(F.col("admin_day") <= last)).groupBy("area_code")
              .agg(F.sum("first_doses").alias("given"), F.sum(recent).alias("recent")))
     people = band_residents.groupBy("area_code").agg(F.sum("population").alias("residents"))
     missing = F.lit(pace_days) * (F.lit(percent) * F.col("residents") - F.lit(100) * F.col("given"))
