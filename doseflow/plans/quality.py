@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doseflow.functions.calendar import DAY_MICROS
-from doseflow.operators.relational import (bounded_broadcast, duplicate_summary,
+from doseflow.operators.relational import (bounded_broadcast, distinct_rows, duplicate_summary,
                                            filter_date_range, latest_per_key)
 from doseflow.plans.activity import row_doses
 from doseflow.session import dataset_dir
@@ -42,7 +42,7 @@ def duplicate_rows_audit(admin: DataFrame, daily: DataFrame, sites: DataFrame) -
 
 def dedupe_administrations(admin: DataFrame) -> DataFrame:
     """One row per distinct detail row (all columns, nulls equal)."""
-    return admin.distinct()
+    return distinct_rows(admin)
 
 
 def rule_flags(admin: DataFrame, sites: DataFrame, areas: DataFrame) -> DataFrame:
