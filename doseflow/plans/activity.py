@@ -15,6 +15,7 @@ from doseflow.functions.calendar import (DAY_MICROS, days_in_month, day_number,
                                          italian_day_label, italian_month_name, month_start,
                                          next_month_start)
 from doseflow.functions.numeric import null_as_zero_sum, safe_ratio, truncating_div
+from doseflow.operators.relational import distinct_rows
 from doseflow.sources.tables import Tables
 
 # The nine standard age bands of the detail feed.
@@ -435,7 +436,7 @@ def band_uptake_curve(admin: DataFrame, band_residents: DataFrame) -> DataFrame:
     the days are a bounded calendar and reach the driver.
     """
     band = F.when(F.col("age_band") == "16-19", "12-19").otherwise(F.col("age_band"))
-    daily = (admin.distinct().withColumn("age_band", band).groupBy("area_code", "age_band", "admin_day")
+    daily = (distinct_rows(admin).withColumn("age_band", band).groupBy("area_code", "age_band", "admin_day")
              .agg(F.coalesce(F.sum("first_doses"), F.lit(0)).alias("first_doses")))
     days = sorted(r[0] for r in admin.select("admin_day").where("admin_day IS NOT NULL").distinct().collect())
     pair = ["area_code", "age_band"]
