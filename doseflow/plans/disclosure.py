@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.functions.calendar import month_start
-from doseflow.operators.relational import top_n_per_group
+from doseflow.operators.relational import distinct_rows, top_n_per_group
 from doseflow.plans.activity import row_doses
 from doseflow.sources.tables import Tables
 
@@ -21,7 +21,7 @@ def count_tables(admin: DataFrame) -> DataFrame:
     Resent rows count once; cells without rows are 0.
     """
     table = ["month", "area_code"]
-    sums = (row_doses(admin.distinct())
+    sums = (row_doses(distinct_rows(admin))
             .groupBy(month_start("admin_day").alias("month"), "area_code", F.col("site_id").cast("string").alias("site"), "age_band")
             .agg(F.sum("doses").alias("doses")))
     lines = F.explode(F.array("site", F.lit(ALL)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from doseflow.functions.calendar import next_month_start
 from doseflow.functions.numeric import safe_ratio
 from doseflow.operators.series import LineCosts, median_line, redrawn_forecasts, rising_fit, split_into_lines
-from doseflow.operators.relational import filter_date_range
+from doseflow.operators.relational import distinct_rows, filter_date_range
 from doseflow.plans.activity import row_doses
 from doseflow.plans.coverage import TARGET_DAY, WINDOW_END as REPORTS_END, WINDOW_START as REPORTS_START
 from doseflow.plans.forecasts import next_month_forecasts, window_daily_female_doses
@@ -75,7 +75,7 @@ def monotone_uptake(admin: DataFrame, band_residents: DataFrame) -> DataFrame:
     """
     pair = ["area_code", "age_band"]
     band = F.when(F.col("age_band") == "16-19", "12-19").otherwise(F.col("age_band"))
-    daily = (row_doses(admin.distinct()).withColumn("age_band", band)
+    daily = (row_doses(distinct_rows(admin)).withColumn("age_band", band)
              .groupBy(*pair, "admin_day").agg(F.sum("doses").alias("given")))
     so_far = Window.partitionBy(*pair).orderBy("admin_day")
     curve = every_day(daily, pair, "admin_day", "given").withColumn("given", F.sum("given").over(so_far))
