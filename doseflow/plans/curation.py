@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.functions.numeric import null_as_zero_sum
+from doseflow.operators.relational import distinct_rows
 from doseflow.session import dataset_dir
 from doseflow.sinks import snapshots
 from doseflow.sources.tables import Tables
@@ -40,7 +41,7 @@ def curated_site_day_doses(admin: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = (F.col("missing") == 0) | F.col("repair").isNotNull()
     quarantine = checked.where(~usable).select(admin.columns).distinct()
     band = F.when(F.col("age_band") == "16-19", "12-19").otherwise(F.col("age_band"))
-    clean = (checked.where(usable).distinct().withColumn("age_band", band).groupBy(*GRAIN)
+    clean = (distinct_rows(checked.where(usable), GRAIN[:4]).withColumn("age_band", band).groupBy(*GRAIN)
              .agg(*[F.sum(F.coalesce(c, "repair")).alias(c) for c in COUNTS],
                   F.count(F.lit(1)).alias("source_rows"), F.count("repair").alias("repaired_rows")))
     return clean, quarantine

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from doseflow.plans import activity, feed, forecasts, monthly, quality
+from pyspark.sql import functions as F
+
+from doseflow.operators import relational
+from doseflow.plans import activity, curation, feed, forecasts, monthly, quality
 from doseflow.sources.tables import Tables
 
 
@@ -57,3 +60,13 @@ def test_library_names_no_data_folder():
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
                     assert os.environ["TEST_DATA_DIR"].rstrip("/") not in fh.read()
+
+
+def test_larger_tables_get_more_tasks_to_remove_repeats(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 500)
+    admin = Tables(spark, sf0001).administrations.limit(6000).localCheckpoint()
+    clean, _ = curation.curated_site_day_doses(admin.unionAll(admin))
+    for rows in (quality.dedupe_administrations(admin.unionAll(admin)), clean):
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) > 8 and max(sizes) < 1000
+    assert quality.dedupe_administrations(admin.unionAll(admin)).count() == admin.distinct().count()
