@@ -85,7 +85,7 @@ def start_daily_area_doses_watermarked(source: DataFrame, out: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         late = batch.where(F.col("closes_on") <= utc_day("arrived"))
         write_batch(late.select(*ADMINISTRATIONS.fieldNames()), f"{out}/late", batch_id)
-        close(batch, batch_id)
+        close(batch.select("feed", "arrived", "closes_on", "admin_day", "area_code", "doses"), batch_id)
     return _start(rows, "append", checkpoint, trigger, write)
 
 

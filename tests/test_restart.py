@@ -276,3 +276,14 @@ def test_kmeans_runs_until_no_label_changes(spark):
     nearest = [(means - x).abs().min() for x in done.x]
     own = (done.x - done.cluster.map(means)).abs()
     assert len(means) == 5 and (own <= [n + 1e-9 for n in nearest]).all()
+
+
+def test_days_are_closed_from_the_columns_they_need(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "closing_writer", lambda *_: lambda batch, _: seen.append(set(batch.columns)))
+    row = dict.fromkeys(ADMINISTRATIONS.fieldNames()) | {
+        "admin_day": dt.date(2021, 3, 1), "area_code": "ABR", "loaded_at": dt.datetime(2021, 3, 2)}
+    spark.createDataFrame([tuple(row.values())], ADMINISTRATIONS).write.parquet(f"{tmp_path}/landing")
+    source = spark.readStream.schema(ADMINISTRATIONS).parquet(f"{tmp_path}/landing")
+    jobs.start_daily_area_doses_watermarked(source, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert seen == [{"feed", "arrived", "closes_on", "admin_day", "area_code", "doses"}]
