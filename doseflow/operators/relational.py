@@ -75,13 +75,14 @@ def number_bounded_rows(df: DataFrame, order: Sequence[Column], name: str = "lin
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def spread_by_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def spread_by_rows(df: DataFrame, keys: Sequence[str] = (), rows: int | None = None) -> DataFrame:
     """Deal rows by ``keys`` (default: all columns) to tasks of about ``ROWS_PER_TASK`` rows.
 
     For aggregates that keep nearly every row in memory: a larger table gets more tasks and
     not larger ones.  Later groups whose keys include ``keys`` need no other shuffle.
+    ``rows`` saves the count where the number of rows is known.
     """
-    return df.repartition(df.count() // ROWS_PER_TASK + 1, *(keys or df.columns))
+    return df.repartition((df.count() if rows is None else rows) // ROWS_PER_TASK + 1, *(keys or df.columns))
 
 
 def distinct_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

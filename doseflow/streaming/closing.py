@@ -9,26 +9,20 @@ batch rewrites only what it wrote itself, so a replay after a stop changes nothi
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.functions.calendar import utc_day
 from doseflow.sinks.keyed_log import write_batch
 from doseflow.sources import fs
+from doseflow.streaming.notes import note_before, write_note
 
 EPOCH = date(1970, 1, 1)
 
 
-def _clock_before(spark: SparkSession, folder: str, batch_id: int) -> dict[str, str]:
-    """Newest arrival day per feed, and under ``closed`` the last day closed, as of the batch before."""
-    earlier = [int(name) for name in fs.list_children(spark, folder, dirs_only=False) if name.isdigit() and int(name) < batch_id]
-    return json.loads(fs.read_text_file(spark, f"{folder}/{max(earlier)}")) if earlier else {}
-
-
 def closing_writer(root: str, feeds: Sequence[str], disorder_days: int, reduce: Callable[[DataFrame], DataFrame],
                    finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that appends closed days to ``<root>/closed``.
@@ -42,7 +36,7 @@ def closing_writer(root: str, feeds: Sequence[str], disorder_days: int, reduce:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        before = _clock_before(spark, f"{root}/clock", batch_id)
+        before = note_before(spark, f"{root}/clock", batch_id)
         closed = date.fromisoformat(before.pop("closed", EPOCH.isoformat()))
         newest = {r.feed: r.day.isoformat() for r in batch.groupBy("feed").agg(F.max(utc_day("arrived")).alias("day")).collect()
                   if r.day}
@@ -61,5 +55,5 @@ def closing_writer(root: str, feeds: Sequence[str], disorder_days: int, reduce:
             due = spark.read.parquet(f"{root}/open").where(
                 (F.col("closes_on") > F.lit(closed)) & (F.col("closes_on") <= F.lit(now)) & (F.col("batch_id") <= batch_id))
             write_batch(finish(due), f"{root}/closed", batch_id)
-        fs.write_text_file(spark, f"{root}/clock/{batch_id}", json.dumps(clock | {"closed": now.isoformat()}))
+        write_note(spark, f"{root}/clock", batch_id, clock | {"closed": now.isoformat()})
     return write

@@ -32,6 +32,7 @@ from doseflow.sinks.keyed_log import keyed_log_writer, read_keyed, read_log, wri
 from doseflow.sources.feed import accepted_rows, classify_lines, rejected_lines
 from doseflow.sources.tables import ADMINISTRATIONS
 from doseflow.streaming.closing import closing_writer
+from doseflow.streaming.distinct import distinct_writer
 
 GRACE_DAYS = 7
 SESSION_GAP = "35 hours 59 minutes 59 seconds 999 milliseconds 999 microseconds"
@@ -198,16 +199,15 @@ def read_running_area_totals(spark: SparkSession, out: str) -> DataFrame:
 def start_dedup_administrations(source: DataFrame, out: str, checkpoint: str,
                                 trigger: dict | None = None,
                                 load_disorder: str = "1 day") -> StreamingQuery:
-    """Pass each distinct row on once; resends share ``loaded_at`` with their original,
-    so the state only covers ``load_disorder``, how far behind the newest load time a
-    row may still arrive."""
-    distinct = (source.withWatermark("loaded_at", load_disorder)
-                .dropDuplicates(ADMINISTRATIONS.fieldNames()))
-    return _start(distinct, "append", checkpoint, trigger, path=out)
+    """Pass each distinct row on once; resends share ``loaded_at`` with their original.
+
+    ``load_disorder`` is how far behind the newest load time a row may still arrive."""
+    return _start(source.select(*ADMINISTRATIONS.fieldNames()), "append", checkpoint, trigger,
+                  distinct_writer(out, "loaded_at", load_disorder))
 
 
 def read_dedup_administrations(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ADMINISTRATIONS).parquet(out)
+    return read_log(spark, f"{out}/rows", ADMINISTRATIONS).drop("batch_id")
 
 
 # ------------------------------------------------------------------ latest office reports

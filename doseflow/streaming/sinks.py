@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 PROGRESS_SECONDS = 5
@@ -15,7 +16,10 @@ def run_to_completion(query: StreamingQuery) -> None:
     """
     done = False
     while not done:
-        done = query.awaitTermination(PROGRESS_SECONDS)
+        try:
+            done = query.awaitTermination(PROGRESS_SECONDS)
+        except StreamingQueryException as failure:
+            raise RuntimeError(str(failure)) from failure
         dropped = sum(state.get("numRowsDroppedByWatermark", 0) for progress in query.recentProgress
                       for state in progress["stateOperators"])
         if dropped:

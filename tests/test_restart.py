@@ -22,6 +22,7 @@ from doseflow.sinks import keyed
 from doseflow.sinks.keyed_log import keyed_log_writer, read_keyed
 from doseflow.sources.tables import ADMINISTRATIONS, CELL_WRITES, SCHEMAS, Tables
 from doseflow.streaming import jobs
+from doseflow.streaming.distinct import distinct_writer
 from doseflow.streaming.sinks import run_to_completion
 
 UTC = dt.timezone.utc
@@ -141,6 +142,30 @@ def test_rows_beyond_the_allowed_disorder_raise_an_error(spark):
         run_to_completion(jobs.start_daily_area_doses_watermarked(src, base + "/days", base + "/ck2", disorder_days=0))
 
 
+def test_rows_resent_in_later_batches_are_dropped_without_stream_state(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    rows = admin_rows()[:12]
+    untimed = (*rows[0][:11], None, *rows[0][12:])
+    for part in (rows[:6], rows[3:9] + [untimed], [untimed] + rows[:1] + rows[9:]):
+        stage(spark, part, base + "/land")
+    src = spark.readStream.schema(ADMINISTRATIONS).option("maxFilesPerTrigger", 1).parquet(base + "/land")
+    query = jobs.start_dedup_administrations(src, base + "/out", base + "/ck", load_disorder="60 days")
+    run_to_completion(query)
+    got = Counter(tuple(r) for r in jobs.read_dedup_administrations(spark, base + "/out").collect())
+    assert got == Counter(tuple(r) for r in spark.createDataFrame([*rows, untimed], ADMINISTRATIONS).collect())
+    assert len(query.recentProgress) >= 3 and not any(p["stateOperators"] for p in query.recentProgress)
+
+
+def test_replayed_batch_of_distinct_rows_changes_nothing(spark):
+    base = tempfile.mkdtemp(prefix="sink-test-")
+    rows = admin_rows()[:12]
+    write = distinct_writer(base, "loaded_at", "60 days")
+    for batch_id, part in [(0, rows[:8]), (1, rows[4:]), (1, rows[4:])]:
+        write(spark.createDataFrame(part, ADMINISTRATIONS), batch_id)
+    got = Counter(tuple(r) for r in jobs.read_dedup_administrations(spark, base).collect())
+    assert got == Counter(tuple(r) for r in spark.createDataFrame(rows, ADMINISTRATIONS).collect())
+
+
 def test_replayed_micro_batch_changes_nothing(spark):
     base = tempfile.mkdtemp(prefix="sink-test-")
     t = dt.datetime(2021, 6, 1, tzinfo=UTC)
